@@ -1,12 +1,13 @@
 """Session helpers: building a session for command-line runs and locating shared storage.
 
 Jobs that cut lineage or write outputs need a folder every executor can reach.  On a cluster
-that is the folder named by ``spark.checkpoint.dir``; kestrel never invents a machine-local
-folder on its own.
+that is the folder named by ``spark.checkpoint.dir``; kestrel invents a machine-local folder
+only for a local-mode session that names none, where every task runs on this machine.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,6 +42,10 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
+    if not configured and spark.sparkContext.master.startswith("local"):
+        # In local mode every task runs in this process, so local disk is shared storage.
+        configured = tempfile.mkdtemp(prefix="kestrel-checkpoint-")
+        spark.conf.set("spark.checkpoint.dir", configured)
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at storage shared by all executors"
