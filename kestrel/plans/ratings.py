@@ -48,7 +48,7 @@ def load_item_catalog(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 LATEST_TITLE_SQL = """
-SELECT item_id, arg_max(title, line_no) AS title, arg_max(release_date, line_no) AS release_date
+SELECT item_id, arg_max(title, line_no) AS title, arg_max_null(release_date, line_no) AS release_date
 FROM movie_catalog WHERE title IS NOT NULL GROUP BY item_id
 """
 
