@@ -136,17 +136,13 @@ def degrees_of_separation(
             if hits:
                 result = (depth, int(hits))
                 break
-            fresh = (
-                reached.select(F.col("dst").alias("hero_id"))
-                .join(visited, "hero_id", "left_anti")
-                .checkpoint(eager=True)
-            )
-            if fresh.isEmpty():
-                break
+            fresh = reached.select(F.col("dst").alias("hero_id")).join(visited, "hero_id", "left_anti")
             visited = visited.unionByName(
                 fresh.select("hero_id", F.lit(depth).cast("int").alias("distance"))
             ).checkpoint(eager=True)
-            frontier = fresh
+            frontier = visited.filter(F.col("distance") == depth).select("hero_id")
+            if frontier.isEmpty():
+                break
     finally:
         edges.unpersist()
     schema = "degrees int, directions bigint"
@@ -164,18 +160,13 @@ def hop_levels(adjacency: DataFrame, source: int, max_depth: int = 10) -> DataFr
     try:
         for depth in range(1, max_depth + 1):
             step = edges.join(frontier.withColumnRenamed("hero_id", "src"), "src", "left_semi")
-            fresh = (
-                step.select(F.col("dst").alias("hero_id"))
-                .distinct()
-                .join(visited, "hero_id", "left_anti")
-                .checkpoint(eager=True)
-            )
-            if fresh.isEmpty():
-                break
+            fresh = step.select(F.col("dst").alias("hero_id")).distinct().join(visited, "hero_id", "left_anti")
             visited = visited.unionByName(
                 fresh.select("hero_id", F.lit(depth).cast("int").alias("distance"))
             ).checkpoint(eager=True)
-            frontier = fresh
+            frontier = visited.filter(F.col("distance") == depth).select("hero_id")
+            if frontier.isEmpty():
+                break
     finally:
         edges.unpersist()
     return visited

@@ -26,14 +26,25 @@ MICROS = 1_000_000
 
 
 def distinct_posts(posts: DataFrame) -> DataFrame:
-    """One row per ``post_id``: redelivered copies are identical, so any copy will do."""
-    return posts.dropDuplicates(["post_id"])
+    """One row per ``post_id``: redelivered copies are identical rows, so a hash ``distinct``
+    over the columns the jobs use removes them."""
+    return posts.select("post_id", "received_at", "text").distinct()
 
 
-def extract_hashtags(posts: DataFrame) -> DataFrame:
+def extract_hashtags(posts: DataFrame, deduplicate: bool = True) -> DataFrame:
     """``(post_id, received_at, hashtag)``: every space-separated token starting with ``#``,
-    exactly as written, repeats within a post kept."""
-    return posts.select("post_id", "received_at", F.explode(hashtag_tokens(F.col("text"))).alias("hashtag"))
+    exactly as written, repeats within a post kept.
+
+    Redelivered copies are removed after extraction, on ``(post_id, position, …)``: the
+    shuffle then carries short tags instead of whole post texts, and posts without hashtags
+    never reach it.
+    """
+    tags = posts.select(
+        "post_id", "received_at", F.posexplode(hashtag_tokens(F.col("text"))).alias("_pos", "hashtag")
+    )
+    if deduplicate:
+        tags = tags.distinct()
+    return tags.drop("_pos")
 
 
 def _micros(seconds: int) -> int:

@@ -37,9 +37,13 @@ def rated_rows(ratings: DataFrame) -> DataFrame:
     )
 
 
-def _with_blocks(rows: DataFrame, block_rows: int) -> DataFrame:
-    """Attach ``nblocks`` (per user) and ``block`` (per row) to collapsed rating rows."""
-    sizes = rows.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
+def _with_blocks(ratings: DataFrame, rows: DataFrame, block_rows: int) -> DataFrame:
+    """Attach ``nblocks`` (per user) and ``block`` (per row) to collapsed rating rows.
+
+    A user's raw row count bounds its number of collapsed rows, so it sizes the blocks with
+    one partial count straight off the scan.
+    """
+    sizes = ratings.filter(F.col("rating").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
     nblocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int")
     return (
         rows.join(sizes, "user_id")
@@ -57,7 +61,7 @@ def weighted_pairs(ratings: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) ->
     """Co-rating pairs with multiplicity:
     ``(user_id, item_a, item_b, rating_a, rating_b, m)``, ``m = m_a · m_b``, item_a < item_b.
     """
-    rows = _with_blocks(rated_rows(ratings), block_rows)
+    rows = _with_blocks(ratings, rated_rows(ratings), block_rows)
     left = rows.select(
         "user_id",
         F.col("block").alias("cell_a"),

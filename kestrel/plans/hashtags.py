@@ -9,11 +9,12 @@ from kestrel.sources.tables import read_table
 
 
 def posts_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Posts, one copy per ``post_id``."""
-    return ops.distinct_posts(read_table(spark, tables_dir, "social_posts"))
+    """Raw posts, redelivered copies included."""
+    return read_table(spark, tables_dir, "social_posts")
 
 
 def extract_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtags of every post, one copy per ``post_id``."""
     return ops.extract_hashtags(posts_table(spark, tables_dir))
 
 

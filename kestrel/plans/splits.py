@@ -45,14 +45,21 @@ SELECT user_id, item_id, rating, rated_at, 'base' FROM r WHERE p NOT BETWEEN {st
 
 def kfold_split(spark: SparkSession, tables_dir: str, k: int = 5, out_dir: str | None = None) -> DataFrame:
     """Assign every rating to one of ``k`` contiguous folds of the global order and write the
-    ``k`` test/base pairs, each sorted by user then item."""
+    ``k`` test/base pairs, each sorted by user then item, under ``set=test_<i>`` and
+    ``set=base_<i>``.
+
+    All ``2k`` sets are written by one job: each row is copied into the ``k`` sets it belongs
+    to (its own test set and the other folds' base sets), then range-sorted by
+    (set, user, item) and written partitioned by set.
+    """
     path = output_dir(spark, "kfold_split", out_dir)
     shared_dir(spark)
     folds = ops.kfold_split(read_table(spark, tables_dir, "movie_ratings"), k).checkpoint(eager=True)
-    for fold in range(1, k + 1):
-        in_fold = F.col("fold") == fold
-        folds.filter(in_fold).drop("fold").orderBy(*SORT).write.mode("overwrite").parquet(f"{path}/test_{fold}")
-        folds.filter(~in_fold).drop("fold").orderBy(*SORT).write.mode("overwrite").parquet(f"{path}/base_{fold}")
+    member_of = F.array(*[
+        F.when(F.col("fold") == i, F.lit(f"test_{i}")).otherwise(F.lit(f"base_{i}")) for i in range(1, k + 1)
+    ])
+    sets = folds.select(*ops.RATING_COLUMNS, F.explode(member_of).alias("set"))
+    sets.orderBy("set", *SORT).write.mode("overwrite").partitionBy("set").parquet(path)
     return folds
 
 
