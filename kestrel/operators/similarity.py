@@ -129,15 +129,17 @@ def item_neighbours(ratings: DataFrame, item_id: int) -> DataFrame:
 
     Equal to the rows of :func:`item_similarities` that contain ``item_id``: the score is
     symmetric in the two items, so orientation does not matter.  One side of the join is the
-    item's own ratings, whose filter reaches the scan; the join on ``user_id`` is linear in
-    each co-rater's history, and adaptive execution splits a hot user's partition.
+    item's own ratings, collapsed to multiplicities, whose filter reaches the scan.  The other
+    side is every other rating row as it is: copies there add pairs linearly, so collapsing
+    them would only cost a shuffle of the whole table.  The join on ``user_id`` is linear in
+    each co-rater's history; adaptive execution broadcasts the item side when it is small and
+    otherwise splits a hot user's partition.
     """
-    rows = rated_rows(ratings)
-    target = rows.filter(F.col("item_id") == F.lit(item_id)).select(
+    target = rated_rows(ratings.filter(F.col("item_id") == F.lit(item_id))).select(
         "user_id", F.col("rating").alias("x"), F.col("m").alias("m_x")
     )
-    others = rows.filter(F.col("item_id") != F.lit(item_id)).select(
-        "user_id", "item_id", F.col("rating").alias("y"), F.col("m").alias("m_y")
+    others = ratings.filter(F.col("rating").isNotNull() & (F.col("item_id") != F.lit(item_id))).select(
+        "user_id", "item_id", F.col("rating").alias("y"), F.lit(1).cast("long").alias("m_y")
     )
     pairs = target.join(others, "user_id").withColumn("m", F.col("m_x") * F.col("m_y"))
     sums = pairs.groupBy("item_id").agg(*_score_sums(pairs, "x", "y"))
