@@ -85,11 +85,17 @@ def window_counts(
 
 def trending(counts: DataFrame, k: int = 10) -> DataFrame:
     """``(window_start, window_end, rank, hashtag, n)``: the top ``k`` tags of every window by
-    count, ties by tag (code point order).  The per-window ``row_number`` is cut at ``k``
-    map-side before the shuffle."""
+    count, ties by tag (code point order).
+
+    The rows are hash-partitioned on the window first, so the ranking sorts each row once after
+    one shuffle.  (Left to itself Spark would add a map-side top-k cut, but the tasks upstream
+    are split by tag and each holds only a few tags per window, so that cut prunes little and
+    costs a second sort.)  A window holds one row per tag active in it, never a hot key's rows.
+    """
     order = Window.partitionBy("window_start").orderBy(F.desc("n"), F.asc("hashtag"))
     return (
-        counts.withColumn("rank", F.row_number().over(order).cast("int"))
+        counts.repartition("window_start")
+        .withColumn("rank", F.row_number().over(order).cast("int"))
         .filter(F.col("rank") <= k)
         .select("window_start", "window_end", "rank", "hashtag", "n")
     )
