@@ -5,8 +5,9 @@ several lines.  Edges are directed, one per listed neighbour, repeats and self-l
 
 Breadth-first search runs as a short driver loop over DataFrames: each level semi-joins the
 frontier to the (pre-aggregated) edge table, so only the frontier moves while the edges stay
-put, and the visited set is checkpointed to the shared folder every level, which keeps the
-lineage flat and lets a lost executor recompute one level instead of the whole search.
+put.  Each level's newly reached vertices are checkpointed to the shared folder, so every
+vertex is written once, the visited set is a union of flat checkpoints, and a lost executor
+costs one level, not the whole search.
 Only one small number per level (a hit count, or whether the frontier is empty) reaches the
 driver.  Hubs linked from everywhere are hot ``dst`` keys; every aggregate over edges is a
 partial aggregate, so they are combined map-side.
@@ -117,6 +118,20 @@ def _level(edges: DataFrame, frontier: DataFrame) -> DataFrame:
     return step.groupBy("dst").agg(F.sum("m").alias("m")).checkpoint(eager=True)
 
 
+def _union(levels: list[DataFrame]) -> DataFrame:
+    visited = levels[0]
+    for level in levels[1:]:
+        visited = visited.unionByName(level)
+    return visited
+
+
+def _new_level(reached: DataFrame, levels: list[DataFrame], depth: int) -> DataFrame:
+    """Vertices first reached at ``depth``, checkpointed.  Every vertex is written once, in
+    the level that finds it; the visited set is the union of the level checkpoints."""
+    fresh = reached.join(_union(levels), "hero_id", "left_anti")
+    return fresh.select("hero_id", F.lit(depth).cast("int").alias("distance")).checkpoint(eager=True)
+
+
 def degrees_of_separation(
     adjacency: DataFrame, source: int, target: int, max_depth: int = 10
 ) -> DataFrame:
@@ -126,23 +141,19 @@ def degrees_of_separation(
     spark = adjacency.sparkSession
     shared_dir(spark)
     edges = edge_multiset(adjacency).persist()
-    visited = spark.createDataFrame([(source, 0)], _VISITED_SCHEMA)
-    frontier = visited.select("hero_id")
+    levels = [spark.createDataFrame([(source, 0)], _VISITED_SCHEMA)]
     result = None
     try:
         for depth in range(1, max_depth + 1):
-            reached = _level(edges, frontier)
+            reached = _level(edges, levels[-1].select("hero_id"))
             hits = reached.filter(F.col("dst") == F.lit(target)).agg(F.sum("m")).first()[0]
             if hits:
                 result = (depth, int(hits))
                 break
-            fresh = reached.select(F.col("dst").alias("hero_id")).join(visited, "hero_id", "left_anti")
-            visited = visited.unionByName(
-                fresh.select("hero_id", F.lit(depth).cast("int").alias("distance"))
-            ).checkpoint(eager=True)
-            frontier = visited.filter(F.col("distance") == depth).select("hero_id")
-            if frontier.isEmpty():
+            fresh = _new_level(reached.select(F.col("dst").alias("hero_id")), levels, depth)
+            if fresh.isEmpty():
                 break
+            levels.append(fresh)
     finally:
         edges.unpersist()
     schema = "degrees int, directions bigint"
@@ -155,21 +166,18 @@ def hop_levels(adjacency: DataFrame, source: int, max_depth: int = 10) -> DataFr
     spark = adjacency.sparkSession
     shared_dir(spark)
     edges = edge_multiset(adjacency).select("src", "dst").persist()
-    visited = spark.createDataFrame([(source, 0)], _VISITED_SCHEMA)
-    frontier = visited.select("hero_id")
+    levels = [spark.createDataFrame([(source, 0)], _VISITED_SCHEMA)]
     try:
         for depth in range(1, max_depth + 1):
-            step = edges.join(frontier.withColumnRenamed("hero_id", "src"), "src", "left_semi")
-            fresh = step.select(F.col("dst").alias("hero_id")).distinct().join(visited, "hero_id", "left_anti")
-            visited = visited.unionByName(
-                fresh.select("hero_id", F.lit(depth).cast("int").alias("distance"))
-            ).checkpoint(eager=True)
-            frontier = visited.filter(F.col("distance") == depth).select("hero_id")
-            if frontier.isEmpty():
+            frontier = levels[-1].select(F.col("hero_id").alias("src"))
+            step = edges.join(frontier, "src", "left_semi").select(F.col("dst").alias("hero_id")).distinct()
+            fresh = _new_level(step, levels, depth)
+            if fresh.isEmpty():
                 break
+            levels.append(fresh)
     finally:
         edges.unpersist()
-    return visited
+    return _union(levels)
 
 
 def hop_distances(adjacency: DataFrame, named: DataFrame, source: int, max_depth: int = 10) -> DataFrame:
