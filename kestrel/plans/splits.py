@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import splits as ops
 from kestrel.operators.regression import complete_points
 from kestrel.session import output_dir, shared_dir
-from kestrel.sources.tables import read_table
+from kestrel.sources.tables import read_table, read_table_with_position
 
 SORT = ["user_id", "item_id"]
 
@@ -21,7 +21,8 @@ def holdout_split(
     item, in one job: the labelled rows are range-sorted by (split, user, item) and written
     partitioned by split, so each set's part files list its rows in order."""
     path = output_dir(spark, "holdout_split", out_dir)
-    labelled = ops.holdout_split(read_table(spark, tables_dir, "movie_ratings"), start, stop, max_test)
+    ratings = read_table_with_position(spark, tables_dir, "movie_ratings")
+    labelled = ops.holdout_split(ratings, start, stop, max_test, row_key=["_file", "_row"])
     labelled.orderBy("split", *SORT).write.mode("overwrite").partitionBy("split").parquet(path)
     return spark.read.parquet(path).select(*ops.RATING_COLUMNS, "split")
 

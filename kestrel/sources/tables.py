@@ -8,6 +8,7 @@ the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RATINGS_SCHEMA = T.StructType([
@@ -106,3 +107,14 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+
+
+def read_table_with_position(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read one raw table plus ``_file`` and ``_row``, a key of each row's place in the input:
+    a 64-bit hash of its file path and its index in that file.  The key is the same every time
+    the scan runs, so it can identify rows across jobs without materialising the table."""
+    return read_table(spark, tables_dir, name).select(
+        "*",
+        F.xxhash64(F.col("_metadata.file_path")).alias("_file"),
+        F.col("_metadata.row_index").alias("_row"),
+    )
