@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from kestrel.operators.copies import DEFAULT_CHUNK_ROWS, expand_copies
+
 DEFAULT_BLOCK_ROWS = 2048
 
 
@@ -85,17 +87,17 @@ def weighted_pairs(ratings: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) ->
     )
 
 
-def co_rating_pairs(ratings: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def co_rating_pairs(
+    ratings: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS, chunk_rows: int = DEFAULT_CHUNK_ROWS
+) -> DataFrame:
     """Every pair of two rows of one user with ``item_a < item_b``, repeats multiplying.
 
     Columns: ``user_id, item_a, item_b, rating_a, rating_b``.  The copies of a weighted pair
-    are generated inside the task that found it, so the output is whole without a shuffle.
+    are generated where the pair was found; only pairs with more than ``chunk_rows`` copies are
+    cut into chunks and spread before expanding.
     """
     pairs = weighted_pairs(ratings, block_rows)
-    return pairs.select(
-        "user_id", "item_a", "item_b", "rating_a", "rating_b",
-        F.explode(F.sequence(F.lit(1), F.col("m"))).alias("_copy"),
-    ).drop("_copy")
+    return expand_copies(pairs, "m", "_copy", chunk_rows).drop("_copy")
 
 
 def _cosine(sxy: Column, sxx: Column, syy: Column) -> Column:

@@ -94,3 +94,10 @@ def test_similar_items_table_serves_both_items(spark):
         "item_a long, item_b long, score double, strength long")
     rows = sorted(tuple(r) for r in ops.similar_items_table(sims).collect())
     assert rows == [(1, 1, 2, 0.99, 60), (1, 2, 3, 0.98, 70), (2, 1, 1, 0.99, 60), (3, 1, 1, 0.98, 70)]
+
+
+def test_pair_copies_in_chunks(spark):
+    rows = [(1, 1, 4.0)] * 6 + [(1, 2, 5.0)] * 5
+    plain = ops.co_rating_pairs(_ratings(spark, rows)).count()
+    chunked = ops.co_rating_pairs(_ratings(spark, rows), chunk_rows=4).count()
+    assert plain == chunked == 30

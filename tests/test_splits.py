@@ -56,3 +56,19 @@ def test_random_split_separates_copies(spark):
     copies = spark.createDataFrame([(1, 1.0, 1.0)] * 400, "point_id long, label double, feature double")
     splits = [r.split for r in ops.random_split(copies, seed=1).collect()]
     assert 100 < splits.count("test") < 300
+
+
+def test_expand_copies_in_chunks_matches_plain_expansion(spark):
+    from kestrel.operators.copies import expand_copies
+
+    df = spark.createDataFrame([("a", 1), ("b", 7), ("c", 25), ("d", 3)], "key string, n long")
+    for chunk in (1, 4, 100):
+        rows = sorted((r.key, r._copy) for r in expand_copies(df, "n", chunk_rows=chunk).collect())
+        assert rows == sorted((k, i) for k, n in [("a", 1), ("b", 7), ("c", 25), ("d", 3)] for i in range(1, n + 1))
+
+
+def test_random_split_same_with_small_chunks(spark):
+    copies = spark.createDataFrame([(1, 1.0, 1.0)] * 50 + [(2, 2.0, 2.0)] * 3, "point_id long, label double, feature double")
+    a = sorted(tuple(r) for r in ops.random_split(copies, seed=3).collect())
+    b = sorted(tuple(r) for r in ops.random_split(copies, seed=3, chunk_rows=4).collect())
+    assert a == b
