@@ -4,19 +4,22 @@
   post are identical, arrival time included, so dropping duplicates on
   ``(post_id, received_at)`` under a watermark on ``received_at`` keeps the state bounded:
   a key is forgotten once the watermark passes its arrival time.
-* :func:`run_trending_stream` counts hashtags over sliding windows of arrival time under a
-  watermark, in append mode, so a window is emitted once, when it has closed.  Each micro-batch
-  ranks its closed windows (a closed window arrives whole in one batch) and writes them under
-  ``batch=<id>`` with overwrite, so replaying a batch after a failure rewrites the same files
-  instead of adding copies.  Window and de-duplication state live in the checkpoint, and a
-  restart resumes from it.
+* :func:`run_trending_stream` counts hashtags over sliding windows of arrival time with a
+  per-hashtag stateful operator under a watermark, so a window is emitted once, when it has
+  closed.  Each micro-batch ranks its closed windows (a closed window arrives whole in one
+  batch) and writes them under ``batch=<id>`` with overwrite, so replaying a batch after a
+  failure rewrites the same files instead of adding copies.  Window and de-duplication state
+  live in the checkpoint, and a restart resumes from it.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from kestrel.functions.text import hashtag_tokens
 from kestrel.operators.hashtags import MICROS, trending
@@ -73,41 +76,91 @@ def read_posts_once(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.schema("post_id bigint, received_at timestamp, text string").parquet(f"{root}/posts")
 
 
+WINDOW_COUNT_SCHEMA = "window_start timestamp, window_end timestamp, hashtag string, n long"
+_STATE_SCHEMA = "k_next long, acc long, ks array<long>, ds array<long>"
+
+
+def _window_counter(length: int, slide: int):
+    """The per-hashtag state function of :func:`window_counts_stream` (times in microseconds).
+
+    State: ``k_next``, the first window index not yet emitted; ``acc``, the tag's count in
+    window ``k_next`` before the change points still held; and the change points ``(ks, ds)``
+    at or after ``k_next``.  An occurrence at time ``t`` adds ``+1`` at the first window that
+    covers it and ``-1`` after the last, so a window's count is the running sum of the points up
+    to it.  Each call folds in the new occurrences, emits every window the watermark has closed
+    (count > 0 only), keeps the rest, and sets an event-time timeout at the end of the earliest
+    window still to emit, so closed windows are emitted in the same micro-batch for every tag.
+    """
+
+    def update(key, batches, state):
+        (tag,) = key
+        if state.exists:
+            k_next, acc, ks, ds = state.get
+            points = dict(zip(ks, ds))
+        else:
+            k_next, acc, points = None, 0, {}
+        for pdf in batches:
+            t = pdf["t"].to_numpy(dtype=np.int64)
+            for ks_new, delta in ((np.floor_divide(t - length, slide) + 1, 1), (np.floor_divide(t, slide) + 1, -1)):
+                values, counts = np.unique(ks_new, return_counts=True)
+                for k, c in zip(values.tolist(), counts.tolist()):
+                    points[k] = points.get(k, 0) + delta * c
+        if k_next is None:
+            k_next = min(points) if points else 0
+        watermark = state.getCurrentWatermarkMs() * 1000
+        k_close = (watermark - length) // slide
+        starts, ends, ns = [], [], []
+        k, n = k_next, acc
+        for kp in sorted(points):
+            if kp > k_close:
+                break
+            if kp > k:
+                if n > 0:
+                    starts.append(k), ends.append(kp - 1), ns.append(n)
+                k = kp
+            n += points.pop(kp)
+        if n > 0 and k <= k_close:
+            starts.append(k), ends.append(k_close), ns.append(n)
+        k_next, acc = max(k_next, k_close + 1), n
+        if acc > 0 or points:
+            first_open = k_next if acc > 0 else min(points)
+            timeout_ms = -(-(first_open * slide + length) // 1000)
+            state.update((k_next, acc, sorted(points), [points[p] for p in sorted(points)]))
+            state.setTimeoutTimestamp(max(timeout_ms, state.getCurrentWatermarkMs() + 1))
+        else:
+            state.remove()
+        if starts:
+            sizes = np.array(ends) - np.array(starts) + 1
+            k_all = np.concatenate([np.arange(a, b + 1) for a, b in zip(starts, ends)])
+            yield pd.DataFrame({
+                "window_start": pd.to_datetime(k_all * slide, unit="us"),
+                "window_end": pd.to_datetime(k_all * slide + length, unit="us"),
+                "hashtag": tag,
+                "n": np.repeat(np.array(ns, dtype=np.int64), sizes),
+            })
+
+    return update
+
+
 def window_counts_stream(
     posts: DataFrame, length_seconds: int = 300, slide_seconds: int = 1, delay_seconds: int = DEFAULT_DELAY_SECONDS
 ) -> DataFrame:
-    """Streaming ``(window_start, window_end, hashtag, n)`` of closed windows.
-
-    Each post is expanded into the window starts that cover it with one ``explode`` (Spark's
-    sliding ``window()`` builds one projection per window, 300 here, too large to compile).
-    A single watermark sits on ``window_start``, delayed by the window length plus the allowed
-    lateness, so a window is emitted only after the feed has moved past its end.  Copies are
-    dropped on ``(post_id, window_start)`` under that watermark, before the hashtags are
-    exploded, and that state expires with the window.  A post without hashtags keeps one row
-    so that it still advances event time.
+    """Streaming ``(window_start, window_end, hashtag, n)`` of closed windows, each emitted
+    once, when the watermark on arrival time has passed its end.
+
+    Copies are dropped on ``(post_id, received_at)``, state that expires with the lateness
+    delay.  Counting keeps, per hashtag, only the change points of its open windows – at most
+    two per slide step of the window length plus the delay, however busy the tag – instead of
+    one state row per (window, tag), and no row is copied into the 300 windows that cover it.
     """
-    length, slide = length_seconds * MICROS, slide_seconds * MICROS
-    t = F.unix_micros(F.col("received_at"))
-    first = F.floor((t - F.lit(length)) / F.lit(slide)).cast("long") + 1
-    last = F.floor(t / F.lit(slide)).cast("long")
-    tagged = posts.select("post_id", hashtag_tokens(F.col("text")).alias("tags"), first.alias("_first"),
-                          last.alias("_last"))
-    covering = F.when(F.size("tags") > 0, F.sequence("_first", "_last")).otherwise(F.array("_last"))
-    starts = tagged.select("post_id", "tags", F.explode(covering).alias("_k")).select(
-        "post_id", "tags", F.timestamp_micros(F.col("_k") * F.lit(slide)).alias("window_start")
+    tags = distinct_post_stream(posts, delay_seconds).select(
+        F.explode(hashtag_tokens(F.col("text"))).alias("hashtag"),
+        F.unix_micros("received_at").alias("t"),
+        "received_at",
     )
-    distinct = starts.withWatermark("window_start", f"{length_seconds + delay_seconds} seconds").dropDuplicates(
-        ["post_id", "window_start"]
-    )
-    return (
-        distinct.select("window_start", F.explode("tags").alias("hashtag"))
-        .groupBy("window_start", "hashtag")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(
-            "window_start",
-            F.timestamp_micros(F.unix_micros("window_start") + F.lit(length)).alias("window_end"),
-            "hashtag", "n",
-        )
+    return tags.groupBy("hashtag").applyInPandasWithState(
+        _window_counter(length_seconds * MICROS, slide_seconds * MICROS),
+        WINDOW_COUNT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout,
     )
 
 
