@@ -82,7 +82,7 @@ def main(argv: list[str] | None = None) -> int:
         title = similarity.item_title(spark, args.tables, kwargs["item_id"])
         print("\n".join(similarity.report_lines(result, title, kwargs["item_id"])))
     elif args.out and not takes_out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
         print(f"wrote {args.out}")
     else:
         result.show(20, truncate=False)

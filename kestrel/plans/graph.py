@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kestrel.operators import graph as ops
 from kestrel.session import output_dir
 from kestrel.sources import loaders
+from kestrel.sources.sinks import mark_complete
 from kestrel.sources.tables import read_table
 
 
@@ -33,7 +34,8 @@ def load_hero_adjacency(spark: SparkSession, tables_dir: str, out_dir: str | Non
     """Write one consolidated neighbour list per hero."""
     path = output_dir(spark, "load_hero_adjacency", out_dir)
     ops_table = loaders.consolidate_adjacency(adjacency_table(spark, tables_dir))
-    ops_table.write.mode("overwrite").parquet(path)
+    ops_table.write.parquet(path)
+    mark_complete(spark, path)
     return spark.read.parquet(path)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kestrel.operators import people as ops
 from kestrel.session import output_dir
 from kestrel.sources import loaders
+from kestrel.sources.sinks import mark_complete
 from kestrel.sources.tables import read_table
 
 
@@ -16,9 +17,10 @@ def people_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_friend_profiles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the clean people table (every field present) and quarantine the rest with the
-    first null field as reason; one pass, rerun replaces.  Returns the clean rows."""
+    first null field as reason; one pass, into a new run folder.  Returns the clean rows."""
     path = output_dir(spark, "load_friend_profiles", out_dir)
     loaders.write_checked(loaders.check_people(people_table(spark, tables_dir)), loaders.PEOPLE_COLUMNS, path)
+    mark_complete(spark, path)
     return loaders.read_valid(spark, path, loaders.PEOPLE_COLUMNS)
 
 

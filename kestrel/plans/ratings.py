@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kestrel.operators import popularity
 from kestrel.session import output_dir
 from kestrel.sources import loaders
+from kestrel.sources.sinks import mark_complete
 from kestrel.sources.tables import read_table
 
 
@@ -26,10 +27,11 @@ def titles_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate rating events (rating present and within 1..5) and write the clean table and a
-    quarantine with a reason, in one pass; a rerun replaces both.  Returns the clean rows."""
+    quarantine with a reason, in one pass, into a new run folder.  Returns the clean rows."""
     path = output_dir(spark, "load_ratings", out_dir)
     tagged = loaders.check_ratings(ratings_table(spark, tables_dir))
     loaders.write_checked(tagged, loaders.RATING_COLUMNS, path)
+    mark_complete(spark, path)
     return loaders.read_valid(spark, path, loaders.RATING_COLUMNS)
 
 
@@ -43,7 +45,8 @@ def load_item_catalog(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Write the item dimension: one row per item, from its latest listing with a title."""
     path = output_dir(spark, "load_item_catalog", out_dir)
     items = loaders.latest_titles(read_table(spark, tables_dir, "movie_catalog"))
-    items.write.mode("overwrite").parquet(path)
+    items.write.parquet(path)
+    mark_complete(spark, path)
     return spark.read.parquet(path)
 
 

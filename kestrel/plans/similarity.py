@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import similarity
 from kestrel.plans.ratings import ratings_table, titles_table
 from kestrel.session import output_dir
-from kestrel.sources.sinks import write_table
+from kestrel.sources.sinks import mark_complete, write_table
 
 
 def co_rating_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,6 +94,7 @@ def similar_items_large(
         item_id, min_score, min_strength, k,
     )
     write_table(ranked, path, sort_by=["rank"])
+    mark_complete(spark, path)
     return spark.read.parquet(path)
 
 
@@ -107,6 +108,7 @@ def similar_items_all(
         similarity.item_similarities(ratings_table(spark, tables_dir)), min_score, min_strength, k
     )
     write_table(table, path, sort_by=["item_id", "rank"])
+    mark_complete(spark, path)
     return spark.read.parquet(path)
 
 
@@ -128,9 +130,10 @@ SELECT item_id, rank, similar_item_id, score, strength FROM ranked WHERE rank <=
 
 
 def write_item_similarities(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the whole similarity matrix sorted by item pair; a rerun replaces the folder."""
+    """Write the whole similarity matrix sorted by item pair into a new run folder."""
     path = output_dir(spark, "write_item_similarities", out_dir)
     write_table(similarity.item_similarities(ratings_table(spark, tables_dir)), path, sort_by=["item_a", "item_b"])
+    mark_complete(spark, path)
     return spark.read.parquet(path)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kestrel.operators import spending as ops
 from kestrel.session import output_dir
 from kestrel.sources import loaders
+from kestrel.sources.sinks import mark_complete
 from kestrel.sources.tables import read_table
 
 
@@ -19,6 +20,7 @@ def load_purchases(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     included); lines without one go to the quarantine.  Returns the clean rows."""
     path = output_dir(spark, "load_purchases", out_dir)
     loaders.write_checked(loaders.check_purchases(purchases_table(spark, tables_dir)), loaders.PURCHASE_COLUMNS, path)
+    mark_complete(spark, path)
     return loaders.read_valid(spark, path, loaders.PURCHASE_COLUMNS)
 
 

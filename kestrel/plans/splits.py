@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import splits as ops
 from kestrel.operators.regression import complete_points
 from kestrel.session import output_dir, shared_dir
+from kestrel.sources.sinks import mark_complete
 from kestrel.sources.tables import read_table, read_table_with_position
 
 SORT = ["user_id", "item_id"]
@@ -23,7 +24,8 @@ def holdout_split(
     path = output_dir(spark, "holdout_split", out_dir)
     ratings = read_table_with_position(spark, tables_dir, "movie_ratings")
     labelled = ops.holdout_split(ratings, start, stop, max_test, row_key=["_file", "_row"])
-    labelled.orderBy("split", *SORT).write.mode("overwrite").partitionBy("split").parquet(path)
+    labelled.orderBy("split", *SORT).write.partitionBy("split").parquet(path)
+    mark_complete(spark, path)
     return spark.read.parquet(path).select(*ops.RATING_COLUMNS, "split")
 
 
@@ -60,7 +62,8 @@ def kfold_split(spark: SparkSession, tables_dir: str, k: int = 5, out_dir: str |
         F.when(F.col("fold") == i, F.lit(f"test_{i}")).otherwise(F.lit(f"base_{i}")) for i in range(1, k + 1)
     ])
     sets = folds.select(*ops.RATING_COLUMNS, F.explode(member_of).alias("set"))
-    sets.orderBy("set", *SORT).write.mode("overwrite").partitionBy("set").parquet(path)
+    sets.orderBy("set", *SORT).write.partitionBy("set").parquet(path)
+    mark_complete(spark, path)
     return folds
 
 

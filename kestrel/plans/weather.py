@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kestrel.operators import weather as ops
 from kestrel.session import output_dir
 from kestrel.sources import loaders
-from kestrel.sources.sinks import write_text_lines
+from kestrel.sources.sinks import mark_complete, write_text_lines
 from kestrel.sources.tables import read_table
 
 
@@ -19,10 +19,11 @@ def readings_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_station_readings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write station, element and raw value of every reading with a value; readings without
-    one go to the quarantine.  One pass, rerun replaces.  Returns the clean rows."""
+    one go to the quarantine.  One pass, into a new run folder.  Returns the clean rows."""
     path = output_dir(spark, "load_station_readings", out_dir)
     tagged = loaders.check_readings(read_table(spark, tables_dir, "station_readings"))
     loaders.write_checked(tagged, loaders.READING_COLUMNS, path)
+    mark_complete(spark, path)
     return loaders.read_valid(spark, path, loaders.READING_COLUMNS)
 
 
@@ -78,6 +79,7 @@ def temperature_report_lines(spark: SparkSession, tables_dir: str, out_dir: str
     path = output_dir(spark, "temperature_report_lines", out_dir)
     lines = ops.temperature_report_lines(ops.min_temperature(readings_table(spark, tables_dir)))
     write_text_lines(lines.select("line", "station_id"), path, sort_by=["station_id"])
+    mark_complete(spark, path)
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 

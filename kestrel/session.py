@@ -7,6 +7,7 @@ only for a local-mode session that names none, where every task runs on this mac
 
 from __future__ import annotations
 
+import datetime
 import tempfile
 import uuid
 
@@ -56,11 +57,16 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Where ``job`` writes its tables: ``out_dir`` if given, else a stable folder per job
-    under the shared folder, so that a rerun replaces the previous output."""
-    if out_dir:
-        return out_dir.rstrip("/")
-    return f"{shared_dir(spark)}/kestrel-output/{job}"
+    """A fresh run folder for ``job``'s outputs: ``<base>/run-<UTC time>-<id>``, where
+    ``<base>`` is ``out_dir`` or a folder per job under the shared folder.
+
+    Every run publishes a new version and nothing is deleted or overwritten; a rerun
+    supersedes the previous run instead of appending to it.  Readers that want the current
+    output take :func:`kestrel.sources.sinks.latest_output` of the base folder.
+    """
+    base = out_dir.rstrip("/") if out_dir else f"{shared_dir(spark)}/kestrel-output/{job}"
+    stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{base}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:

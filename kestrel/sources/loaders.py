@@ -3,7 +3,7 @@
 Each ``check_*`` function is a pure transform that tags every row with ``reason`` (null for a
 valid row).  :func:`write_checked` then writes valid and quarantined rows in **one pass** over
 the input, as one table partitioned by ``status``, so the raw data is scanned once however
-large it is and a rerun replaces both parts.
+large it is; each run writes a new run folder, so a rerun supersedes both parts.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def write_checked(tagged: DataFrame, columns: list[str], path: str) -> None:
     """Write valid rows (``columns`` only) and quarantined rows (all columns and ``reason``)
     under ``path/status=valid`` and ``path/status=quarantine`` in one job."""
     keep = list(dict.fromkeys(columns + [c for c in tagged.columns if c not in ("status",)]))
-    tagged.select(*keep, "status").write.mode("overwrite").partitionBy("status").parquet(path)
+    tagged.select(*keep, "status").write.partitionBy("status").parquet(path)
 
 
 def read_valid(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
@@ -68,8 +68,8 @@ def latest_titles(catalog: DataFrame) -> DataFrame:
     """One row per item: the title and release date of the item's latest listing
     (largest ``line_no``) among listings with a title.
 
-    ``max_by`` over a struct is a plain hash aggregate with a map-side partial step, so an
-    item listed many times never gathers its listings in one task.
+    ``max_by`` keeps one candidate per item in every task before the shuffle (a partial
+    aggregate), so an item listed many times never gathers its listings in one task.
     """
     latest = F.max_by(F.struct("title", "release_date"), F.col("line_no"))
     return (

@@ -7,13 +7,15 @@
 * :func:`run_trending_stream` counts hashtags over sliding windows of arrival time with a
   per-hashtag stateful operator under a watermark, so a window is emitted once, when it has
   closed.  Each micro-batch ranks its closed windows (a closed window arrives whole in one
-  batch) and writes them under ``batch=<id>`` with overwrite, so replaying a batch after a
-  failure rewrites the same files instead of adding copies.  Window and de-duplication state
+  batch) and writes them under ``batch=<id>``; a batch replayed after a failure is skipped
+  when its ranking was already committed, so nothing is written twice or deleted.  Window and de-duplication state
   live in the checkpoint, and a restart resumes from it.
 """
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from kestrel.functions.text import hashtag_tokens
 from kestrel.operators.hashtags import MICROS, trending
 from kestrel.session import output_dir
+from kestrel.sources.sinks import glob_paths
 from kestrel.sources.tables import POST_SCHEMA
 
 DEFAULT_DELAY_SECONDS = 10
@@ -175,8 +178,12 @@ def run_trending_stream(
     counts = window_counts_stream(posts, length_seconds, slide_seconds, delay_seconds)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        ranked = trending(batch, k)
-        ranked.write.mode("overwrite").parquet(f"{sink_dir}/batch={batch_id}")
+        # A replayed batch whose ranking was already committed is skipped, so every window
+        # is written once; an attempt that died before committing left no _SUCCESS and is
+        # ignored by the reader.
+        if glob_paths(spark, f"{sink_dir}/batch={batch_id}/attempt=*/_SUCCESS"):
+            return
+        trending(batch, k).write.parquet(f"{sink_dir}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
     return (
         counts.writeStream.outputMode("append")
@@ -188,7 +195,12 @@ def run_trending_stream(
 
 
 def read_trending_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Every window ranking the stream has written."""
-    return spark.read.schema(
-        "window_start timestamp, window_end timestamp, rank int, hashtag string, n bigint, batch bigint"
-    ).parquet(sink_dir).drop("batch")
+    """Every window ranking the stream has committed: one committed attempt per batch."""
+    chosen = {}
+    for marker in glob_paths(spark, f"{sink_dir}/batch=*/attempt=*/_SUCCESS"):
+        attempt = marker.rsplit("/", 1)[0]
+        chosen.setdefault(attempt.rsplit("/", 1)[0], attempt)
+    schema = "window_start timestamp, window_end timestamp, rank int, hashtag string, n bigint"
+    if not chosen:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*sorted(chosen.values()))

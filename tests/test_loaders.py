@@ -2,6 +2,7 @@ from collections import Counter
 
 from kestrel.plans import models, people, ratings, spending, weather
 from kestrel.sources import loaders
+from kestrel.sources.sinks import latest_output
 from kestrel.sources.tables import read_table
 
 
@@ -12,23 +13,28 @@ def _multiset(df):
 def test_ratings_valid_plus_quarantine_is_input(spark, data_dir, out_dir):
     tables = f"{data_dir}/odd"
     clean = ratings.load_ratings(spark, tables, out_dir=out_dir)
-    bad = loaders.read_quarantine(spark, out_dir)
+    bad = loaders.read_quarantine(spark, latest_output(spark, out_dir))
     assert set(r.reason for r in bad.collect()) <= {"null_rating", "rating_out_of_range"}
     raw = read_table(spark, tables, "movie_ratings")
     both = clean.unionByName(bad.select(*loaders.RATING_COLUMNS))
     assert _multiset(both) == _multiset(raw)
 
 
-def test_rerun_replaces_outputs(spark, data_dir, out_dir):
+def test_rerun_supersedes_outputs(spark, data_dir, out_dir):
     tables = f"{data_dir}/odd"
-    first = ratings.load_ratings(spark, tables, out_dir=out_dir).count()
-    assert ratings.load_ratings(spark, tables, out_dir=out_dir).count() == first
+    first = ratings.load_ratings(spark, tables, out_dir=out_dir)
+    first_run = latest_output(spark, out_dir)
+    second = ratings.load_ratings(spark, tables, out_dir=out_dir)
+    second_run = latest_output(spark, out_dir)
+    assert second_run != first_run and second_run > first_run
+    assert _multiset(first) == _multiset(second)
+    assert _multiset(loaders.read_valid(spark, second_run, loaders.RATING_COLUMNS)) == _multiset(second)
 
 
 def test_people_quarantine_reason_is_first_null(spark, data_dir, out_dir):
     tables = f"{data_dir}/odd"
     people.load_friend_profiles(spark, tables, out_dir=out_dir)
-    for row in loaders.read_quarantine(spark, out_dir).collect():
+    for row in loaders.read_quarantine(spark, latest_output(spark, out_dir)).collect():
         first_null = next(c for c in ["name", "age", "num_friends"] if row[c] is None)
         assert row.reason == f"null_{first_null}"
 
@@ -40,7 +46,7 @@ def test_other_loaders_partition_their_input(spark, data_dir, out_dir):
                              (models.load_regression_points, "regression_points", "r")]:
         path = f"{out_dir}/{name}"
         clean = job(spark, tables, out_dir=path).count()
-        quarantined = loaders.read_quarantine(spark, path).count()
+        quarantined = loaders.read_quarantine(spark, latest_output(spark, path)).count()
         assert clean + quarantined == read_table(spark, tables, table).count()
 
 
