@@ -10,9 +10,9 @@ Scale design
   copies becomes one row with a multiplicity, and sums are weighted by ``m_a · m_b``.  The
   ratings are whole or half stars, so the weighted sums are exact in double precision and the
   score does not depend on the order of summation.
-* The self-join on ``user_id`` is **blocked**: a user with more than ``block_rows`` distinct
-  ratings is cut into ``ceil(n / block_rows)`` hash blocks and each (block, block) cell becomes
-  its own join key.  A user holding a third of all rows therefore spreads over many tasks
+* The self-join on ``user_id`` is **blocked**: a user with ``n`` > ``block_rows`` rating rows
+  is cut into ``ceil(n / block_rows)`` hash blocks of its collapsed rows, and each
+  (block, block) cell becomes its own join key.  A user holding a third of all rows therefore spreads over many tasks
   instead of one, while ordinary users (one block) pay nothing extra.
 * The pair aggregate is four ``sum``s, so Spark combines map-side before the shuffle.
 * Looking up one item narrows one join side to that item first; the filter reaches the

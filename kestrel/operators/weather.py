@@ -48,8 +48,8 @@ def max_temperature(readings: DataFrame, element: str = "TMAX") -> DataFrame:
 
 
 def max_precipitation(readings: DataFrame, element: str = "PRCP") -> DataFrame:
-    """``(station_id, max_value, max_converted)``: the raw maximum and the figure the
-    original report printed, which passed precipitation through the temperature formula."""
+    """``(station_id, max_value, max_converted)``: the raw maximum, and the same maximum
+    passed through the temperature formula, the figure existing precipitation reports show."""
     return (
         _element(readings, element)
         .groupBy("station_id")

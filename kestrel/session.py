@@ -67,8 +67,3 @@ def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str
     base = out_dir.rstrip("/") if out_dir else f"{shared_dir(spark)}/kestrel-output/{job}"
     stamp = datetime.datetime.now(datetime.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{base}/run-{stamp}-{uuid.uuid4().hex[:8]}"
-
-
-def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared folder for intermediate tables of one run."""
-    return f"{shared_dir(spark)}/kestrel-scratch/{purpose}-{uuid.uuid4().hex}"

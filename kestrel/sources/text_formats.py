@@ -3,7 +3,7 @@
 Each reader turns a folder or file of text lines into the typed table the jobs use, with
 built-in expressions only, so the parsing runs in every task over its own split of the files.
 Numbers are cast with ANSI semantics: a malformed number fails the job rather than turning
-into a silent null, as the original parsers did.
+into a silent null.
 
 Layouts (fields are positional, no header):
 
