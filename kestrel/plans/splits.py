@@ -57,7 +57,8 @@ def kfold_split(spark: SparkSession, tables_dir: str, k: int = 5, out_dir: str |
     """
     path = output_dir(spark, "kfold_split", out_dir)
     shared_dir(spark)
-    folds = ops.kfold_split(read_table(spark, tables_dir, "movie_ratings"), k).checkpoint(eager=True)
+    # The global numbering inside is already checkpointed; the folds re-read it cheaply.
+    folds = ops.kfold_split(read_table(spark, tables_dir, "movie_ratings"), k)
     member_of = F.array(*[
         F.when(F.col("fold") == i, F.lit(f"test_{i}")).otherwise(F.lit(f"base_{i}")) for i in range(1, k + 1)
     ])
