@@ -82,8 +82,13 @@ def latest_titles(catalog: DataFrame) -> DataFrame:
 
 
 def item_titles(catalog: DataFrame) -> DataFrame:
-    """``(item_id, title)`` by the latest-listing rule, for attaching titles to results."""
-    return latest_titles(catalog).select("item_id", "title")
+    """``(item_id, title)`` by the latest-listing rule, for attaching titles to results;
+    reads only the id, title and position columns."""
+    return (
+        catalog.filter(F.col("title").isNotNull())
+        .groupBy("item_id")
+        .agg(F.max_by("title", "line_no").alias("title"))
+    )
 
 
 # --- people --------------------------------------------------------------------------------
