@@ -58,6 +58,16 @@ def connection_counts(adjacency: DataFrame) -> DataFrame:
     )
 
 
+def connection_histogram(adjacency: DataFrame) -> DataFrame:
+    """``(connections, heroes)``: how many heroes have each listed-connection count."""
+    return (
+        connection_counts(adjacency)
+        .groupBy("connections")
+        .agg(F.count(F.lit(1)).alias("heroes"))
+        .orderBy("connections")
+    )
+
+
 def _ranked_connections(adjacency: DataFrame, named: DataFrame, k: int, order) -> DataFrame:
     top = top_k(connection_counts(adjacency), order, k)
     return top.join(named, "hero_id", "left").select("rank", "hero_id", "name", "connections").orderBy("rank")

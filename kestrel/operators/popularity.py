@@ -48,3 +48,23 @@ def user_rating_history(ratings: DataFrame, titles: DataFrame, user_id: int) ->
     """``(item_id, title, rating, rated_at)`` for every rating line of one user."""
     mine = ratings.filter(F.col("user_id") == F.lit(user_id))
     return mine.join(titles, "item_id", "left").select("item_id", "title", "rating", "rated_at")
+
+
+def rating_stats_by_item(ratings: DataFrame, titles: DataFrame, min_count: int = 1) -> DataFrame:
+    """``(item_id, title, n, mean_rating, min_rating, max_rating)`` over valid ratings (1 to 5)
+    of items with at least ``min_count`` of them, best mean first, then more ratings, then id.
+
+    All four statistics are partial aggregates, so a blockbuster item costs one row per task.
+    """
+    valid = ratings.filter(F.col("rating").between(1.0, 5.0))
+    stats = valid.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.sum("rating") / F.count(F.lit(1))).alias("mean_rating"),
+        F.min("rating").alias("min_rating"),
+        F.max("rating").alias("max_rating"),
+    ).filter(F.col("n") >= min_count)
+    return (
+        stats.join(titles, "item_id", "left")
+        .select("item_id", "title", "n", "mean_rating", "min_rating", "max_rating")
+        .orderBy(F.desc("mean_rating"), F.desc("n"), F.asc("item_id"))
+    )

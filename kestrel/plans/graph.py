@@ -80,6 +80,14 @@ _COUNTS = "counts AS (SELECT hero_id, CAST(sum(len(neighbor_ids)) AS BIGINT) AS
 CONNECTION_COUNTS_SQL = f"WITH {_COUNTS} SELECT hero_id, connections FROM counts"
 
 
+def connection_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many heroes have each listed-connection count (the degree distribution)."""
+    return ops.connection_histogram(adjacency_table(spark, tables_dir))
+
+
+CONNECTION_HISTOGRAM_SQL = f"WITH {_COUNTS} SELECT connections, count(*) AS heroes FROM counts GROUP BY connections"
+
+
 def most_connected_heroes(spark: SparkSession, tables_dir: str, k: int = 1) -> DataFrame:
     return ops.most_connected(adjacency_table(spark, tables_dir), named_table(spark, tables_dir), k)
 

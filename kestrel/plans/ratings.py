@@ -112,6 +112,23 @@ def user_rating_history(spark: SparkSession, tables_dir: str, *, user_id: int) -
     )
 
 
+def rating_stats_by_item(spark: SparkSession, tables_dir: str, min_count: int = 1) -> DataFrame:
+    """Count, mean, lowest and highest valid rating per item with titles, best mean first."""
+    return popularity.rating_stats_by_item(ratings_table(spark, tables_dir), titles_table(spark, tables_dir), min_count)
+
+
+RATING_STATS_BY_ITEM_SQL = f"""
+WITH {_TITLES_CTE},
+stats AS (
+  SELECT item_id, count(*) AS n, sum(rating) / count(*) AS mean_rating, min(rating) AS min_rating,
+         max(rating) AS max_rating
+  FROM movie_ratings WHERE rating BETWEEN 1 AND 5 GROUP BY item_id HAVING count(*) >= {{min_count}}
+)
+SELECT s.item_id, t.title, s.n, s.mean_rating, s.min_rating, s.max_rating
+FROM stats s LEFT JOIN titles t USING (item_id) ORDER BY mean_rating DESC, n DESC, item_id
+"""
+
+
 USER_RATING_HISTORY_SQL = f"""
 WITH {_TITLES_CTE}
 SELECT r.item_id, t.title, r.rating, r.rated_at
