@@ -12,9 +12,10 @@ Scale design
   score does not depend on the order of summation.
 * The self-join on ``user_id`` is **blocked**: a user with ``n`` > ``block_rows`` rating rows
   is cut into ``ceil(n / block_rows)`` hash blocks of its collapsed rows, and each
-  (block, block) cell becomes its own join key.  A user holding a third of all rows therefore spreads over many tasks
-  instead of one, while ordinary users (one block) pay nothing extra.
+  (block, block) cell becomes its own join key.  A user holding a third of all rows therefore
+  spreads over many tasks instead of one, while ordinary users (one block) pay nothing extra.
 * The pair aggregate is four ``sum``s, so Spark combines map-side before the shuffle.
+* Pair rows with a large multiplicity are re-expanded in chunks spread over the cluster.
 * Looking up one item narrows one join side to that item first; the filter reaches the
   Parquet scan and only the co-raters' rows are joined.
 """
