@@ -79,7 +79,7 @@ def read_posts_once(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.schema("post_id bigint, received_at timestamp, text string").parquet(f"{root}/posts")
 
 
-WINDOW_COUNT_SCHEMA = "window_start timestamp, window_end timestamp, hashtag string, n long"
+_SEGMENT_SCHEMA = "hashtag string, k_from long, k_to long, n long"
 _STATE_SCHEMA = "k_next long, acc long, ks array<long>, ds array<long>"
 
 
@@ -91,8 +91,9 @@ def _window_counter(length: int, slide: int):
     at or after ``k_next``.  An occurrence at time ``t`` adds ``+1`` at the first window that
     covers it and ``-1`` after the last, so a window's count is the running sum of the points up
     to it.  Each call folds in the new occurrences, emits every window the watermark has closed
-    (count > 0 only), keeps the rest, and sets an event-time timeout at the end of the earliest
-    window still to emit, so closed windows are emitted in the same micro-batch for every tag.
+    (count > 0 only) as segments ``(k_from, k_to, n)`` of consecutive windows with one count,
+    keeps the rest, and sets an event-time timeout at the end of the earliest window still to
+    emit, so closed windows are emitted in the same micro-batch for every tag.
     """
 
     def update(key, batches, state):
@@ -133,13 +134,11 @@ def _window_counter(length: int, slide: int):
         else:
             state.remove()
         if starts:
-            sizes = np.array(ends) - np.array(starts) + 1
-            k_all = np.concatenate([np.arange(a, b + 1) for a, b in zip(starts, ends)])
             yield pd.DataFrame({
-                "window_start": pd.to_datetime(k_all * slide, unit="us"),
-                "window_end": pd.to_datetime(k_all * slide + length, unit="us"),
                 "hashtag": tag,
-                "n": np.repeat(np.array(ns, dtype=np.int64), sizes),
+                "k_from": np.array(starts, dtype=np.int64),
+                "k_to": np.array(ends, dtype=np.int64),
+                "n": np.array(ns, dtype=np.int64),
             })
 
     return update
@@ -161,9 +160,15 @@ def window_counts_stream(
         F.unix_micros("received_at").alias("t"),
         "received_at",
     )
-    return tags.groupBy("hashtag").applyInPandasWithState(
-        _window_counter(length_seconds * MICROS, slide_seconds * MICROS),
-        WINDOW_COUNT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout,
+    length, slide = length_seconds * MICROS, slide_seconds * MICROS
+    segments = tags.groupBy("hashtag").applyInPandasWithState(
+        _window_counter(length, slide), _SEGMENT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout,
+    )
+    windows = segments.select("hashtag", "n", F.explode(F.sequence("k_from", "k_to")).alias("k"))
+    return windows.select(
+        F.timestamp_micros(F.col("k") * F.lit(slide)).alias("window_start"),
+        F.timestamp_micros(F.col("k") * F.lit(slide) + F.lit(length)).alias("window_end"),
+        "hashtag", "n",
     )
 
 
