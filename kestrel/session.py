@@ -35,25 +35,26 @@ def build_session(app_name: str = "kestrel", master: str | None = None, conf: di
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or already set as the context's
+    checkpoint folder).
 
-    Raises when the session has none: writing scratch data to a local folder would break as
-    soon as a task runs on another machine.
+    Raises when the session has none on a cluster: writing scratch data to a local folder
+    would break as soon as a task runs on another machine.
     """
+    context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured and spark.sparkContext.master.startswith("local"):
+    if configured:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(configured)
+        return configured.rstrip("/")
+    current = context.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if context.master.startswith("local"):
         # In local mode every task runs in this process, so local disk is shared storage.
-        configured = tempfile.mkdtemp(prefix="kestrel-checkpoint-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at storage shared by all executors"
-        )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="kestrel-checkpoint-"))
+        return context.getCheckpointDir().rstrip("/")
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at storage shared by all executors")
 
 
 def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
