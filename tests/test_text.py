@@ -1,3 +1,6 @@
+import re
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,3 +73,25 @@ def test_substring_set_matches_brute_force(spark, token, stop_words):
     subs = {r.stop_word for r in ops.stop_word_substrings(
         spark.createDataFrame([(w,) for w in stop_words], "word string")).collect()}
     assert (token in subs) == any(token in w for w in stop_words)
+
+
+def _java_split(line, pattern):
+    """Java's String.split: leading empty tokens kept, trailing ones removed; "" gives [""]."""
+    if line == "":
+        return [""]
+    parts = re.split(pattern, line)
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("mode", ["space", "nonword"])
+def test_tokens_match_java_split_on_the_corpus(spark, data_dir, scale, mode):
+    lines = spark.read.parquet(f"{data_dir}/{scale}/book_lines.parquet")
+    pattern = {"space": " ", "nonword": "[^A-Za-z0-9_]+"}[mode]
+    expected = Counter(
+        (row.line_no, token) for row in lines.collect() for token in _java_split(row.line, pattern)
+    )
+    got = Counter(tuple(r) for r in ops.tokenize(lines, mode).collect())
+    assert got == expected
