@@ -15,6 +15,8 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import SparkSession
+
 from kestrel.plans import graph, hashtags, models, people, ratings, similarity, spending, splits, text, weather
 from kestrel.session import build_session
 
@@ -71,6 +73,7 @@ def main(argv: list[str] | None = None) -> int:
     if takes_out and args.out:
         kwargs["out_dir"] = args.out
 
+    existing = SparkSession.getActiveSession()
     spark = build_session(f"kestrel-{args.job}", args.master)
     if args.job == "als_recommendations":
         history = ratings.user_rating_history
@@ -86,7 +89,8 @@ def main(argv: list[str] | None = None) -> int:
         print(f"wrote {args.out}")
     else:
         result.show(20, truncate=False)
-    spark.stop()
+    if existing is None:
+        spark.stop()
     return 0
 
 
