@@ -85,3 +85,34 @@ def test_als_kfold_rows_cover_all_ratings(spark, data_dir):
         assert r.n_train + held == non_null
         assert r.rmse is None or (math.isfinite(r.rmse) and r.rmse >= 0)
     assert sum(r.n_scored + r.n_dropped for r in rows) == non_null
+
+
+def test_fit_als_model_beats_the_global_mean(spark, data_dir, out_dir):
+    from pyspark.sql import functions as F
+
+    tables = f"{data_dir}/sf0.001"
+    factors = models.fit_als_model(spark, tables, out_dir=out_dir)
+    users = factors.filter("side = 'user'").select(F.col("id").alias("user_id"), F.col("factors").alias("u"))
+    items = factors.filter("side = 'item'").select(F.col("id").alias("item_id"), F.col("factors").alias("v"))
+    assert factors.filter(F.size("factors") != 8).count() == 0
+    rated = spark.read.parquet(f"{tables}/movie_ratings.parquet").filter("rating IS NOT NULL")
+    dot = F.aggregate(F.zip_with("u", "v", lambda a, b: a * b), F.lit(0.0), lambda acc, x: acc + x)
+    scored = rated.join(users, "user_id").join(items, "item_id").select("rating", dot.alias("p"))
+    assert scored.count() == rated.count()
+    mean = rated.agg(F.avg("rating")).first()[0]
+    errors = scored.agg(F.avg((F.col("rating") - F.col("p")) ** 2).alias("model"),
+                        F.avg((F.col("rating") - F.lit(mean)) ** 2).alias("baseline")).first()
+    assert errors.model < errors.baseline
+
+
+def test_als_recommendations_laws(spark, data_dir, out_dir):
+    tables = f"{data_dir}/sf0.001"
+    rows = models.als_recommendations(spark, tables, user_ids=[42, 999_999_999], k=10, out_dir=out_dir).collect()
+    mine = sorted((r["rank"], r.item_id, r.score) for r in rows if r.user_id == 42)
+    assert not [r for r in rows if r.user_id == 999_999_999]
+    n_items = spark.read.parquet(f"{tables}/movie_ratings.parquet").filter("rating IS NOT NULL") \
+        .select("item_id").distinct().count()
+    assert [r[0] for r in mine] == list(range(1, min(10, n_items) + 1))
+    assert len({r[1] for r in mine}) == len(mine)
+    scores = [r[2] for r in mine]
+    assert scores == sorted(scores, reverse=True)
