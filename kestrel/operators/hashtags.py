@@ -51,11 +51,11 @@ def _micros(seconds: int) -> int:
     return int(seconds) * MICROS
 
 
-def window_counts(
+def window_segments(
     tags: DataFrame, length_seconds: int = 300, slide_seconds: int = 1, ts: str = "received_at"
 ) -> DataFrame:
-    """``(window_start, window_end, hashtag, n)`` for every window ``[start, start + length)``
-    (``start`` a multiple of the slide since the epoch) holding at least one occurrence."""
+    """``(hashtag, k_from, k_to, n)``: runs of consecutive window indexes ``k_from..k_to - 1``
+    in which a tag has the same count ``n > 0`` (window ``k`` starts at ``k × slide``)."""
     length, slide = _micros(length_seconds), _micros(slide_seconds)
     t = F.unix_micros(F.col(ts))
     first = F.floor((t - F.lit(length)) / F.lit(slide)).cast("long") + 1
@@ -69,18 +69,63 @@ def window_counts(
     ).select("hashtag", "c.k", "c.d")
     points = changes.groupBy("hashtag", "k").agg(F.sum("d").alias("d"))
     by_tag = Window.partitionBy("hashtag").orderBy("k")
-    segments = points.select(
+    return points.select(
         "hashtag",
         F.col("k").alias("k_from"),
         F.lead("k").over(by_tag).alias("k_to"),
         F.sum("d").over(by_tag.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("n"),
     ).filter(F.col("n") > 0)
-    rows = segments.select(
-        "hashtag", "n", F.explode(F.sequence(F.col("k_from"), F.col("k_to") - 1)).alias("k")
+
+
+def _with_times(rows: DataFrame, length_seconds: int, slide_seconds: int) -> DataFrame:
+    length, slide = _micros(length_seconds), _micros(slide_seconds)
+    return rows.withColumn("window_start", F.timestamp_micros(F.col("k") * F.lit(slide))).withColumn(
+        "window_end", F.timestamp_micros(F.col("k") * F.lit(slide) + F.lit(length))
+    )
+
+
+def window_counts(
+    tags: DataFrame, length_seconds: int = 300, slide_seconds: int = 1, ts: str = "received_at"
+) -> DataFrame:
+    """``(window_start, window_end, hashtag, n)`` for every window ``[start, start + length)``
+    (``start`` a multiple of the slide since the epoch) holding at least one occurrence."""
+    segments = window_segments(tags, length_seconds, slide_seconds, ts)
+    rows = segments.select("hashtag", "n", F.explode(F.sequence("k_from", F.col("k_to") - 1)).alias("k"))
+    return _with_times(rows, length_seconds, slide_seconds).select("window_start", "window_end", "hashtag", "n")
+
+
+def trending_from_tags(
+    tags: DataFrame, k: int = 10, length_seconds: int = 300, slide_seconds: int = 1,
+    block_windows: int = 600, ts: str = "received_at",
+) -> DataFrame:
+    """:func:`trending` computed from hashtag occurrences without shuffling window rows.
+
+    The constant-count segments of :func:`window_segments` are cut at fixed blocks of
+    ``block_windows`` consecutive windows and shuffled by block – a few rows per segment –
+    (into an explicit number of partitions, so that adaptive execution does not merge the
+    small segment shuffle into a few tasks), then expanded into window rows and ranked inside
+    the block's task: ranking by
+    ``(block, window)`` is satisfied by the block partitioning, so the (window, tag) rows,
+    by far the largest intermediate, never cross the network.  A block holds the rows of a
+    fixed span of time, one per tag active in each of its windows.
+    """
+    b = F.lit(block_windows)
+    segments = window_segments(tags, length_seconds, slide_seconds, ts).withColumn("k_last", F.col("k_to") - 1)
+    per_block = segments.select(
+        "hashtag", "n", "k_from", "k_last",
+        F.explode(F.sequence(F.floor(F.col("k_from") / b).cast("long"), F.floor(F.col("k_last") / b).cast("long")))
+        .alias("block"),
+    ).repartition(2 * tags.sparkSession.sparkContext.defaultParallelism, "block")
+    rows = per_block.select(
+        "hashtag", "n", "block",
+        F.explode(F.sequence(F.greatest("k_from", F.col("block") * b), F.least("k_last", F.col("block") * b + b - 1)))
+        .alias("k"),
+    )
+    order = Window.partitionBy("block", "k").orderBy(F.desc("n"), F.asc("hashtag"))
+    ranked = rows.withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= k)
+    return _with_times(ranked, length_seconds, slide_seconds).select(
+        "window_start", "window_end", "rank", "hashtag", "n"
     )
-    start = F.timestamp_micros(F.col("k") * F.lit(slide))
-    end = F.timestamp_micros(F.col("k") * F.lit(slide) + F.lit(length))
-    return rows.select(start.alias("window_start"), end.alias("window_end"), "hashtag", "n")
 
 
 def trending(counts: DataFrame, k: int = 10) -> DataFrame:

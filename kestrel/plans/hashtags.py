@@ -56,7 +56,7 @@ HASHTAG_WINDOW_COUNTS_SQL = f"WITH {_COUNTS} SELECT window_start, window_end, ha
 def trending_hashtags(
     spark: SparkSession, tables_dir: str, k: int = 10, length_seconds: int = 300, slide_seconds: int = 1
 ) -> DataFrame:
-    return ops.trending(hashtag_window_counts(spark, tables_dir, length_seconds, slide_seconds), k)
+    return ops.trending_from_tags(extract_hashtags(spark, tables_dir), k, length_seconds, slide_seconds)
 
 
 TRENDING_HASHTAGS_SQL = f"""

@@ -58,3 +58,14 @@ def test_trending_ranks_by_count_then_tag(spark):
 def test_distinct_posts_drops_copies(spark):
     posts = _posts(spark, [(1, EPOCH, "#a"), (1, EPOCH, "#a"), (2, EPOCH, "#a")])
     assert ops.distinct_posts(posts).count() == 2
+
+
+def test_blockwise_trending_equals_plain_ranking(spark):
+    rng = random.Random(5)
+    rows = [(i, EPOCH + dt.timedelta(microseconds=rng.randint(0, 900 * 10**6)), rng.choice(["#x", "#y", "#z", "#w"]))
+            for i in range(120)]
+    tags = ops.extract_hashtags(_posts(spark, rows))
+    plain = sorted(tuple(r) for r in ops.trending(ops.window_counts(tags, 60, 5), 2).collect())
+    for block in (1, 7, 1000):
+        blockwise = sorted(tuple(r) for r in ops.trending_from_tags(tags, 2, 60, 5, block_windows=block).collect())
+        assert blockwise == plain
