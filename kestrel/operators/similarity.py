@@ -217,3 +217,53 @@ def similar_items_table(
         .filter(F.col("rank") <= k)
         .select("item_id", "rank", "similar_item_id", "score", "strength")
     )
+
+
+def similar_items_for_user(
+    ratings: DataFrame,
+    titles: DataFrame,
+    user_id: int,
+    min_rating: float = 4.0,
+    min_score: float = 0.97,
+    min_strength: int = 50,
+    k: int = 10,
+) -> DataFrame:
+    """Items to suggest to ``user_id`` from item similarity: the qualifying neighbours (both
+    thresholds strict, as in :func:`similar_items`) of the items the user rated at least
+    ``min_rating``, minus every item the user has rated.  A candidate's ``score`` is its best
+    similarity to any of those items and ``seeds`` how many of them it is similar to; the
+    first ``k`` by score, seeds (both descending) and item id, with titles.
+    Columns: ``rank, item_id, title, score, seeds``.
+
+    The seed items' ratings are joined to every other rating by user, as in
+    :func:`item_neighbours`, so only pairs that contain a seed are ever formed.
+    """
+    mine = ratings.filter(F.col("user_id") == F.lit(user_id))
+    seeds = mine.filter(F.col("rating") >= F.lit(min_rating)).select(F.col("item_id").alias("seed")).distinct()
+    seed_rows = rated_rows(ratings.join(seeds, ratings["item_id"] == seeds["seed"], "left_semi")).select(
+        "user_id", F.col("item_id").alias("seed"), F.col("rating").alias("x"), F.col("m").alias("m_x")
+    )
+    others = ratings.filter(F.col("rating").isNotNull()).select(
+        "user_id", "item_id", F.col("rating").alias("y"), F.lit(1).cast("long").alias("m_y")
+    )
+    pairs = (
+        seed_rows.join(others, "user_id")
+        .where(F.col("item_id") != F.col("seed"))
+        .withColumn("m", F.col("m_x") * F.col("m_y"))
+    )
+    sums = pairs.groupBy("seed", "item_id").agg(*_score_sums(pairs, "x", "y"))
+    neighbours = sums.select(
+        "item_id",
+        _cosine(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"),
+        F.col("strength").cast("long").alias("strength"),
+    ).filter(_qualifies(min_score, min_strength))
+    unrated = neighbours.join(mine.select("item_id"), "item_id", "left_anti")
+    candidates = unrated.groupBy("item_id").agg(
+        F.max("score").alias("score"), F.count(F.lit(1)).alias("seeds")
+    )
+    order = [F.desc("score"), F.desc("seeds"), F.asc("item_id")]
+    top = candidates.orderBy(*order).limit(k)
+    return top.join(titles, "item_id", "left").select(
+        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
+        "item_id", "title", "score", "seeds",
+    )

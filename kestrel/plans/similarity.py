@@ -82,6 +82,44 @@ FROM ranked r LEFT JOIN titles t USING (item_id) WHERE r.rank <= {{k}} ORDER BY
 """
 
 
+def similar_items_for_user(
+    spark: SparkSession, tables_dir: str, *, user_id: int, min_rating: float = 4.0,
+    min_score: float = 0.97, min_strength: int = 50, k: int = 10,
+) -> DataFrame:
+    """Unrated items most similar to the items ``user_id`` rated highly, with titles."""
+    return similarity.similar_items_for_user(
+        ratings_table(spark, tables_dir), titles_table(spark, tables_dir),
+        user_id, min_rating, min_score, min_strength, k,
+    )
+
+
+SIMILAR_ITEMS_FOR_USER_SQL = f"""
+WITH {_SIMILARITIES_CTE},
+titles AS (
+  SELECT item_id, arg_max(title, line_no) AS title
+  FROM movie_catalog WHERE title IS NOT NULL GROUP BY item_id
+),
+seeds AS (SELECT DISTINCT item_id FROM movie_ratings WHERE user_id = {{user_id}} AND rating >= {{min_rating}}),
+mine AS (SELECT DISTINCT item_id FROM movie_ratings WHERE user_id = {{user_id}}),
+links AS (
+  SELECT item_b AS item_id, score FROM sims WHERE item_a IN (SELECT item_id FROM seeds)
+    AND score > {{min_score}} AND strength > {{min_strength}}
+  UNION ALL
+  SELECT item_a AS item_id, score FROM sims WHERE item_b IN (SELECT item_id FROM seeds)
+    AND score > {{min_score}} AND strength > {{min_strength}}
+),
+candidates AS (
+  SELECT item_id, max(score) AS score, count(*) AS seeds FROM links
+  WHERE item_id NOT IN (SELECT item_id FROM mine) GROUP BY item_id
+),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY score DESC, seeds DESC, item_id) AS INTEGER) AS rank FROM candidates
+)
+SELECT r.rank, r.item_id, t.title, r.score, r.seeds
+FROM ranked r LEFT JOIN titles t USING (item_id) WHERE r.rank <= {{k}}
+"""
+
+
 def similar_items_large(
     spark: SparkSession, tables_dir: str, *, item_id: int,
     min_score: float = 0.97, min_strength: int = 1000, k: int = 50, out_dir: str | None = None,
