@@ -170,12 +170,16 @@ def degrees_of_separation(
     return spark.createDataFrame([result] if result else [], schema)
 
 
-def hop_levels(adjacency: DataFrame, source: int, max_depth: int = 10) -> DataFrame:
+def hop_levels(adjacency: DataFrame, source: int, max_depth: int = 10, directed: bool = True) -> DataFrame:
     """``(hero_id, distance)`` for every vertex reached from ``source`` within
-    ``max_depth`` directed hops (the source at 0).  Unreached vertices have no row."""
+    ``max_depth`` hops (the source at 0); with ``directed=False`` every edge also counts in
+    the reverse direction.  Unreached vertices have no row."""
     spark = adjacency.sparkSession
     shared_dir(spark)
-    edges = edge_multiset(adjacency).select("src", "dst").persist()
+    edges = edge_multiset(adjacency).select("src", "dst")
+    if not directed:
+        edges = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
+    edges = edges.persist()
     levels = [spark.createDataFrame([(source, 0)], _VISITED_SCHEMA)]
     try:
         for depth in range(1, max_depth + 1):
@@ -190,9 +194,11 @@ def hop_levels(adjacency: DataFrame, source: int, max_depth: int = 10) -> DataFr
     return _union(levels)
 
 
-def hop_distances(adjacency: DataFrame, named: DataFrame, source: int, max_depth: int = 10) -> DataFrame:
+def hop_distances(
+    adjacency: DataFrame, named: DataFrame, source: int, max_depth: int = 10, directed: bool = True
+) -> DataFrame:
     """``(hero_id, name, distance)`` for every named hero; null distance when unreached."""
-    levels = hop_levels(adjacency, source, max_depth)
+    levels = hop_levels(adjacency, source, max_depth, directed)
     return named.join(levels, "hero_id", "left").select("hero_id", "name", "distance")
 
 

@@ -183,6 +183,21 @@ SELECT n.hero_id, n.name, dist.distance FROM named n LEFT JOIN dist USING (hero_
 """
 
 
+def hop_distances_undirected(spark: SparkSession, tables_dir: str, *, source: int, max_depth: int = 10) -> DataFrame:
+    """Hop distance from ``source`` to every named hero when co-appearance links count both
+    ways; compare with :func:`hop_distances` on the mostly symmetric listing."""
+    return ops.hop_distances(
+        adjacency_table(spark, tables_dir), named_table(spark, tables_dir), source, max_depth, directed=False
+    )
+
+
+HOP_DISTANCES_UNDIRECTED_SQL = HOP_DISTANCES_SQL.replace(
+    _EDGES,
+    "edges AS (SELECT src, dst FROM (SELECT hero_id AS src, unnest(neighbor_ids) AS dst FROM hero_adjacency) "
+    "UNION SELECT dst, src FROM (SELECT hero_id AS src, unnest(neighbor_ids) AS dst FROM hero_adjacency))",
+)
+
+
 def distance_to_hero(
     spark: SparkSession, tables_dir: str, *, source: int, target: int, max_depth: int = 10
 ) -> DataFrame:

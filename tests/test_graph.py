@@ -66,6 +66,13 @@ def test_distance_to_unnamed_vertex_and_depth_cap(adjacency, named):
     assert ops.distance_to(adjacency, named, 1, 99).collect() == []
 
 
+def test_undirected_distances(adjacency, named):
+    got = {r.hero_id: r.distance for r in ops.hop_distances(adjacency, named, 6, directed=False).collect()}
+    assert got == {1: None, 2: None, 3: None, 4: None, 6: 0}
+    got = {r.hero_id: r.distance for r in ops.hop_distances(adjacency, named, 4, directed=False).collect()}
+    assert got == {1: 2, 2: 1, 3: 1, 4: 0, 6: None}
+
+
 def test_histogram_sums_to_vertex_count(adjacency, named):
     got = dict(ops.hop_distance_histogram(adjacency, named, 1).collect())
     assert got == {0: 1, 1: 2, 2: 1, 3: 1, None: 1}
