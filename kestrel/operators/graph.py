@@ -3,9 +3,10 @@
 The graph comes as a listing ``(line_no, hero_id, neighbor_ids)`` where one hero may span
 several lines.  Edges are directed, one per listed neighbour, repeats and self-loops kept.
 
-Breadth-first search runs as a short driver loop over DataFrames: each level semi-joins the
-frontier to the (pre-aggregated) edge table, so only the frontier moves while the edges stay
-put.  Each level's newly reached vertices are checkpointed to the shared folder, so every
+Breadth-first search runs as a short driver loop over DataFrames: the pre-aggregated edges are
+laid out once, hash-partitioned by source and a destination salt and persisted, and each level
+semi-joins the frontier to them on those keys, so only the frontier moves while the edges stay
+put (a hub's edges are spread over several partitions by the salt).  Each level's newly reached vertices are checkpointed to the shared folder, so every
 vertex is written once, the visited set is a union of flat checkpoints, and a lost executor
 costs one level, not the whole search.
 Only one small number per level (a hit count, or whether the frontier is empty) reaches the
@@ -23,6 +24,8 @@ from kestrel.operators.ranking import top_k
 from kestrel.session import shared_dir
 
 DEFAULT_NAME = "Nobody"
+# Partitions a vertex's out-edges are spread over during a search (see _search_edges).
+DEFAULT_SALTS = 8
 
 _VISITED_SCHEMA = T.StructType([
     T.StructField("hero_id", T.LongType(), False),
@@ -122,9 +125,23 @@ def edge_multiset(adjacency: DataFrame) -> DataFrame:
     return graph_edges(adjacency).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
 
 
-def _level(edges: DataFrame, frontier: DataFrame) -> DataFrame:
+def _search_edges(edges: DataFrame, salts: int) -> DataFrame:
+    """Edges laid out once for a search: hash-partitioned by ``(src, salt)`` and persisted,
+    where ``salt`` comes from the destination, so a hub's edges spread over ``salts``
+    partitions.  A level then joins on ``(src, salt)``: the edges keep their partitioning and
+    only the frontier (one row per vertex and salt) moves."""
+    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = edges.withColumn("salt", F.pmod(F.xxhash64("dst"), F.lit(salts)).cast("int"))
+    return salted.repartition(partitions, "src", "salt").persist()
+
+
+def _frontier(vertices: DataFrame, salts: int) -> DataFrame:
+    return vertices.select(F.col("hero_id").alias("src"), F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
+
+
+def _level(edges: DataFrame, frontier: DataFrame, salts: int) -> DataFrame:
     """Edges leaving the frontier, aggregated per destination and checkpointed."""
-    step = edges.join(frontier.withColumnRenamed("hero_id", "src"), "src", "left_semi")
+    step = edges.join(_frontier(frontier, salts), ["src", "salt"], "left_semi")
     return step.groupBy("dst").agg(F.sum("m").alias("m")).checkpoint(eager=True)
 
 
@@ -143,19 +160,19 @@ def _new_level(reached: DataFrame, levels: list[DataFrame], depth: int) -> DataF
 
 
 def degrees_of_separation(
-    adjacency: DataFrame, source: int, target: int, max_depth: int = 10
+    adjacency: DataFrame, source: int, target: int, max_depth: int = 10, salts: int = DEFAULT_SALTS
 ) -> DataFrame:
     """``(degrees, directions)``: the first BFS level from ``source`` whose edges reach
     ``target``, and how many edges (repeats counted) do.  No row when no level within
     ``max_depth`` does.  With ``source == target`` this is the shortest cycle."""
     spark = adjacency.sparkSession
     shared_dir(spark)
-    edges = edge_multiset(adjacency).persist()
+    edges = _search_edges(edge_multiset(adjacency), salts)
     levels = [spark.createDataFrame([(source, 0)], _VISITED_SCHEMA)]
     result = None
     try:
         for depth in range(1, max_depth + 1):
-            reached = _level(edges, levels[-1].select("hero_id"))
+            reached = _level(edges, levels[-1].select("hero_id"), salts)
             hits = reached.filter(F.col("dst") == F.lit(target)).agg(F.sum("m")).first()[0]
             if hits:
                 result = (depth, int(hits))
@@ -170,7 +187,9 @@ def degrees_of_separation(
     return spark.createDataFrame([result] if result else [], schema)
 
 
-def hop_levels(adjacency: DataFrame, source: int, max_depth: int = 10, directed: bool = True) -> DataFrame:
+def hop_levels(
+    adjacency: DataFrame, source: int, max_depth: int = 10, directed: bool = True, salts: int = DEFAULT_SALTS
+) -> DataFrame:
     """``(hero_id, distance)`` for every vertex reached from ``source`` within
     ``max_depth`` hops (the source at 0); with ``directed=False`` every edge also counts in
     the reverse direction.  Unreached vertices have no row."""
@@ -179,12 +198,12 @@ def hop_levels(adjacency: DataFrame, source: int, max_depth: int = 10, directed:
     edges = edge_multiset(adjacency).select("src", "dst")
     if not directed:
         edges = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    edges = edges.persist()
+    edges = _search_edges(edges, salts)
     levels = [spark.createDataFrame([(source, 0)], _VISITED_SCHEMA)]
     try:
         for depth in range(1, max_depth + 1):
-            frontier = levels[-1].select(F.col("hero_id").alias("src"))
-            step = edges.join(frontier, "src", "left_semi").select(F.col("dst").alias("hero_id")).distinct()
+            step = edges.join(_frontier(levels[-1], salts), ["src", "salt"], "left_semi")
+            step = step.select(F.col("dst").alias("hero_id")).distinct()
             fresh = _new_level(step, levels, depth)
             if fresh.isEmpty():
                 break
