@@ -16,12 +16,21 @@ from pyspark.sql import functions as F
 DEFAULT_CHUNK_ROWS = 1 << 20
 
 
-def expand_copies(df: DataFrame, count: str, index: str = "_copy", chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
-    """One row per copy: ``df`` without ``count`` plus ``index`` running 1..count per row."""
+def expand_copies(
+    df: DataFrame, count: str, index: str = "_copy", chunk_rows: int = DEFAULT_CHUNK_ROWS,
+    max_count: int | None = None,
+) -> DataFrame:
+    """One row per copy: ``df`` without ``count`` plus ``index`` running 1..count per row.
+
+    ``max_count``, when known, bounds ``count``: if no count can exceed a chunk the large-group
+    branch is left out, so ``df`` is computed once instead of once per branch.
+    """
     columns = [c for c in df.columns if c != count]
     small = df.filter(F.col(count) <= chunk_rows).select(
         *columns, F.explode(F.sequence(F.lit(1).cast("long"), F.col(count).cast("long"))).alias(index)
     )
+    if max_count is not None and max_count <= chunk_rows:
+        return small
     chunks = df.filter(F.col(count) > chunk_rows).select(
         *columns, count,
         F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col(count) / F.lit(chunk_rows)).cast("long") - 1))

@@ -97,8 +97,12 @@ def co_rating_pairs(
     are generated where the pair was found; only pairs with more than ``chunk_rows`` copies are
     cut into chunks and spread before expanding.
     """
+    # A pair's multiplicity is at most the square of the largest copy count of one rating row,
+    # a single number from a partial aggregate; when that is below a chunk the pairs are
+    # expanded in place and computed once.
+    most_copies = rated_rows(ratings).agg(F.max("m")).first()[0] or 1
     pairs = weighted_pairs(ratings, block_rows)
-    return expand_copies(pairs, "m", "_copy", chunk_rows).drop("_copy")
+    return expand_copies(pairs, "m", "_copy", chunk_rows, max_count=most_copies * most_copies).drop("_copy")
 
 
 def _cosine(sxy: Column, sxx: Column, syy: Column) -> Column:
