@@ -54,3 +54,23 @@ def test_read_adjacency_and_vertices(spark, out_dir):
         (1, "ONE/1"), (2, "TWO")]
     lines = _write(out_dir, "book.txt", b"a b\n\n")
     assert [r.line for r in tf.read_lines(spark, lines).collect()] == ["a b", ""]
+
+
+def test_malformed_number_fails_the_load(spark, out_dir):
+    import pytest
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    # Made-up ratings file with a deliberately malformed rating.
+    path = _write(out_dir, "bad.data", b"1\t10\tfour\t0\n")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        tf.read_ratings(spark, path).collect()
+
+
+def test_later_listing_file_wins(spark, out_dir):
+    folder = os.path.join(out_dir, "listing")
+    os.makedirs(folder)
+    _write(folder, "part-1.txt", b"1|First|x\n2|Only|x\n")
+    _write(folder, "part-2.txt", b"1|Second|x\n")
+    got = {r.item_id: r.title for r in tf.read_items(spark, folder).collect()}
+    assert got == {1: "Second", 2: "Only"}
