@@ -56,16 +56,18 @@ def distinct_post_stream(posts: DataFrame, delay_seconds: int = DEFAULT_DELAY_SE
 
 def post_stream_job(
     spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str, glob: str | None = None,
+    trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start the de-duplicating post stream into a Parquet sink; stops when the files present
-    at start have been read."""
+    """Start the de-duplicating post stream into a Parquet sink (exactly-once through the
+    sink's commit log).  ``trigger`` defaults to reading the files present at start and
+    stopping; pass ``{"processingTime": "1 second"}`` to keep following the feed."""
     posts = distinct_post_stream(read_post_stream(spark, source_dir, glob))
     return (
         posts.writeStream.format("parquet")
         .option("path", sink_dir)
         .option("checkpointLocation", checkpoint_dir)
         .outputMode("append")
-        .trigger(availableNow=True)
+        .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
