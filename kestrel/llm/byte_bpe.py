@@ -153,7 +153,8 @@ def encode(text: Column, rank_file: bytes) -> Column:
     def encoded(texts: pa.Array) -> pa.Array:
         return pa.array(_codec(rank_file).encode(texts.to_pylist()), pa.binary())
 
-    return encoded(text)
+    # Spark copies a deterministic function into every expression that uses its result.
+    return encoded.asNondeterministic()(text)
 
 
 def decode(ids: Column, rank_file: bytes) -> Column:
