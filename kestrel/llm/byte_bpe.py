@@ -24,8 +24,9 @@ from kestrel.llm.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 500_000
-_SLICE_CHARS = 4_000_000
+CACHED_PIECES = 700_000
+_SLICE_CHARS = 2_000_000
+_SLICE_IDS = 1_000_000
 _NO_MERGE = 2**31 - 1
 
 # One row per piece: its tokens and, for every two neighbours, the id they merge into.  Ids are
@@ -122,10 +123,20 @@ class _Codec:
         return out
 
     def decode(self, encoded: list[bytes | None]) -> list[bytes]:
-        ids = np.frombuffer(b"".join(x or b"" for x in encoded), "<u4")
+        out, held, size = [], [], 0
+        for i, ids in enumerate(encoded):
+            held.append(ids or b"")
+            size += len(held[-1]) // 4
+            if size >= _SLICE_IDS or i == len(encoded) - 1:
+                out += self._decode(held)
+                held, size = [], 0
+        return out
+
+    def _decode(self, encoded: list[bytes]) -> list[bytes]:
+        ids = np.frombuffer(b"".join(encoded), "<u4")
         if len(ids) and ids.max() >= len(self.ranks):
             raise ValueError(f"token id {ids.max()} is not in the vocabulary")
-        offsets = np.concatenate(([0], np.cumsum([len(x or b"") // 4 for x in encoded]))).astype(np.int32)
+        offsets = np.concatenate(([0], np.cumsum([len(x) // 4 for x in encoded]))).astype(np.int32)
         lists = pa.ListArray.from_arrays(offsets, pa.array(ids.astype(np.int32)))
         self.db.register("encoded", pa.table({"document": np.arange(len(encoded)), "ids": lists}))
         return self.db.sql(DECODE_SQL).to_arrow_table()["bytes"].to_pylist()
