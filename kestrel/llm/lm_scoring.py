@@ -28,9 +28,9 @@ from kestrel.llm.tables import read_table
 from kestrel.session import shared_dir
 
 SAMPLE_DOCUMENTS = 1500
-TRAINING_STEPS = 250
-WINDOWS_PER_STEP = 64
-LEARNING_RATE = 0.08
+TRAINING_STEPS = 400
+WINDOWS_PER_STEP = 128
+LEARNING_RATE = 0.1
 DISCOUNT = 0.75
 OVERALL_SHARE = 0.3
 CHUNK_DOCUMENTS = 4000
