@@ -24,9 +24,9 @@ from kestrel.llm.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_PIECES = 500_000
-_SLICE_CHARS = 2_000_000
-_SLICE_IDS = 1_000_000
+CACHED_PIECES = 300_000
+_SLICE_CHARS = 1_000_000
+_SLICE_IDS = 500_000
 _NO_MERGE = 2**31 - 1
 
 # One row per piece: its tokens and, for every two neighbours, the id they merge into.  Ids are
