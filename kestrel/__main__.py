@@ -79,11 +79,14 @@ def main(argv: list[str] | None = None) -> int:
         history = ratings.user_rating_history
         for user in kwargs["user_ids"]:
             print(f"Ratings of user {user}:")
-            history(spark, args.tables, user_id=user).show(50, truncate=False)
+            for row in history(spark, args.tables, user_id=user).toLocalIterator():
+                print(*row, sep="\t")
     result = fn(spark, args.tables, **kwargs)
     if args.job in ("similar_items", "similar_items_large"):
         title = similarity.item_title(spark, args.tables, kwargs["item_id"])
         print("\n".join(similarity.report_lines(result, title, kwargs["item_id"])))
+        if args.out:
+            result.write.parquet(args.out)
     elif args.out and not takes_out:
         result.write.parquet(args.out)
         print(f"wrote {args.out}")

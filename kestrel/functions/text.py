@@ -34,14 +34,15 @@ def java_split(col: Column, pattern: str) -> Column:
 
     Leading and inner empty tokens stay, trailing empty tokens go, an empty string gives one
     empty token and a string made only of delimiters gives none.  Spark's ``split`` keeps
-    trailing empties, so the trailing delimiter run is stripped first (anchored with ``\\z``,
-    because ``$`` would also match before a final line terminator).
+    trailing empties, so the tokens are cut after the last one that isn't empty, which takes
+    linear time however long a run of delimiters is.
     """
-    stripped = F.regexp_replace(col, f"(?:{pattern})+\\z", "")
+    tokens = F.split(col, pattern, -1)
+    trailing = F.array_position(F.transform(F.reverse(tokens), lambda token: token != ""), True) - 1
     return (
-        F.when(col.isNull(), F.lit(None))
-        .when((stripped == "") & (col != ""), F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, pattern, -1))
+        F.when(col == "", F.array(F.lit("")))
+        .when(trailing < 0, F.array().cast("array<string>"))
+        .otherwise(F.slice(tokens, F.lit(1), (F.size(tokens) - trailing).cast("int")))
     )
 
 

@@ -188,11 +188,13 @@ def degrees_of_separation(
 
 
 def hop_levels(
-    adjacency: DataFrame, source: int, max_depth: int = 10, directed: bool = True, salts: int = DEFAULT_SALTS
+    adjacency: DataFrame, source: int, max_depth: int = 10, directed: bool = True, salts: int = DEFAULT_SALTS,
+    target: int | None = None,
 ) -> DataFrame:
     """``(hero_id, distance)`` for every vertex reached from ``source`` within
     ``max_depth`` hops (the source at 0); with ``directed=False`` every edge also counts in
-    the reverse direction.  Unreached vertices have no row."""
+    the reverse direction.  Unreached vertices have no row.  With a ``target`` the search stops at
+    the level that reaches it."""
     spark = adjacency.sparkSession
     shared_dir(spark)
     edges = edge_multiset(adjacency).select("src", "dst")
@@ -208,6 +210,8 @@ def hop_levels(
             if fresh.isEmpty():
                 break
             levels.append(fresh)
+            if target is not None and not fresh.filter(F.col("hero_id") == target).isEmpty():
+                break
     finally:
         edges.unpersist()
     return _union(levels)
@@ -227,7 +231,7 @@ def distance_to(
     """``(hero_id, distance)`` for ``target`` when it is a vertex (named or an edge
     endpoint); no row otherwise."""
     vertices = graph_vertices(adjacency, named).filter(F.col("hero_id") == F.lit(target)).select("hero_id")
-    levels = hop_levels(adjacency, source, max_depth)
+    levels = hop_levels(adjacency, source, 0 if source == target else max_depth, target=target)
     return vertices.join(levels, "hero_id", "left").select("hero_id", "distance")
 
 

@@ -26,7 +26,8 @@ def holdout_split(
     labelled = ops.holdout_split(ratings, start, stop, max_test, row_key=["_file", "_row"])
     labelled.orderBy("split", *SORT).write.partitionBy("split").parquet(path)
     mark_complete(spark, path)
-    return spark.read.parquet(path).select(*ops.RATING_COLUMNS, "split")
+    schema = labelled.select(*ops.RATING_COLUMNS, "split").schema
+    return spark.read.schema(schema).parquet(path).select(*ops.RATING_COLUMNS, "split")
 
 
 HOLDOUT_SPLIT_SQL = """

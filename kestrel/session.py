@@ -14,12 +14,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every kestrel session wants: adaptive execution re-plans joins and coalesces
-# partitions at run time, skew-join splitting handles hot keys, timestamps are UTC.
+# partitions at run time, skew-join splitting handles hot keys, timestamps are UTC, and
+# checkpoints go once nothing refers to them.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

@@ -1,9 +1,9 @@
 """Loaders: turn the raw tables into the typed, validated inputs of the jobs.
 
 Each ``check_*`` function is a pure transform that tags every row with ``reason`` (null for a
-valid row).  :func:`write_checked` then writes valid and quarantined rows in **one pass** over
-the input, as one table partitioned by ``status``, so the raw data is scanned once however
-large it is; each run writes a new run folder, so a rerun supersedes both parts.
+valid row).  :func:`write_checked` then writes valid and quarantined rows as two tables of their
+own, so each has only its columns and can be read even when it has no row; each run writes a new
+run folder, so a rerun supersedes both.
 """
 
 from __future__ import annotations
@@ -35,9 +35,9 @@ def quarantined_rows(tagged: DataFrame) -> DataFrame:
 
 def write_checked(tagged: DataFrame, columns: list[str], path: str) -> None:
     """Write valid rows (``columns`` only) and quarantined rows (all columns and ``reason``)
-    under ``path/status=valid`` and ``path/status=quarantine`` in one job."""
-    keep = list(dict.fromkeys(columns + [c for c in tagged.columns if c not in ("status",)]))
-    tagged.select(*keep, "status").write.partitionBy("status").parquet(path)
+    under ``path/status=valid`` and ``path/status=quarantine``."""
+    valid_rows(tagged, columns).write.parquet(f"{path}/status={VALID}")
+    quarantined_rows(tagged).write.parquet(f"{path}/status={QUARANTINE}")
 
 
 def read_valid(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:

@@ -27,7 +27,7 @@ from kestrel.functions.text import hashtag_tokens
 from kestrel.operators.hashtags import MICROS, trending
 from kestrel.session import output_dir
 from kestrel.sources.sinks import glob_paths
-from kestrel.sources.tables import POST_SCHEMA
+from kestrel.sources.tables import POST_SCHEMA, table_path
 
 DEFAULT_DELAY_SECONDS = 10
 
@@ -56,12 +56,14 @@ def distinct_post_stream(posts: DataFrame, delay_seconds: int = DEFAULT_DELAY_SE
 
 def post_stream_job(
     spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str, glob: str | None = None,
-    trigger: dict | None = None,
+    trigger: dict | None = None, delay_seconds: int = DEFAULT_DELAY_SECONDS, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the de-duplicating post stream into a Parquet sink (exactly-once through the
     sink's commit log).  ``trigger`` defaults to reading the files present at start and
-    stopping; pass ``{"processingTime": "1 second"}`` to keep following the feed."""
-    posts = distinct_post_stream(read_post_stream(spark, source_dir, glob))
+    stopping; pass ``{"processingTime": "1 second"}`` to keep following the feed.  A post that
+    arrives in a later micro-batch more than ``delay_seconds`` behind the newest one is dropped,
+    so set it to the disorder of the files."""
+    posts = distinct_post_stream(read_post_stream(spark, source_dir, glob, max_files_per_trigger), delay_seconds)
     return (
         posts.writeStream.format("parquet")
         .option("path", sink_dir)
@@ -74,9 +76,12 @@ def post_stream_job(
 
 def read_posts_once(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the post stream over the ``social_posts`` table of ``tables_dir`` until it has read
-    everything, and return the de-duplicated posts from its sink."""
-    root = output_dir(spark, "read_post_stream", out_dir)
-    query = post_stream_job(spark, tables_dir, f"{root}/posts", f"{root}/checkpoint", glob="social_posts.parquet")
+    everything, and return the de-duplicated posts from its sink.  The table may be one file or
+    a folder of part files."""
+    root, table = output_dir(spark, "read_post_stream", out_dir), table_path(tables_dir, "social_posts")
+    is_folder = bool(glob_paths(spark, f"{table}/*"))
+    source, glob = (table, None) if is_folder else (tables_dir, "social_posts.parquet")
+    query = post_stream_job(spark, source, f"{root}/posts", f"{root}/checkpoint", glob=glob)
     query.awaitTermination()
     return spark.read.schema("post_id bigint, received_at timestamp, text string").parquet(f"{root}/posts")
 
@@ -114,7 +119,9 @@ def _window_counter(length: int, slide: int):
         if k_next is None:
             k_next = min(points) if points else 0
         watermark = state.getCurrentWatermarkMs() * 1000
-        k_close = (watermark - length) // slide
+        # Strictly below the watermark, as for the timeouts: a tag with new posts and an idle one
+        # then emit a window in the same micro-batch, and it is ranked once.
+        k_close = (watermark - length - 1) // slide
         starts, ends, ns = [], [], []
         k, n = k_next, acc
         for kp in sorted(points):
@@ -132,7 +139,7 @@ def _window_counter(length: int, slide: int):
             first_open = k_next if acc > 0 else min(points)
             timeout_ms = -(-(first_open * slide + length) // 1000)
             state.update((k_next, acc, sorted(points), [points[p] for p in sorted(points)]))
-            state.setTimeoutTimestamp(max(timeout_ms, state.getCurrentWatermarkMs() + 1))
+            state.setTimeoutTimestamp(max(timeout_ms, state.getCurrentWatermarkMs(), 1))
         else:
             state.remove()
         if starts:

@@ -57,3 +57,12 @@ def test_latest_listing_wins(spark):
     ).withColumn("release_date", __import__("pyspark.sql.functions", fromlist=["lit"]).lit(None).cast("date"))
     got = {r.item_id: r.title for r in loaders.latest_titles(catalog).collect()}
     assert got == {1: "New", 3: "Caf�"}
+
+
+def test_table_without_valid_rows(spark, out_dir):
+    schema = "user_id long, item_id long, rating double, rated_at timestamp"
+    spark.createDataFrame([(1, 2, None, None)], schema).write.parquet(f"{out_dir}/t/movie_ratings.parquet")
+    clean = ratings.load_ratings(spark, f"{out_dir}/t", out_dir=f"{out_dir}/out")
+    assert clean.count() == 0 and clean.columns == loaders.RATING_COLUMNS
+    written = spark.read.parquet(f"{latest_output(spark, f'{out_dir}/out')}/status=valid")
+    assert written.columns == loaders.RATING_COLUMNS

@@ -49,3 +49,22 @@ def test_post_stream_drops_copies(spark, out_dir):
     query.awaitTermination()
     ids = sorted(r.post_id for r in spark.read.parquet(f"{out_dir}/posts").collect())
     assert ids == [1, 2, 3, 4, 5]
+
+
+def test_windows_that_end_at_the_watermark_are_ranked_once(spark, out_dir):
+    # Made-up posts at whole seconds, one file a batch: tag b falls idle while a goes on.
+    posts = [_post(1, 0, "#b #b"), _post(2, 0, "#a"), _post(3, 70, "#a"), _post(4, 71, "#a"), _post(5, 80, "#a"), _post(6, 140, "#a")]
+    for i, post in enumerate([*posts, END[0]]):
+        _write(spark, [post], f"{out_dir}/feed/{i}")
+    query = stream.run_trending_stream(spark, f"{out_dir}/feed/*", f"{out_dir}/sink", f"{out_dir}/checkpoint", k=2, length_seconds=60,
+                                       slide_seconds=10, trigger={"availableNow": True}, max_files_per_trigger=1)
+    query.awaitTermination()
+    got = sorted(tuple(r) for r in stream.read_trending_sink(spark, f"{out_dir}/sink").collect())
+    counts = batch.window_counts(batch.extract_hashtags(spark.createDataFrame(posts, POST_SCHEMA)), 60, 10)
+    assert got == sorted(tuple(r) for r in batch.trending(counts, 2).collect())
+
+
+def test_post_table_stored_as_a_folder(spark, out_dir):
+    spark.createDataFrame(FIRST + SECOND, POST_SCHEMA).repartition(3).write.parquet(f"{out_dir}/tables/social_posts.parquet")
+    ids = sorted(r.post_id for r in stream.read_posts_once(spark, f"{out_dir}/tables", out_dir=f"{out_dir}/out").collect())
+    assert ids == [1, 2, 3, 4, 5]

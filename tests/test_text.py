@@ -1,4 +1,5 @@
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -95,3 +96,10 @@ def test_tokens_match_java_split_on_the_corpus(spark, data_dir, scale, mode):
     )
     got = Counter(tuple(r) for r in ops.tokenize(lines, mode).collect())
     assert got == expected
+
+
+def test_long_delimiter_runs_split_in_linear_time(spark):
+    rows = spark.createDataFrame([("a" + " " * 50_000 + "b" + " " * 50_000,), ("-" * 50_000,)], "line string")
+    started = time.monotonic()
+    sizes = [r[0] for r in rows.select(F.size(java_split(F.col("line"), "[^A-Za-z0-9_]+"))).collect()]
+    assert sizes == [2, 0] and time.monotonic() - started < 10

@@ -31,17 +31,17 @@ def test_read_items_skips_short_lines_repairs_bytes_and_keeps_last(spark, out_di
 
 
 def test_read_people_weather_purchases_points(spark, out_dir):
-    people = _write(out_dir, "people.csv", b"0,Will,33,385\n1,Jean-Luc,26,2\n")
+    people = _write(out_dir, "people.csv", b"7,Ana,41,12\n8,Mary-Lou,19,0\n")
     assert [tuple(r) for r in tf.read_people(spark, people).orderBy("id").collect()] == [
-        (0, "Will", 33, 385), (1, "Jean-Luc", 26, 2)]
-    weather = _write(out_dir, "1800.csv", b"ITE00100554,18000101,TMAX,-75,,,E,\n")
-    assert [tuple(r) for r in tf.read_weather(spark, weather).collect()] == [("ITE00100554", "TMAX", -75.0)]
-    purchases = _write(out_dir, "orders.csv", b"44,8602,37.19\n35,5368,65.89\n")
+        (7, "Ana", 41, 12), (8, "Mary-Lou", 19, 0)]
+    weather = _write(out_dir, "weather.csv", b"XXM00000009,20200229,TMAX,-31,,,Z,\n")
+    assert [tuple(r) for r in tf.read_weather(spark, weather).collect()] == [("XXM00000009", "TMAX", -31.0)]
+    purchases = _write(out_dir, "orders.csv", b"9,71,12.50\n3,70,4.05\n")
     assert sorted(tuple(r) for r in tf.read_purchases(spark, purchases).collect()) == [
-        (35, decimal.Decimal("65.89")), (44, decimal.Decimal("37.19"))]
-    points = _write(out_dir, "regression.txt", b"-1.74,1.66\n0.5,1 2\n")
+        (3, decimal.Decimal("4.05")), (9, decimal.Decimal("12.50"))]
+    points = _write(out_dir, "regression.txt", b"-0.25,3.5\n0.5,1 2\n")
     assert [tuple(r) for r in tf.read_points(spark, points).orderBy("label").collect()] == [
-        (-1.74, [1.66]), (0.5, [1.0, 2.0])]
+        (-0.25, [3.5]), (0.5, [1.0, 2.0])]
 
 
 def test_read_adjacency_and_vertices(spark, out_dir):
