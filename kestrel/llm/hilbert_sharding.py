@@ -37,14 +37,14 @@ def quantised(df: DataFrame, columns: list[str], bits: int = CELL_BITS) -> list[
     """Each column as a cell number below ``2**bits``, with cells that hold about equal shares of the rows.
 
     Cells are cut at approximate quantiles.  Nulls take cell 0; a value that fills several
-    quantiles takes one cell.
+    quantiles takes one cell.  A column without any value cannot order rows and is left out.
     """
     numbers = [_as_number(df, c) for c in columns]
     shares = [i / 2**bits for i in range(1, 2**bits)]
     cuts = df.agg(*[F.percentile_approx(n, shares, 10_000).alias(f"c{i}") for i, n in enumerate(numbers)]).first()
     return [
-        F.coalesce(reduce(add, [(n > F.lit(c)).cast("int") for c in sorted(set(cut or []))], F.lit(0)), F.lit(0))
-        for n, cut in zip(numbers, cuts)
+        F.coalesce(reduce(add, [(n > F.lit(c)).cast("int") for c in sorted(set(cut))]), F.lit(0))
+        for n, cut in zip(numbers, cuts) if cut
     ]
 
 
@@ -55,6 +55,8 @@ def with_hilbert_index(df: DataFrame, cells: list[Column], bits: int = CELL_BITS
     flips the lower bits of the first axis or swaps them with its own, which turns the curve's
     sub-cubes to fit end to end; a Gray code over the axes then orders them.
     """
+    if not cells:
+        return df.withColumn(name, F.lit(0).cast("long"))
     axes = [f"_axis{i}" for i in range(len(cells))]
     first = F.col(axes[0])
     df = df.withColumns(dict(zip(axes, cells)))
