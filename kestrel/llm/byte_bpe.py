@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 from functools import lru_cache
+from itertools import islice
 
 import duckdb
 import numpy as np
@@ -116,7 +117,8 @@ class _Codec:
             chars += len(text or "")
             if chars >= _SLICE_CHARS or i == len(texts) - 1:
                 if len(self.pieces) > CACHED_PIECES:
-                    self.pieces.clear()
+                    # Frequent pieces are met early, so the first half is the one worth keeping.
+                    self.pieces = dict(islice(self.pieces.items(), CACHED_PIECES // 2))
                 self._learn([p for p in {p for pieces in split for p in pieces} if p not in self.pieces])
                 out += [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in split]
                 split, chars = [], 0
