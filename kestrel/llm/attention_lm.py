@@ -16,7 +16,8 @@ CONTEXT = 32
 STRIDE = 24
 WIDTH = 16
 MIXTURES = 8
-_WINDOWS_AT_ONCE = 256
+_WINDOWS_AT_ONCE = 512
+_LARGEST_SCORE = 60  # exp() of any more could leave single precision
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -38,8 +39,10 @@ class AttentionModel:
         """Everything that depends on one id or position only, computed once for scoring."""
         w = self.weights
         out = {"distributions": np.ascontiguousarray(self.distributions().T)}
-        for name, matrix in (("query", w["query"] / np.sqrt(WIDTH)), ("key", w["key"]), ("value", w["value"] @ w["gate"]), ("own", w["gate"])):
+        for name, matrix in (("query", w["query"] / WIDTH**0.5), ("key", w["key"]), ("value", w["value"] @ w["gate"]), ("own", w["gate"])):
             out[name], out[f"{name}_at"] = w["embed"] @ matrix, w["place"] @ matrix
+        out["value"] = np.pad(out["value"], ((0, 0), (0, 1)), constant_values=1)
+        out["value_at"] = np.pad(out["value_at"], ((0, 0), (0, 1)))
         return out
 
 
@@ -60,7 +63,7 @@ def train(batches: list[np.ndarray], counts: np.ndarray, seed: int = 7, rate: fl
         known = (batch[:, 1:] >= 0).astype(np.float32)
         x = w["embed"][ids] + w["place"]
         q, k, v = x @ w["query"], x @ w["key"], x @ w["value"]
-        attention = _softmax(q @ k.transpose(0, 2, 1) / np.sqrt(WIDTH) + future)
+        attention = _softmax(q @ k.transpose(0, 2, 1) / WIDTH**0.5 + future)
         hidden = x + attention @ v
         gate, spread = _softmax(hidden @ w["gate"]), model.distributions()
         share = gate * spread.T[target]
@@ -69,7 +72,7 @@ def train(batches: list[np.ndarray], counts: np.ndarray, seed: int = 7, rate: fl
         d_gate = (gate - share) * scale
         d_hidden = d_gate @ w["gate"].T
         d_v, d_attention = attention.transpose(0, 2, 1) @ d_hidden, d_hidden @ v.transpose(0, 2, 1)
-        d_scores = attention * (d_attention - (attention * d_attention).sum(axis=-1, keepdims=True)) / np.sqrt(WIDTH)
+        d_scores = attention * (d_attention - (attention * d_attention).sum(axis=-1, keepdims=True)) / WIDTH**0.5
         d_q, d_k = d_scores @ k, d_scores.transpose(0, 2, 1) @ q
         d_x = d_hidden + d_q @ w["query"].T + d_k @ w["key"].T + d_v @ w["value"].T
         flat = lambda a: a.reshape(-1, a.shape[-1])
@@ -123,18 +126,20 @@ def log10_probabilities(tables: dict[str, np.ndarray], documents: list[np.ndarra
     for at, ids in zip(base, documents):
         padded[at + back:at + back + len(ids)] = ids
     start = base[owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(blocks) - blocks, blocks)) * STRIDE
-    future = np.triu(np.full((STRIDE, CONTEXT), -1e9, np.float32), back + 1)
+    past = np.tril(np.ones((STRIDE, CONTEXT), np.float32), back)
     scored = [np.empty(0)]
     for at in range(0, len(start), _WINDOWS_AT_ONCE):
         rows = padded[start[at:at + _WINDOWS_AT_ONCE, None] + np.arange(CONTEXT + 1)]
         ids, target = np.maximum(rows[:, :-1], 0), rows[:, back + 1:]
-        keys = tables["key"][ids] + tables["key_at"]
         last = ids[:, back:]
-        scores = (tables["query"][last] + tables["query_at"][back:]) @ keys.transpose(0, 2, 1) + future
-        scores += np.where(rows[:, :-1] < 0, np.float32(-1e9), np.float32(0))[:, None, :]
-        np.exp(scores - scores.max(axis=-1, keepdims=True), out=scores)
-        mixed = scores @ (tables["value"][ids] + tables["value_at"]) / scores.sum(axis=-1, keepdims=True)
-        gate = np.exp(mixed + tables["own"][last] + tables["own_at"][back:])
+        keys, values = tables["key"][ids] + tables["key_at"], tables["value"][ids] + tables["value_at"]
+        values[rows[:, :-1] < 0] = 0
+        scores = (tables["query"][last] + tables["query_at"][back:]) @ keys.transpose(0, 2, 1)
+        np.exp(np.minimum(scores, _LARGEST_SCORE, out=scores), out=scores)
+        scores *= past
+        mixed = scores @ values
+        # The last column of the values is one, so it adds up the attention paid.
+        gate = np.exp(mixed[..., :-1] / mixed[..., -1:] + tables["own"][last] + tables["own_at"][back:])
         chance = np.einsum("ntk,ntk->nt", gate, tables["distributions"][np.maximum(target, 0)]) / gate.sum(axis=-1)
         scored.append(np.log10(np.maximum(chance[target >= 0], 1e-30)))
     return np.concatenate(scored)

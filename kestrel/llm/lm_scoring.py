@@ -13,7 +13,9 @@ document has costs one entry a chunk, and no task needs the vocabulary of the co
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -57,22 +59,24 @@ class _Words:
     def __init__(self, rank_file: bytes):
         self.encoding = _encoding(rank_file)
         self.numbers: dict[bytes, int] = {}
-        self.ids: list[list[int]] = []
+        self.ids, self.lengths = array("q"), array("q")
 
     def number(self, documents: list[list[bytes]]) -> np.ndarray:
         known = self.numbers
-        out = np.fromiter((known.setdefault(w, len(known)) for words in documents for w in words), np.int64)
-        for word in list(known)[len(self.ids):]:
-            self.ids.append([self.encoding.n_vocab] if word == _END else self.encoding.encode_ordinary(" " + word.decode()))
-        return out
+        column = pa.array([w for words in documents for w in words], pa.binary()).dictionary_encode()
+        numbers = np.array([known.setdefault(w, len(known)) for w in column.dictionary.to_pylist()], np.int64)
+        for word in islice(known, len(self.lengths), None):
+            ids = [self.encoding.n_vocab] if word == _END else self.encoding.encode_ordinary(" " + word.decode())
+            self.ids.extend(ids)
+            self.lengths.append(len(ids))
+        return numbers[column.indices.to_numpy()]
 
     def hashes(self) -> np.ndarray:
         return np.fromiter(map(xxhash.xxh64_intdigest, self.numbers), np.uint64, len(self.numbers))
 
     def subwords(self) -> tuple[np.ndarray, np.ndarray]:
         """All words' subword ids end to end, and how many each word has."""
-        lengths = np.fromiter(map(len, self.ids), np.int64, len(self.ids))
-        return np.fromiter((i for ids in self.ids for i in ids), np.int64, int(lengths.sum())), lengths
+        return np.array(self.ids), np.array(self.lengths)
 
 
 def _spread(flat: np.ndarray, lengths: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -81,6 +85,13 @@ def _spread(flat: np.ndarray, lengths: np.ndarray, chosen: np.ndarray) -> np.nda
     return flat[np.repeat(starts - (np.cumsum(n) - n), n) + np.arange(int(n.sum()))]
 
 
+def _spelled(words: _Words, flat: np.ndarray, lengths: np.ndarray, numbers: np.ndarray) -> list[np.ndarray]:
+    """The subword ids of each document behind an end mark, for documents' words end to end."""
+    ends = np.flatnonzero(numbers == words.numbers[_END])[:-1]
+    cuts = np.cumsum(lengths[numbers])[ends]
+    return [np.append(words.encoding.n_vocab, part) for part in np.split(_spread(flat, lengths, numbers), cuts)]
+
+
 def _subword_counts(training: DataFrame, ranks: bytes) -> np.ndarray:
     size = _encoding(ranks).n_vocab + 1
 
@@ -112,9 +123,7 @@ def fit_attention(training: DataFrame, ranks: bytes) -> AttentionModel:
     words, documents = _Words(ranks), []
     for slice_ in _slices(texts):
         numbers = words.number(slice_)
-        flat, lengths = words.subwords()
-        for part in np.split(numbers, np.cumsum([len(d) for d in slice_])[:-1]):
-            documents.append(np.append(words.encoding.n_vocab, _spread(flat, lengths, part)))
+        documents += _spelled(words, *words.subwords(), numbers)
     rows = windows(documents)
     draw = np.random.default_rng(7)
     steps = TRAINING_STEPS if len(rows) else 0
@@ -209,7 +218,7 @@ def score_documents(docs: DataFrame, training: Column, rank_path: str | None = N
         for numbers in slices:
             ends = np.flatnonzero(numbers == end) + 1
             starts = np.append(0, ends[:-1])
-            documents = [np.append(words.encoding.n_vocab, _spread(flat, lengths, part)) for part in np.split(numbers, ends[:-1])]
+            documents = _spelled(words, flat, lengths, numbers)
             n = lengths[numbers]
             spelled = 10 ** np.add.reduceat(log10_probabilities(shared.value, documents), np.cumsum(n) - n)
             share = OVERALL_SHARE if train_tokens else 0
