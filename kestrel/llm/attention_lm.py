@@ -17,7 +17,6 @@ STRIDE = 24
 WIDTH = 16
 MIXTURES = 8
 _WINDOWS_AT_ONCE = 512
-_LARGEST_SCORE = 60  # exp() of any more could leave single precision
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -46,6 +45,10 @@ class AttentionModel:
         return out
 
 
+def log_shares(counts: np.ndarray) -> np.ndarray:
+    return np.log((counts + 0.1) / (counts.sum() + 0.1 * len(counts))).astype(np.float32)
+
+
 def train(batches: list[np.ndarray], counts: np.ndarray, seed: int = 7, rate: float = 0.01) -> AttentionModel:
     """Fit a model with one Adam step for each batch of windows (rows of ``CONTEXT + 1`` ids; -1 pads)."""
     random, size = np.random.default_rng(seed), len(counts)
@@ -54,8 +57,7 @@ def train(batches: list[np.ndarray], counts: np.ndarray, seed: int = 7, rate: fl
         "embed": draw(size, WIDTH), "place": draw(CONTEXT, WIDTH), "query": draw(WIDTH, WIDTH), "key": draw(WIDTH, WIDTH),
         "value": draw(WIDTH, WIDTH), "gate": draw(WIDTH, MIXTURES), "reweight": draw(MIXTURES, size),
     }
-    frequency = np.log((counts + 0.1) / (counts.sum() + 0.1 * size)).astype(np.float32)
-    model = AttentionModel(w, frequency)
+    model = AttentionModel(w, log_shares(counts))
     first, second = ({k: np.zeros_like(v) for k, v in w.items()} for _ in range(2))
     future = np.triu(np.full((CONTEXT, CONTEXT), -1e9, np.float32), 1)
     for step, batch in enumerate(batches, 1):
@@ -126,20 +128,23 @@ def log10_probabilities(tables: dict[str, np.ndarray], documents: list[np.ndarra
     for at, ids in zip(base, documents):
         padded[at + back:at + back + len(ids)] = ids
     start = base[owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(blocks) - blocks, blocks)) * STRIDE
-    past = np.tril(np.ones((STRIDE, CONTEXT), np.float32), back)
+    future = np.triu(np.full((STRIDE, CONTEXT), -1e9, np.float32), back + 1)
     scored = [np.empty(0)]
     for at in range(0, len(start), _WINDOWS_AT_ONCE):
         rows = padded[start[at:at + _WINDOWS_AT_ONCE, None] + np.arange(CONTEXT + 1)]
         ids, target = np.maximum(rows[:, :-1], 0), rows[:, back + 1:]
         last = ids[:, back:]
         keys, values = tables["key"][ids] + tables["key_at"], tables["value"][ids] + tables["value_at"]
-        values[rows[:, :-1] < 0] = 0
         scores = (tables["query"][last] + tables["query_at"][back:]) @ keys.transpose(0, 2, 1)
-        np.exp(np.minimum(scores, _LARGEST_SCORE, out=scores), out=scores)
-        scores *= past
+        scores += future
+        # Only a document's first window has places before it that are empty.
+        first = np.flatnonzero(rows[:, 0] < 0)
+        scores[first, :, :back] += np.where(rows[first, None, :back] < 0, np.float32(-1e9), np.float32(0))
+        scores -= scores.max(axis=-1, keepdims=True)
+        np.exp(scores, out=scores)
         mixed = scores @ values
         # The last column of the values is one, so it adds up the attention paid.
-        gate = np.exp(mixed[..., :-1] / mixed[..., -1:] + tables["own"][last] + tables["own_at"][back:])
-        chance = np.einsum("ntk,ntk->nt", gate, tables["distributions"][np.maximum(target, 0)]) / gate.sum(axis=-1)
+        gate = _softmax(mixed[..., :-1] / mixed[..., -1:] + tables["own"][last] + tables["own_at"][back:])
+        chance = np.einsum("ntk,ntk->nt", gate, tables["distributions"][np.maximum(target, 0)])
         scored.append(np.log10(np.maximum(chance[target >= 0], 1e-30)))
     return np.concatenate(scored)

@@ -13,8 +13,8 @@ document has costs one entry a chunk, and no task needs the vocabulary of the co
 from __future__ import annotations
 
 import zlib
-from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.attention_lm import MIXTURES, AttentionModel, log10_probabilities, train, windows
+from kestrel.llm.attention_lm import MIXTURES, AttentionModel, log10_probabilities, log_shares, train, windows
 from kestrel.llm.byte_bpe import read_ranks
 from kestrel.llm.packing import _encoding
 from kestrel.llm.tables import read_table
@@ -53,30 +53,47 @@ def _slices(texts: list[bytes | None]) -> Iterator[list[list[bytes]]]:
         yield held
 
 
+@lru_cache(maxsize=1)
+def _opens_word(rank_file: bytes) -> np.ndarray:
+    """Whether each subword begins with a space."""
+    encoding = _encoding(rank_file)
+    return np.array([encoding.decode_single_token_bytes(i)[:1] == b" " for i in range(encoding.n_vocab)])
+
+
 class _Words:
-    """Numbers the distinct words it meets and keeps each one's hash and subword ids."""
+    """Numbers the distinct words it meets, from the end mark's 0, and keeps each one's subword ids."""
 
     def __init__(self, rank_file: bytes):
-        self.encoding = _encoding(rank_file)
-        self.numbers: dict[bytes, int] = {}
-        self.ids, self.lengths = array("q"), array("q")
+        self.encoding, self.opens_word = _encoding(rank_file), _opens_word(rank_file)
+        self.numbers: dict[bytes, int] = {_END: 0}
+        self.ids, self.lengths = [np.array([self.encoding.n_vocab])], [np.array([1])]
 
     def number(self, documents: list[list[bytes]]) -> np.ndarray:
-        known = self.numbers
+        known, before = self.numbers, len(self.numbers)
         column = pa.array([w for words in documents for w in words], pa.binary()).dictionary_encode()
         numbers = np.array([known.setdefault(w, len(known)) for w in column.dictionary.to_pylist()], np.int64)
-        for word in islice(known, len(self.lengths), None):
-            ids = [self.encoding.n_vocab] if word == _END else self.encoding.encode_ordinary(" " + word.decode())
-            self.ids.extend(ids)
-            self.lengths.append(len(ids))
+        if len(known) > before:
+            self._spell(list(islice(known, before, None)))
         return numbers[column.indices.to_numpy()]
 
+    def _spell(self, words: list[bytes]) -> None:
+        text = b"".join(b" " + word for word in words).decode()
+        if len(text.split()) == len(words):
+            # Each space opens a word and a subword, so all words can be encoded in one call.
+            ids = np.array(self.encoding.encode_ordinary(text), np.int64)
+            lengths = np.diff(np.flatnonzero(self.opens_word[ids]), append=len(ids))
+        else:  # some word holds white space beyond ASCII
+            spelled = [self.encoding.encode_ordinary(" " + word.decode()) for word in words]
+            ids, lengths = np.concatenate(spelled).astype(np.int64), np.array([len(x) for x in spelled])
+        self.ids.append(ids)
+        self.lengths.append(lengths)
+
     def hashes(self) -> np.ndarray:
         return np.fromiter(map(xxhash.xxh64_intdigest, self.numbers), np.uint64, len(self.numbers))
 
     def subwords(self) -> tuple[np.ndarray, np.ndarray]:
         """All words' subword ids end to end, and how many each word has."""
-        return np.array(self.ids), np.array(self.lengths)
+        return np.concatenate(self.ids), np.concatenate(self.lengths)
 
 
 def _spread(flat: np.ndarray, lengths: np.ndarray, chosen: np.ndarray) -> np.ndarray:
@@ -87,36 +104,14 @@ def _spread(flat: np.ndarray, lengths: np.ndarray, chosen: np.ndarray) -> np.nda
 
 def _spelled(words: _Words, flat: np.ndarray, lengths: np.ndarray, numbers: np.ndarray) -> list[np.ndarray]:
     """The subword ids of each document behind an end mark, for documents' words end to end."""
-    ends = np.flatnonzero(numbers == words.numbers[_END])[:-1]
+    ends = np.flatnonzero(numbers == 0)[:-1]
     cuts = np.cumsum(lengths[numbers])[ends]
     return [np.append(words.encoding.n_vocab, part) for part in np.split(_spread(flat, lengths, numbers), cuts)]
 
 
-def _subword_counts(training: DataFrame, ranks: bytes) -> np.ndarray:
-    size = _encoding(ranks).n_vocab + 1
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size, np.int64)
-        for batch in batches:
-            words, times = _Words(ranks), np.zeros(0, np.int64)
-            for documents in _slices(batch[0].cast(pa.binary()).to_pylist()):
-                found = np.bincount(words.number(documents), minlength=len(times))
-                found[:len(times)] += times
-                times = found
-            flat, lengths = words.subwords()
-            counts += np.bincount(flat, np.repeat(times, lengths), size).astype(np.int64)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"subword": pa.array(seen), "n": pa.array(counts[seen])})
-
-    rows = training.select("text").mapInArrow(count, "subword long, n long").groupBy("subword").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(size)
-    counts[rows["subword"]] = rows["n"]
-    return counts
-
-
 def fit_attention(training: DataFrame, ranks: bytes) -> AttentionModel:
-    """Fit the subword model to ``training(text)``: frequencies from all of it, the attention weights
-    from about ``SAMPLE_DOCUMENTS`` documents chosen by a hash of their text."""
+    """Fit the subword model's weights to about ``SAMPLE_DOCUMENTS`` rows of ``training(text)``, chosen
+    by a hash of their text."""
     share = min(1.0, SAMPLE_DOCUMENTS / max(1, training.count()))
     chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)
     texts = [row.text.encode() for row in training.filter(chosen).limit(2 * SAMPLE_DOCUMENTS).collect()]
@@ -127,8 +122,8 @@ def fit_attention(training: DataFrame, ranks: bytes) -> AttentionModel:
     rows = windows(documents)
     draw = np.random.default_rng(7)
     steps = TRAINING_STEPS if len(rows) else 0
-    return train([rows[draw.integers(0, len(rows), WINDOWS_PER_STEP)] for _ in range(steps)],
-                 _subword_counts(training, ranks), rate=LEARNING_RATE)
+    counts = np.bincount(np.concatenate([d[1:] for d in documents] or [np.zeros(0, np.int64)]), minlength=words.encoding.n_vocab + 1)
+    return train([rows[draw.integers(0, len(rows), WINDOWS_PER_STEP)] for _ in range(steps)], counts, rate=LEARNING_RATE)
 
 
 def score_documents(docs: DataFrame, training: Column, rank_path: str | None = None) -> DataFrame:
@@ -150,28 +145,29 @@ def score_documents(docs: DataFrame, training: Column, rank_path: str | None = N
 
     def send(table: pa.Table) -> pa.Table:
         texts, trained = table["text"].cast(pa.binary()).to_pylist(), np.array(table["trained"].to_pylist())
-        words, entries, first = _Words(ranks), [np.zeros(0, np.int64)], 0
-        for documents in _slices(texts):
-            numbers = words.number(documents)
-            flat, lengths = words.subwords()
-            likely = np.add.reduceat(affinity[flat], np.cumsum(lengths) - lengths)
-            sizes = np.array([len(d) for d in documents])
+        words, entries, first = _Words(ranks), [], 0
+        slices = [(words.number(documents), np.array([len(d) for d in documents])) for documents in _slices(texts)]
+        flat, lengths = words.subwords()
+        likely = np.add.reduceat(affinity[flat], np.cumsum(lengths) - lengths)
+        for numbers, sizes in slices:
             part = np.add.reduceat(likely[numbers], np.cumsum(sizes) - sizes).argmax(axis=1)
-            learn = np.repeat(trained[first:first + len(documents)], sizes)
+            learn = np.repeat(trained[first:first + len(sizes)], sizes)
             entries.append((numbers * MIXTURES + np.repeat(part, sizes))[learn])
-            first += len(documents)
+            first += len(sizes)
         cells, counts = np.unique(np.concatenate(entries), return_counts=True)
         unseen = np.setdiff1d(np.arange(len(words.numbers)), cells // MIXTURES) * MIXTURES
+        times = np.bincount(cells // MIXTURES, counts, len(lengths))
+        subwords = np.bincount(flat, np.repeat(times, lengths), len(affinity)).astype(np.int64)
         cells, counts = np.append(cells, unseen), np.append(counts, np.zeros_like(unseen))
         hashes = words.hashes()[cells // MIXTURES]
         order = np.lexsort((cells % MIXTURES, hashes))
         hashes, cells, counts = hashes[order], cells[order], counts[order]
         bounds = np.append(np.searchsorted(hashes, edges), len(hashes))
-        full = np.flatnonzero(np.diff(bounds))
-        pack = lambda values, kind: pa.array([values[bounds[i]:bounds[i + 1]].astype(kind).tobytes() for i in full], pa.binary())
+        pack = lambda values, kind: pa.array([values[a:b].astype(kind).tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary())
         return pa.table({
-            "range": pa.array(full), "_chunk": pa.array(np.full(len(full), table["_chunk"][0].as_py())),
-            "hashes": pack(hashes, np.uint64), "parts": pack(cells % MIXTURES, np.uint8), "counts": pack(counts, np.uint32)})
+            "range": np.arange(chunks), "_chunk": np.full(chunks, table["_chunk"][0].as_py()),
+            "hashes": pack(hashes, np.uint64), "parts": pack(cells % MIXTURES, np.uint8), "counts": pack(counts, np.uint32),
+            "subwords": pa.array([part.tobytes() for part in np.array_split(subwords, chunks)], pa.binary())})
 
     def count(table: pa.Table) -> pa.Table:
         hashes = [np.frombuffer(x, np.uint64) for x in table["hashes"].to_pylist()]
@@ -181,21 +177,27 @@ def score_documents(docs: DataFrame, training: Column, rank_path: str | None = N
         totals = np.bincount(where * MIXTURES + parts, counts, len(words) * MIXTURES).reshape(-1, MIXTURES).astype(np.uint32)
         answers = [zlib.compress(totals[np.searchsorted(words, np.unique(h))].tobytes(), 1) for h in hashes]
         sums = np.concatenate((totals.sum(axis=0), (totals > 0).sum(axis=0), [(totals.sum(axis=1) > 0).sum()]))
+        subwords = sum(np.frombuffer(x, np.int64) for x in table["subwords"].to_pylist())
         return pa.table({
             "_chunk": pa.array([*table["_chunk"].to_pylist(), None], pa.int64()),
-            "range": pa.array([*table["range"].to_pylist(), None], pa.int64()),
+            "range": pa.array([*table["range"].to_pylist(), table["range"][0].as_py()], pa.int64()),
             "counts": pa.array([*answers, None], pa.binary()),
-            "sums": pa.array([*[None] * len(answers), sums.astype(int).tolist()], pa.list_(pa.int64()))})
+            "sums": pa.array([*[None] * len(answers), sums.astype(int).tolist()], pa.list_(pa.int64())),
+            "subwords": pa.array([*[None] * len(answers), subwords.tolist()], pa.list_(pa.int64()))})
 
     answers = (
-        dealt.groupBy("_chunk").applyInArrow(send, "range long, _chunk long, hashes binary, parts binary, counts binary")
-        .groupBy("range").applyInArrow(count, "_chunk long, range long, counts binary, sums array<long>").checkpoint()
+        dealt.groupBy("_chunk").applyInArrow(send, "range long, _chunk long, hashes binary, parts binary, counts binary, subwords binary")
+        .groupBy("range").applyInArrow(count, "_chunk long, range long, counts binary, sums array<long>, subwords array<long>").checkpoint()
     )
     sums = np.zeros(2 * MIXTURES + 1)
     for at, n in answers.select(F.posexplode("sums")).groupBy("pos").agg(F.sum("col")).collect():
         sums[at] = n
     part_tokens, part_words, vocabulary = sums[:MIXTURES], sums[MIXTURES:-1], sums[-1]
     train_tokens = int(part_tokens.sum())
+    # Each range counted its share of the subwords; together they are as many as the vocabulary has.
+    counted = answers.filter("_chunk IS NULL").select("range", F.posexplode("subwords")).orderBy("range", "pos").toPandas()
+    if len(counted):
+        model.log_frequency = log_shares(counted["col"].to_numpy())
     tables = model.tables()
     shared = docs.sparkSession.sparkContext.broadcast(tables)
 
@@ -212,11 +214,10 @@ def score_documents(docs: DataFrame, training: Column, rank_path: str | None = N
         own = np.maximum(counts - DISCOUNT, 0) / tokens
         # A part without words leaves everything to the back-off.
         freed = np.where(part_tokens > 0, DISCOUNT * part_words / tokens, 1)
-        end = words.numbers[_END]
-        prior = np.log10((counts[end] + 0.1) / (overall[end] + 0.1 * MIXTURES))
+        prior = np.log10((counts[0] + 0.1) / (overall[0] + 0.1 * MIXTURES))
         n_tokens, n_known, base, scores = [], [], [], []
         for numbers in slices:
-            ends = np.flatnonzero(numbers == end) + 1
+            ends = np.flatnonzero(numbers == 0) + 1
             starts = np.append(0, ends[:-1])
             documents = _spelled(words, flat, lengths, numbers)
             n = lengths[numbers]

@@ -204,6 +204,15 @@ def test_windows_score_each_id_once():
     assert abs(total - 1) < 1e-3
 
 
+def test_far_apart_attention_scores_stay_finite():
+    draw = np.random.default_rng(5)
+    model = attention_lm.train([draw.integers(0, 40, (4, attention_lm.CONTEXT + 1))], np.ones(40))
+    for name in ("query", "key", "gate"):
+        model.weights[name] *= 3000
+    documents = [draw.integers(0, 40, n) for n in (2, 100, 33)]
+    assert np.isfinite(attention_lm.log10_probabilities(model.tables(), documents)).all()
+
+
 def test_document_scores(docs, monkeypatch):
     monkeypatch.setattr(lm_scoring, "TRAINING_STEPS", 3)
     rows = lm_scoring.score_documents(docs, F.coalesce(F.col("doc_id") != 9, F.lit(True))).collect()
