@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from kestrel.operators.copies import DEFAULT_CHUNK_ROWS, expand_copies
 
 DEFAULT_BLOCK_ROWS = 2048
+MAX_BROADCAST_USERS = 100_000
 
 
 def rated_rows(ratings: DataFrame) -> DataFrame:
@@ -44,12 +45,17 @@ def _with_blocks(ratings: DataFrame, rows: DataFrame, block_rows: int) -> DataFr
     """Attach ``nblocks`` (per user) and ``block`` (per row) to collapsed rating rows.
 
     A user's raw row count bounds its number of collapsed rows, so it sizes the blocks with
-    one partial count straight off the scan.
+    one partial count straight off the scan.  Only users with more than one block are looked
+    up; up to ``MAX_BROADCAST_USERS`` of them are broadcast, so the rows are not shuffled for it.
     """
     sizes = ratings.filter(F.col("rating").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-    nblocks = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows))).cast("int")
+    heavy = sizes.filter(F.col("_n") > block_rows)
+    found = heavy.limit(MAX_BROADCAST_USERS + 1).collect()
+    if len(found) <= MAX_BROADCAST_USERS:
+        heavy = F.broadcast(ratings.sparkSession.createDataFrame(found, heavy.schema))
+    nblocks = F.coalesce(F.ceil(F.col("_n") / F.lit(block_rows)), F.lit(1)).cast("int")
     return (
-        rows.join(sizes, "user_id")
+        rows.join(heavy, "user_id", "left")
         .withColumn("nblocks", nblocks)
         .withColumn("block", F.pmod(F.xxhash64("item_id", "rating"), F.col("nblocks")).cast("int"))
         .drop("_n")
