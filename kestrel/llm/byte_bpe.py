@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import islice, pairwise
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +28,7 @@ from kestrel.llm.tables import read_table
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_PIECES = 300_000
-_SLICE_CHARS = 1_000_000
-_SLICE_IDS = 500_000
+_SLICE_BYTES = 1_000_000
 _NO_MERGE = 2**31 - 1
 
 # One row per piece: its tokens and, for every two neighbours, the id they merge into.  Ids are
@@ -63,6 +64,13 @@ FROM encoded, vocabulary ORDER BY document
 """
 
 
+def _slices(column: pa.Array) -> Iterator[pa.Array]:
+    """Runs of rows that hold about ``_SLICE_BYTES`` each, so that few values are Python objects at once."""
+    ends = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False))
+    cuts = np.flatnonzero(np.diff(ends // _SLICE_BYTES, prepend=0)) + 1
+    return (column[a:b] for a, b in pairwise([0, *cuts.tolist(), len(column)]) if a < b)
+
+
 class _Codec:
     """Merge table, vocabulary and piece cache of one rank file, for one Python worker."""
 
@@ -111,30 +119,14 @@ class _Codec:
             self.pieces[todo[row][0]] = values[first:after]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        out, split, chars = [], [], 0
-        for i, text in enumerate(texts):
-            split.append(self.pattern.findall(text or ""))
-            chars += len(text or "")
-            if chars >= _SLICE_CHARS or i == len(texts) - 1:
-                if len(self.pieces) > CACHED_PIECES:
-                    # Frequent pieces are met early, so the first half is the one worth keeping.
-                    self.pieces = dict(islice(self.pieces.items(), CACHED_PIECES // 2))
-                self._learn([p for p in {p for pieces in split for p in pieces} if p not in self.pieces])
-                out += [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in split]
-                split, chars = [], 0
-        return out
-
-    def decode(self, encoded: list[bytes | None]) -> list[bytes]:
-        out, held, size = [], [], 0
-        for i, ids in enumerate(encoded):
-            held.append(ids or b"")
-            size += len(held[-1]) // 4
-            if size >= _SLICE_IDS or i == len(encoded) - 1:
-                out += self._decode(held)
-                held, size = [], 0
-        return out
-
-    def _decode(self, encoded: list[bytes]) -> list[bytes]:
+        split = [self.pattern.findall(text or "") for text in texts]
+        if len(self.pieces) > CACHED_PIECES:
+            # Frequent pieces are met early, so the first half is the one worth keeping.
+            self.pieces = dict(islice(self.pieces.items(), CACHED_PIECES // 2))
+        self._learn([p for p in {p for pieces in split for p in pieces} if p not in self.pieces])
+        return [b"".join(map(self.pieces.__getitem__, pieces)) for pieces in split]
+
+    def decode(self, encoded: list[bytes]) -> list[bytes]:
         ids = np.frombuffer(b"".join(encoded), "<u4")
         if len(ids) and ids.max() >= len(self.ranks):
             raise ValueError(f"token id {ids.max()} is not in the vocabulary")
@@ -156,26 +148,33 @@ def read_ranks(path: str | None = None) -> bytes:
         return file.read()
 
 
-def encode(text: Column, rank_file: bytes) -> Column:
-    """Token ids of a text as binary, four little-endian bytes each; special tokens are ordinary text.
+def code(text: Column, rank_file: bytes) -> Column:
+    """Token ids of a text as binary ``token_ids``, four little-endian bytes each, and the bytes they
+    decode to as ``decoded``; special tokens are ordinary text.
 
     A null or empty text has no ids.
     """
 
-    @F.arrow_udf("binary")
-    def encoded(texts: pa.Array) -> pa.Array:
-        return pa.array(_codec(rank_file).encode(texts.to_pylist()), pa.binary())
+    @F.arrow_udf("token_ids binary, decoded binary")
+    def coded(texts: pa.Array) -> pa.Array:
+        codec, columns = _codec(rank_file), ([pa.array([], pa.binary())], [pa.array([], pa.binary())])
+        for part in _slices(texts):
+            ids = codec.encode(part.to_pylist())
+            for column, values in zip(columns, (ids, codec.decode(ids))):
+                column.append(pa.array(values, pa.binary()))
+        return pa.StructArray.from_arrays([pa.concat_arrays(column) for column in columns], ["token_ids", "decoded"])
 
     # Spark copies a deterministic function into every expression that uses its result.
-    return encoded.asNondeterministic()(text)
+    return coded.asNondeterministic()(text)
 
 
 def decode(ids: Column, rank_file: bytes) -> Column:
-    """Bytes of the text that :func:`encode` gave ``ids`` for; empty for null ids."""
+    """Bytes of the text that token ids stand for; empty for null ids."""
 
     @F.arrow_udf("binary")
     def decoded(encoded: pa.Array) -> pa.Array:
-        return pa.array(_codec(rank_file).decode(encoded.to_pylist()), pa.binary())
+        parts = [pa.array(_codec(rank_file).decode([x or b"" for x in part.to_pylist()]), pa.binary()) for part in _slices(encoded)]
+        return pa.concat_arrays([pa.array([], pa.binary()), *parts])
 
     return decoded(ids)
 
@@ -185,10 +184,8 @@ def with_token_ids(docs: DataFrame, text_col: str = "text", rank_path: str | Non
 
     Existing columns of those names are replaced.
     """
-    ranks = read_ranks(rank_path)
-    coded = docs.drop("token_ids", "n_tokens", "decoded").withColumn("token_ids", encode(F.col(text_col), ranks))
-    return coded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long")).withColumn(
-        "decoded", decode(F.col("token_ids"), ranks))
+    coded = docs.drop("token_ids", "n_tokens", "decoded").withColumn("_coded", code(F.col(text_col), read_ranks(rank_path)))
+    return coded.select("*", "_coded.*").drop("_coded").withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -224,3 +224,9 @@ def test_document_scores(docs, monkeypatch):
         base = sum(np.log10((tokens[w] + 0.1) / (sum(tokens.values()) + 0.1 * (len(tokens) + 1))) for w in words)
         assert row.n_tokens == len(words) and row.n_known == sum(tokens[w] > 0 for w in words)
         assert abs(row.base_score - base) < 1e-6 * len(words) + 1e-6 and row.score < 0
+
+
+def test_stored_token_ids_decode_on_their_own(docs):
+    ranks = byte_bpe.read_ranks()
+    for row in byte_bpe.with_token_ids(docs).withColumn("again", byte_bpe.decode(F.col("token_ids"), ranks)).collect():
+        assert row.again == row.decoded
