@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from kestrel.llm.tables import read_table
 from kestrel.session import shared_dir
@@ -30,9 +30,12 @@ _WORD = re.compile(r"[^\W\d_]+")
 _STEPS = 50
 
 
-@F.arrow_udf(ArrayType(StringType()))
-def _words(texts: pa.Array) -> pa.Array:
-    return pa.array([_WORD.findall((text or "").lower()) for text in texts.to_pylist()], pa.list_(pa.string()))
+@F.arrow_udf(ArrayType(StructType().add("before", StringType()).add("word", StringType())))
+def _word_pairs(texts: pa.Array) -> pa.Array:
+    """Each word of a text with the word before it, once: a repeated line is no further evidence."""
+    documents = (_WORD.findall((text or "").lower()) for text in texts.to_pylist())
+    pair = pa.struct([("before", pa.string()), ("word", pa.string())])
+    return pa.array([list(dict.fromkeys(zip(["", *words], words))) for words in documents], pa.list_(pair))
 
 
 class ToxicityModel:
@@ -63,11 +66,8 @@ class ToxicityModel:
 
 
 def _word_ratios(docs: DataFrame) -> ToxicityModel:
-    """Models of both classes from ``docs(words, toxic)``, as ratios for words seen often enough."""
-    # A pair counts once a document, or a repeated line would pass for evidence.
-    pairs = docs.select("toxic", F.explode(F.array_distinct(F.arrays_zip(
-        F.col("words").alias("word"), F.concat(F.array(F.lit("")), "words").alias("before")))).alias("t")).select("toxic", "t.*")
-    pairs = pairs.filter(F.col("word").isNotNull()).groupBy("before", "word").agg(
+    """Models of both classes from ``docs(pairs, toxic)``, as ratios for words seen often enough."""
+    pairs = docs.select("toxic", F.inline("pairs")).groupBy("before", "word").agg(
         F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n"))
     words = pairs.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("contexts"))
     words = words.checkpoint()
@@ -96,27 +96,28 @@ def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float,
     return float(beta[0]), float(beta[1])
 
 
-def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", per_class: int = LABELLED_PER_CLASS) -> ToxicityModel:
-    """Fit on ``labelled`` documents, whose column ``toxic`` is 1 or 0; other labels are left out.
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text", per_class: int = LABELLED_PER_CLASS
+) -> ToxicityModel:
+    """Fit on documents that ``labels`` (by default ``docs`` itself) marks as ``toxic``, 1 or 0; other
+    labels are left out.
 
     At most ``per_class`` documents of each class are used, chosen by a hash of the id, so that
     the model's size is bounded.  Four fifths train the word models and the rest, which those have
     not seen, sets the curve.  Without documents of both classes the score is the base rate.
     """
-    spark = labelled.sparkSession
-    shared_dir(spark)
-    chance = F.xxhash64(F.col(id_col))
-    known = labelled.filter(F.col("toxic").isin(0, 1))
+    shared_dir(docs.sparkSession)
+    known = (docs if labels is None else labels).filter(F.col("toxic").isin(0, 1))
     sizes = {row["toxic"]: row["count"] for row in known.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
         return ToxicityModel({}, 0.0, 0.0, 30.0 if 1 in sizes else -30.0)
-    ids = known.select(F.col(id_col), F.col("toxic"), chance.alias("_chance"))
-    chosen = [ids.filter(F.col("toxic") == y).orderBy("_chance").limit(per_class).select(id_col, "_chance").distinct() for y in (0, 1)]
-    texts = known.join(F.broadcast(chosen[0].unionByName(chosen[1])), id_col).groupBy(
-        F.col(text_col).alias("text"), "toxic").agg(F.min("_chance").alias("_chance"))
-    sample = texts.withColumn("words", _words(F.col("text")))
+    ids = known.select(id_col, "toxic", F.xxhash64(id_col).alias("_chance"))
+    chosen = [ids.filter(F.col("toxic") == y).orderBy("_chance").limit(per_class).distinct() for y in (0, 1)]
+    # The ids are chosen before any text is read, so only the texts of the sample are shuffled.
+    texts = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen[0].unionByName(chosen[1])), id_col)
+    sample = texts.groupBy("text", "toxic").agg(F.min("_chance").alias("_chance"))
     held_back = F.pmod(F.shiftright("_chance", 7), F.lit(5)) == 0
-    model = _word_ratios(sample.filter(~held_back).select("words", "toxic"))
+    model = _word_ratios(sample.filter(~held_back).select("toxic", _word_pairs("text").alias("pairs")))
     check = sample.filter(held_back).select(model.evidence(F.col("text")).alias("x"), "toxic").toPandas()
     if check["toxic"].nunique() < 2:
         return model
@@ -135,7 +136,7 @@ def fit_on_tables(spark: SparkSession, tables_dir: str) -> ToxicityModel:
     """The model of the labelled documents in a folder of tables, without those held out for testing."""
     labels = read_table(spark, tables_dir, "labels").filter(~_held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return fit_toxicity(docs.join(labels, "doc_id"))
+    return fit_toxicity(docs, labels)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
