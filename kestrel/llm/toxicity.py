@@ -10,13 +10,14 @@ the mean log-likelihood ratio of the few with the highest, which does not depend
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 from heapq import nlargest
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
 
 from kestrel.llm.tables import read_table
 from kestrel.session import shared_dir
@@ -28,14 +29,25 @@ TELLING_WORDS = 3
 THRESHOLD = 0.7
 _WORD = re.compile(r"[^\W\d_]+")
 _STEPS = 50
+_TEXTS_AT_ONCE = 250
 
 
-@F.arrow_udf(ArrayType(StructType().add("before", StringType()).add("word", StringType())))
-def _word_pairs(texts: pa.Array) -> pa.Array:
-    """Each word of a text with the word before it, once: a repeated line is no further evidence."""
-    documents = (_WORD.findall((text or "").lower()) for text in texts.to_pylist())
-    pair = pa.struct([("before", pa.string()), ("word", pa.string())])
-    return pa.array([list(dict.fromkeys(zip(["", *words], words))) for words in documents], pa.list_(pair))
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many of a few texts hold each word behind the word before it, by class.
+
+    A pair counts once a text, or a repeated line would pass for evidence.
+    """
+    for batch in batches:
+        for at in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+            part, counts = batch.slice(at, _TEXTS_AT_ONCE), (Counter(), Counter())
+            for text, toxic in zip(part["text"].to_pylist(), part["toxic"].to_pylist()):
+                words = _WORD.findall((text or "").lower())
+                counts[toxic].update(set(zip(["", *words], words)))
+            for toxic, pairs in enumerate(counts):
+                before, word = zip(*pairs) if pairs else ((), ())
+                yield pa.RecordBatch.from_pydict({
+                    "before": pa.array(before, pa.string()), "word": pa.array(word, pa.string()),
+                    "toxic": pa.array([toxic * n for n in pairs.values()], pa.int64()), "n": pa.array(list(pairs.values()), pa.int64())})
 
 
 class ToxicityModel:
@@ -66,9 +78,9 @@ class ToxicityModel:
 
 
 def _word_ratios(docs: DataFrame) -> ToxicityModel:
-    """Models of both classes from ``docs(pairs, toxic)``, as ratios for words seen often enough."""
-    pairs = docs.select("toxic", F.inline("pairs")).groupBy("before", "word").agg(
-        F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("n"))
+    """Models of both classes from ``docs(text, toxic)``, as ratios for words seen often enough."""
+    pairs = docs.mapInArrow(_count_pairs, "before string, word string, toxic long, n long").groupBy("before", "word").agg(
+        F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
     words = pairs.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("contexts"))
     words = words.checkpoint()
     toxic, total, contexts = words.agg(F.sum("toxic"), F.sum("n"), F.sum("contexts")).first()
@@ -117,7 +129,7 @@ def fit_toxicity(
     texts = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen[0].unionByName(chosen[1])), id_col)
     sample = texts.groupBy("text", "toxic").agg(F.min("_chance").alias("_chance"))
     held_back = F.pmod(F.shiftright("_chance", 7), F.lit(5)) == 0
-    model = _word_ratios(sample.filter(~held_back).select("toxic", _word_pairs("text").alias("pairs")))
+    model = _word_ratios(sample.filter(~held_back).select("text", "toxic"))
     check = sample.filter(held_back).select(model.evidence(F.col("text")).alias("x"), "toxic").toPandas()
     if check["toxic"].nunique() < 2:
         return model
