@@ -49,11 +49,16 @@ def log_shares(counts: np.ndarray) -> np.ndarray:
     return np.log((counts + 0.1) / (counts.sum() + 0.1 * len(counts))).astype(np.float32)
 
 
-def train(batches: list[np.ndarray], counts: np.ndarray, seed: int = 7, rate: float = 0.01) -> AttentionModel:
-    """Fit a model with one Adam step for each batch of windows (rows of ``CONTEXT + 1`` ids; -1 pads)."""
+def train(
+    batches: list[np.ndarray], counts: np.ndarray, seed: int = 7, rate: float = 0.01, start: dict[str, np.ndarray] | None = None,
+) -> AttentionModel:
+    """Fit a model with one Adam step for each batch of windows (rows of ``CONTEXT + 1`` ids; -1 pads).
+
+    The weights ``start`` from random numbers unless given.
+    """
     random, size = np.random.default_rng(seed), len(counts)
     draw = lambda *shape: (random.standard_normal(shape) * 0.1).astype(np.float32)
-    w = {
+    w = {name: weight.copy() for name, weight in start.items()} if start else {
         "embed": draw(size, WIDTH), "place": draw(CONTEXT, WIDTH), "query": draw(WIDTH, WIDTH), "key": draw(WIDTH, WIDTH),
         "value": draw(WIDTH, WIDTH), "gate": draw(WIDTH, MIXTURES), "reweight": draw(MIXTURES, size),
     }
@@ -91,7 +96,7 @@ def train(batches: list[np.ndarray], counts: np.ndarray, seed: int = 7, rate: fl
             "embed": d_embed, "place": d_x.sum(axis=0), "query": flat(x).T @ flat(d_q), "key": flat(x).T @ flat(d_k),
             "value": flat(x).T @ flat(d_v), "gate": flat(hidden).T @ flat(d_gate), "reweight": d_reweight,
         }
-        pace = rate * min(1, step / 20) * (1 - 0.9 * step / len(batches)) * np.sqrt(1 - 0.99**step) / (1 - 0.9**step)
+        pace = rate * min(1, step / 20) * (1 - 0.9 * step / len(batches)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
         for name, gradient in gradients.items():
             first[name] += 0.1 * (gradient - first[name])
             second[name] += 0.01 * (gradient * gradient - second[name])

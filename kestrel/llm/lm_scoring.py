@@ -5,7 +5,7 @@ corpus that resembles the text, discounted; the freed mass goes to overall frequ
 causal self-attention model over subwords, which gives every word a probability, seen or not.
 Which part a text resembles is settled by the text: its probability is a mixture over the parts.
 
-Word frequencies come from all training documents.  Chunks of documents send the hashes of their
+Word frequencies and the attention model's weights come from all training documents.  Chunks of documents send the hashes of their
 distinct words to the tasks that count them and get the counts back, so a word that every
 document has costs one entry a chunk, and no task needs the vocabulary of the corpus.
 """
@@ -13,7 +13,7 @@ document has costs one entry a chunk, and no task needs the vocabulary of the co
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
 
@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.attention_lm import MIXTURES, AttentionModel, log10_probabilities, log_shares, train, windows
+from kestrel.llm.attention_lm import CONTEXT, MIXTURES, AttentionModel, log10_probabilities, log_shares, train, windows
 from kestrel.llm.byte_bpe import read_ranks
 from kestrel.llm.packing import _encoding
 from kestrel.llm.tables import read_table
@@ -33,14 +33,17 @@ SAMPLE_DOCUMENTS = 1500
 TRAINING_STEPS = 400
 WINDOWS_PER_STEP = 128
 LEARNING_RATE = 0.1
+CONTINUED_RATE = 0.02
+CONTINUED_WINDOWS = 512
 DISCOUNT = 0.75
 OVERALL_SHARE = 0.3
 CHUNK_DOCUMENTS = 4000
 _SLICE_WORDS = 200_000
+_WEIGHT_PARTS = 16
 _END = b"\n"
 
 
-def _slices(texts: list[bytes | None]) -> Iterator[list[list[bytes]]]:
+def _slices(texts: Iterable[bytes | None]) -> Iterator[list[list[bytes]]]:
     """Lower-cased words of each text and an end mark, in slices of documents."""
     held, size = [], 0
     for text in texts:
@@ -109,21 +112,83 @@ def _spelled(words: _Words, flat: np.ndarray, lengths: np.ndarray, numbers: np.n
     return [np.append(words.encoding.n_vocab, part) for part in np.split(_spread(flat, lengths, numbers), cuts)]
 
 
-def fit_attention(training: DataFrame, ranks: bytes) -> AttentionModel:
-    """Fit the subword model's weights to about ``SAMPLE_DOCUMENTS`` rows of ``training(text)``, chosen
-    by a hash of their text."""
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, training.count()))
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)
-    texts = [row.text.encode() for row in training.filter(chosen).limit(2 * SAMPLE_DOCUMENTS).collect()]
-    words, documents = _Words(ranks), []
+def _lessons(texts: Iterator[bytes], ranks: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Windows over all texts, as many at a time as ``TRAINING_STEPS`` take, and how often each subword occurs in them."""
+    words, documents, size = _Words(ranks), [], 0
+    blank = words.encoding.n_vocab + 1
     for slice_ in _slices(texts):
         numbers = words.number(slice_)
         documents += _spelled(words, *words.subwords(), numbers)
-    rows = windows(documents)
-    draw = np.random.default_rng(7)
-    steps = TRAINING_STEPS if len(rows) else 0
-    counts = np.bincount(np.concatenate([d[1:] for d in documents] or [np.zeros(0, np.int64)]), minlength=words.encoding.n_vocab + 1)
-    return train([rows[draw.integers(0, len(rows), WINDOWS_PER_STEP)] for _ in range(steps)], counts, rate=LEARNING_RATE)
+        size += sum(map(len, documents[-len(slice_):]))
+        if size >= TRAINING_STEPS * WINDOWS_PER_STEP * CONTEXT:
+            yield windows(documents), np.bincount(np.concatenate([d[1:] for d in documents]), minlength=blank)
+            words, documents, size = _Words(ranks), [], 0
+    if documents:
+        yield windows(documents), np.bincount(np.concatenate([d[1:] for d in documents]), minlength=blank)
+
+
+def _mean_weights(table: pa.Table) -> pa.Table:
+    """Mean of some rows of a weight over the tasks; each row counts by how much a task learned about it."""
+    total, learned = 0.0, 0.0
+    for values, evidence in zip(table["values"], table["evidence"]):
+        evidence = np.frombuffer(evidence.as_py(), np.float32)[:, None]
+        total = total + np.frombuffer(values.as_py(), np.float32).reshape(len(evidence), -1) * evidence
+        learned = learned + evidence
+    return pa.table({"name": table["name"][:1], "part": table["part"][:1], "values": pa.array([(total / learned).astype(np.float32).tobytes()], pa.binary())})
+
+
+def fit_attention(training: DataFrame, ranks: bytes) -> AttentionModel:
+    """Fit the subword model's weights to all rows of ``training(text)``.
+
+    About ``SAMPLE_DOCUMENTS`` different texts, chosen by their hash, give the weights a common
+    start.  From there the texts are dealt evenly over tasks; each learns from all of its own, and the
+    weights are averaged.
+    """
+    rows = training.count()
+    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(min(1.0, SAMPLE_DOCUMENTS / max(1, rows)) * 1_000_000)
+    texts = [row.text.encode() for row in training.filter(chosen).distinct().limit(2 * SAMPLE_DOCUMENTS).collect()]
+    draw, sample, counts = np.random.default_rng(7), [], np.zeros(_encoding(ranks).n_vocab + 1, np.int64)
+    for lesson, seen in _lessons(texts, ranks):
+        sample.append(lesson)
+        counts += seen
+    sample = np.concatenate(sample) if sample else windows([])
+    steps = TRAINING_STEPS if len(sample) else 0
+    model = train([sample[draw.integers(0, len(sample), WINDOWS_PER_STEP)] for _ in range(steps)], counts, rate=LEARNING_RATE)
+    context = training.sparkSession.sparkContext
+    shared = context.broadcast(model.weights)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights, known, draw = shared.value, counts.copy(), np.random.default_rng(7)
+        texts = (text.as_py() for batch in batches for text in batch[0].cast(pa.binary()))
+        for lesson, seen in _lessons(texts, ranks):
+            known += seen
+            lesson = draw.permutation(lesson)
+            steps = [lesson[at:at + CONTINUED_WINDOWS] for at in range(0, len(lesson), CONTINUED_WINDOWS)]
+            weights = train(steps, known, rate=CONTINUED_RATE, start=weights).weights
+        learned = (known - counts + 1e-3).astype(np.float32)
+        if weights is shared.value:
+            return
+        for name, weight in weights.items():
+            # Rows of these two belong to subwords, which not every partition has; the others are learned from all.
+            by_subword = {"embed": weight, "reweight": weight.T}.get(name)
+            parts = [(weight, learned.sum(keepdims=True))] if by_subword is None else zip(
+                np.array_split(by_subword, _WEIGHT_PARTS), np.array_split(learned, _WEIGHT_PARTS))
+            for part, (values, evidence) in enumerate(parts):
+                yield pa.RecordBatch.from_pydict({
+                    "name": [name], "part": [part], "values": pa.array([values.tobytes()], pa.binary()),
+                    "evidence": pa.array([evidence.tobytes()], pa.binary())})
+
+    tasks = max(context.defaultParallelism, rows // CHUNK_DOCUMENTS)
+    learned = training.repartition(tasks).mapInArrow(learn, "name string, part long, values binary, evidence binary")
+    means = learned.groupBy("name", "part").applyInArrow(_mean_weights, "name string, part long, values binary")
+    found = {}
+    for row in sorted(means.collect(), key=lambda row: row["part"]):
+        found.setdefault(row["name"], []).append(np.frombuffer(row["values"], np.float32))
+    for name, parts in found.items():
+        shape = model.weights[name].shape
+        flat = np.concatenate(parts)
+        model.weights[name] = np.ascontiguousarray(flat.reshape(shape[::-1]).T) if name == "reweight" else flat.reshape(shape)
+    return model
 
 
 def score_documents(docs: DataFrame, training: Column, rank_path: str | None = None) -> DataFrame:

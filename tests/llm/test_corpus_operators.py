@@ -226,6 +226,17 @@ def test_document_scores(docs, monkeypatch):
         assert abs(row.base_score - base) < 1e-6 * len(words) + 1e-6 and row.score < 0
 
 
+def test_every_training_text_reaches_the_attention_weights(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "SAMPLE_DOCUMENTS", 2)
+    monkeypatch.setattr(lm_scoring, "TRAINING_STEPS", 3)
+    ranks, texts = byte_bpe.read_ranks(), [_words(i, 40) for i in range(60)]
+    model = lm_scoring.fit_attention(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3), ranks)
+    untrained = attention_lm.train([], np.zeros(len(model.log_frequency))).weights["embed"]
+    read = {i for t in texts for i in packing._encoding(ranks).encode_ordinary(" " + t)}
+    assert (model.weights["embed"] != untrained).any(axis=1)[sorted(read)].all()
+    assert all(np.isfinite(w).all() for w in model.weights.values())
+
+
 def test_stored_token_ids_decode_on_their_own(docs):
     ranks = byte_bpe.read_ranks()
     for row in byte_bpe.with_token_ids(docs).withColumn("again", byte_bpe.decode(F.col("token_ids"), ranks)).collect():
