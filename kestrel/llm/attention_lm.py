@@ -12,10 +12,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
-CONTEXT = 32
-STRIDE = 24
+CONTEXT = 64
+STRIDE = 48
 WIDTH = 16
-MIXTURES = 8
+MIXTURES = 16
 _WINDOWS_AT_ONCE = 512
 
 

@@ -204,6 +204,17 @@ def test_windows_score_each_id_once():
     assert abs(total - 1) < 1e-3
 
 
+def test_every_id_is_scored_with_sixteen_before_it():
+    draw = np.random.default_rng(4)
+    tables = attention_lm.train([draw.integers(0, 40, (4, attention_lm.CONTEXT + 1))], np.ones(40)).tables()
+    ids = draw.integers(0, 40, 150)
+    scores = attention_lm.log10_probabilities(tables, [ids])
+    for at in range(16, len(ids) - 1):
+        changed = ids.copy()
+        changed[at - 15] = (ids[at - 15] + 1) % 40
+        assert attention_lm.log10_probabilities(tables, [changed])[at] != scores[at]
+
+
 def test_far_apart_attention_scores_stay_finite():
     draw = np.random.default_rng(5)
     model = attention_lm.train([draw.integers(0, 40, (4, attention_lm.CONTEXT + 1))], np.ones(40))
