@@ -26,6 +26,7 @@ BITS_PER_FEATURE = 5
 LEVELS = 256
 LEAST_LEVEL = 64
 _SLICE_BYTES = 1 << 20
+_WINDOWS_AT_ONCE = 1 << 18
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 
 
@@ -112,17 +113,34 @@ def _features(texts: list[bytes], ranks: np.ndarray) -> tuple[np.ndarray, np.nda
     winners = (rarest & ((1 << 40) - 1))[whole]
     first = np.flatnonzero(np.diff(winners, prepend=-1))
     places = winners[first][np.diff(first, append=len(winners)) >= LEAST_STRETCH]
-    # A text too short or too even to have such a window is represented by its beginning.
-    plain = np.setdiff1d(np.flatnonzero(np.diff(offsets)), owner[places])
-    places = np.sort(np.concatenate((places, offsets[plain])))
+    # A text too short or too even to have such a window is represented by all of its windows.
+    plain = np.ones(len(texts), bool)
+    plain[owner[places]] = False
+    every = np.flatnonzero(inside & plain[owner[:len(inside)]])
+    places = np.unique(np.concatenate((places, every, offsets[:-1][plain & (np.diff(offsets) > 0)])))
+    hashed = np.zeros(len(places), np.uint64)
+    for at in range(0, len(places), _WINDOWS_AT_ONCE):
+        some = places[at:at + _WINDOWS_AT_ONCE]
+        hashed[at:at + _WINDOWS_AT_ONCE] = _hashes(data, some, offsets[owner[some] + 1])
+    # An even text repeats few windows many times; one of each will do.
+    candidates = np.flatnonzero(plain[owner[places]])
+    candidates = candidates[np.lexsort((hashed[candidates], owner[places[candidates]]))]
+    repeated = (np.diff(hashed[candidates]) == 0) & (np.diff(owner[places[candidates]]) == 0)
+    kept = np.ones(len(places), bool)
+    kept[candidates[1:][repeated]] = False
+    return owner[places[kept]], hashed[kept]
+
+
+def _hashes(data: np.ndarray, places: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of the window at each place; what lies behind the end of its text counts as zeros."""
     cut = np.lib.stride_tricks.sliding_window_view(data, WINDOW_BYTES)[places].copy()
-    cut[np.arange(WINDOW_BYTES) >= (offsets[owner[places] + 1] - places)[:, None]] = 0
+    cut[np.arange(WINDOW_BYTES) >= (ends - places)[:, None]] = 0
     mixed = ((cut.view("<u8") ^ _ODD[::-1]) * _ODD).T
     hashed = np.zeros(len(places), np.uint64)
     for part in mixed:
         hashed = (hashed ^ part ^ (part >> np.uint64(29))) * _ODD[0]
         hashed ^= hashed >> np.uint64(32)
-    return owner[places], hashed
+    return hashed
 
 
 def _filters(texts: list[bytes], ranks: np.ndarray) -> list[str]:

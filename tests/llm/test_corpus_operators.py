@@ -191,6 +191,16 @@ def test_likeness_of_fingerprints(docs):
     assert got["other"] < 0.2 < 0.35 < got["half"] < 0.8
 
 
+def test_short_texts_differ_beyond_their_beginning(docs):
+    ranks, start = fingerprints.entropy_ranks(docs), "The same first words of a template: "
+    texts = [start + "one ending, red.", start + "one ending, tea.", start + "quite another", start, "a" * 50_000, "b" * 50_000, "", "ab"]
+    texts = [t.encode() for t in texts]
+    made = fingerprints._filters(texts, ranks)
+    assert len(set(made)) == len(texts) and made == [fingerprints._filters([t], ranks)[0] for t in texts]
+    assert 0.5 < fingerprints._likeness(made[0], made[1]) < 1 and fingerprints._likeness(made[0], made[2]) < 0.5
+    assert len(made[4]) == len(made[7])
+
+
 def test_windows_score_each_id_once():
     draw = np.random.default_rng(3)
     model = attention_lm.train([draw.integers(0, 40, (4, attention_lm.CONTEXT + 1))], np.ones(40))
