@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.llm.byte_bpe import SPLIT_PATTERN, read_ranks
 from kestrel.llm.tables import read_table
+from kestrel.session import output_dir
 
 SEQUENCE_LENGTH = 2048
 BLOCK_TOKENS = 1 << 22
@@ -126,6 +127,13 @@ def pack_documents(
     return docs.select(id_col, text_col).mapInArrow(run, _PACKED)
 
 
+def write_packed(docs: DataFrame, path: str, **options) -> None:
+    """Write the rows of :func:`pack_documents`, which takes the ``options``, to the new folder ``path`` as Parquet."""
+    pack_documents(docs, **options).write.parquet(path)
+
+
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All documents as packed training sequences."""
-    return pack_documents(read_table(spark, tables_dir, "documents"))
+    """All documents as packed training sequences, read from where they were written."""
+    folder = output_dir(spark, "packed-documents")
+    write_packed(read_table(spark, tables_dir, "documents"), folder)
+    return spark.read.parquet(folder)

@@ -69,6 +69,13 @@ def test_packing_loses_no_token(docs, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_packed_documents_are_stored(spark, docs, out_dir):
+    docs.select("doc_id", "text").write.parquet(f"{out_dir}/documents.parquet")
+    packed = packing.packed_documents(spark, out_dir)
+    assert packed.inputFiles() and not set(packed.inputFiles()) & set(docs.sparkSession.read.parquet(f"{out_dir}/documents.parquet").inputFiles())
+    assert sorted(packed.collect()) == sorted(packing.pack_documents(spark.read.parquet(f"{out_dir}/documents.parquet")).collect())
+
+
 def test_best_fit_decreasing_takes_the_tightest_sequence():
     draw = random.Random(5)
     lengths, capacity, free = [draw.randint(1, 50) for _ in range(300)], 50, []
