@@ -1,7 +1,7 @@
 """Web pages as WARC archives: a deterministic sharded writer and a reader.
 
-Pages are sorted by id over range partitions; each partition writes a run of gzip archives that
-roll over at a size limit.  A payload that several pages share is stored once, with the smallest
+Pages are sorted by id and cut into ranges of a fixed number of pages; each range is a run of gzip
+archives that roll over at a size limit.  A payload that several pages share is stored once, with the smallest
 id, and the others refer to it.  Tasks write under temporary names of their own and report what
 they wrote; Spark keeps the reports of successful attempts only, and only those files get their
 final names before the manifest appears.  A lost or repeated task thus leaves no half archive.
@@ -15,16 +15,17 @@ import uuid
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.tables import read_table
 from kestrel.session import output_dir
 
 ROLL_BYTES = 1 << 28
+PAGES_PER_RANGE = 5000
 SHARED_PAYLOAD_BYTES = 100
 CAPTURED_AT = "1970-01-01T00:00:00Z"
 _READ_BYTES = 1 << 20
@@ -66,6 +67,19 @@ def _shared_payloads(pages: DataFrame) -> DataFrame:
     return sized.join(firsts, "digest").filter("page_id > first").select("page_id", "digest", "first").distinct()
 
 
+def _range_number(pages: DataFrame) -> Column:
+    """The range that a row's ``page_id`` falls into; a range begins at every ``PAGES_PER_RANGE``-th page in id order."""
+    size = PAGES_PER_RANGE
+    places = pages.select("page_id").filter("page_id IS NOT NULL").orderBy("page_id").rdd.zipWithIndex()
+    borders = np.unique(np.array(places.filter(lambda x: x[1] and x[1] % size == 0).map(lambda x: x[0][0]).collect(), np.int64))
+
+    @F.arrow_udf("long")
+    def number(ids: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(borders, ids.fill_null(-(1 << 63)).to_numpy(zero_copy_only=False), side="right"), pa.int64())
+
+    return number(F.col("page_id").cast("long"))
+
+
 def write_archives(
     pages: DataFrame, path: str, roll_bytes: int = ROLL_BYTES, captured_at: str = CAPTURED_AT, level: int = 6,
 ) -> None:
@@ -74,21 +88,27 @@ def write_archives(
     Equal payloads of at least 100 bytes are stored once, by the smallest page id; the others
     become revisit records.  A null html is an empty payload, a null url is left out, and pages
     without an id are stored in full.  Rows that repeat the smallest id are stored in full each.
-    The same pages in the same partitions give the same bytes.  An empty table gives an empty manifest.
+    The same pages give the same files, however they are partitioned.  An empty table gives an empty manifest.
     """
     shared = _shared_payloads(pages).withColumns({"url": F.lit(None).cast("string"), "html": F.lit(None).cast("string")})
     own = pages.select("page_id", "url", "html").withColumns({"digest": F.lit(None).cast("string"), "first": F.lit(None).cast("long")})
     # References travel as rows just before their page, so that page texts are shuffled only once.
-    rows = own.unionByName(shared).repartitionByRange("page_id").sortWithinPartitions(
-        "page_id", F.col("digest").isNull(), F.col("html"))
+    rows = own.unionByName(shared).withColumn("range", _range_number(pages)).repartition("range").sortWithinPartitions(
+        "range", "page_id", F.col("digest").isNull(), "html", "url")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = fs.FileSystem.from_uri(path)
         store.create_dir(folder, recursive=True)
-        part, done, firsts, current = TaskContext.get().partitionId(), [], {}, None
+        part, number, done, firsts, current = None, 0, [], {}, None
         out = None
         for batch in batches:
             for row in batch.to_pylist():
+                if row["range"] != part:
+                    if out is not None:
+                        out.close()
+                        done.append((f"pages-{part:06d}-{number:05d}.warc.gz", temporary, records, size, digest.hexdigest()))
+                        out = None
+                    part, number = row["range"], 0
                 if row["page_id"] != current:
                     current, firsts = row["page_id"], {}
                 if row["digest"] is not None:
@@ -106,11 +126,11 @@ def write_archives(
                 size, records = size + len(member), records + 1
                 if size >= roll_bytes:
                     out.close()
-                    done.append((f"pages-{part:06d}-{len(done):05d}.warc.gz", temporary, records, size, digest.hexdigest()))
-                    out = None
+                    done.append((f"pages-{part:06d}-{number:05d}.warc.gz", temporary, records, size, digest.hexdigest()))
+                    out, number = None, number + 1
         if out is not None:
             out.close()
-            done.append((f"pages-{part:06d}-{len(done):05d}.warc.gz", temporary, records, size, digest.hexdigest()))
+            done.append((f"pages-{part:06d}-{number:05d}.warc.gz", temporary, records, size, digest.hexdigest()))
         names = ["file", "temporary", "records", "bytes", "sha256"]
         yield pa.RecordBatch.from_pylist([dict(zip(names, x)) for x in done], _manifest_schema())
 

@@ -175,6 +175,17 @@ def test_archives_give_back_every_page(spark, out_dir):
         assert got[page_id].payload is None if page_id == 3 else bytes(got[page_id].payload) == payload
 
 
+def test_archives_do_not_depend_on_partitions(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(warc, "PAGES_PER_RANGE", 30)
+    pages = spark.range(200).selectExpr("id * id AS page_id", "'u' AS url", "repeat(cast(id % 150 AS string), 60) AS html")
+    written = []
+    for partitions in (3, 8):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        warc.write_archives(pages.repartition(partitions), f"{out_dir}/{partitions}")
+        written.append(sorted(spark.read.parquet(f"{out_dir}/{partitions}/manifest").select("file", "records", "sha256").collect()))
+    assert written[0] == written[1] and [r.records for r in written[0]] == [30] * 6 + [20]
+
+
 def test_toxic_documents_score_higher(spark):
     # Made-up insults in made-up prose.
     rows = [(i, _words(i, 60) + (" zqinsult" * 2 if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(240)]
