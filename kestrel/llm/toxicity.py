@@ -4,7 +4,8 @@ A toxic and an ordinary word model are estimated from labelled documents.  Each
 counts and gives the freed mass to one shared back-off distribution, the number of different words
 a word follows in either class.  A rare expression is therefore about as likely in both, and only
 words with real evidence tell the classes apart.  A document is judged by its most telling words:
-the mean log-likelihood ratio of the few with the highest, which does not depend on its length.
+the mean log-likelihood ratio of the three with the highest.  Words beyond three can only raise it,
+so long documents tend to score higher than short ones.
 """
 
 from __future__ import annotations
