@@ -32,27 +32,26 @@ def unescape(text: Column) -> Column:
 def thread(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn") -> DataFrame:
     """Rows of linear conversations as messages that each answer the one before.
 
-    Rows without a turn number come last.  Rows that share one follow in a fixed order, and repeated rows are turns
-    of their own.
+    A message's id is a hash of its turn number, role and text.  Rows without a turn number come last, rows that
+    share one follow in a fixed order, and repeated rows are turns of their own.
     """
-    order = Window.partitionBy("tree_id").orderBy(F.asc_nulls_last("turn"), "tie")
-    rows = turns.select(F.col(conversation).alias("tree_id"), F.col(turn).alias("turn"), "role", "text",
-                        F.xxhash64("role", "text").alias("tie"))
-    number = F.row_number().over(order).cast("long")
-    numbered = rows.select("tree_id", number.alias("message_id"), "role", "text")
-    return numbered.select(*KEYS, F.nullif(F.col("message_id") - 1, F.lit(0)).alias("parent_id"), "role", "text",
-                           F.lit(None).cast("double").alias("score"))
+    rows = turns.select(F.col(conversation).alias("tree_id"), F.xxhash64(turn, "role", "text").alias("message_id"),
+                        F.col(turn).alias("turn"), "role", "text")
+    order = Window.partitionBy("tree_id").orderBy(F.asc_nulls_last("turn"), "message_id")
+    return rows.select(*KEYS, F.lag("message_id").over(order).alias("parent_id"), "role", "text",
+                       F.lit(None).cast("double").alias("score"))
 
 
 def list_branches(messages: DataFrame) -> DataFrame:
     """``(tree_id, leaf_id, message_id, distance)``: every message on the way from each leaf up to its root.
 
-    A leaf is a message that nobody answers.  Raises ValueError when messages answer each other in a circle.
+    A leaf is a message that nobody else answers.  Raises ValueError when messages answer each other in a circle.
     """
     shared_dir(messages.sparkSession)
     ids = messages.select(*KEYS, "parent_id").dropna(subset=KEYS).checkpoint()
     known = ids.select("tree_id", F.col("message_id").alias("above"))
-    jumps = ids.select(*KEYS, F.col("parent_id").alias("above")).join(known, ["tree_id", "above"], "left_semi").checkpoint()
+    links = ids.filter("parent_id != message_id").select(*KEYS, F.col("parent_id").alias("above")).distinct()
+    jumps = links.join(known, ["tree_id", "above"], "left_semi").checkpoint()
     answered = jumps.select("tree_id", F.col("above").alias("message_id"))
     leaves = ids.join(answered, KEYS, "left_anti").select(*KEYS).distinct()
     listed = leaves.select("tree_id", F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).alias("distance"))
@@ -75,7 +74,7 @@ def rank_branches(branches: DataFrame, messages: DataFrame, per_tree: int | None
     The best branch has the highest mean score; messages without a score count as 0, and ties go to the
     smallest leaf id.
     """
-    scores = messages.filter("score IS NOT NULL").select(*KEYS, "score")
+    scores = messages.filter("score IS NOT NULL").groupBy(*KEYS).agg(F.max("score").alias("score"))
     mean = F.sum(F.coalesce("score", F.lit(0.0))) / F.count(F.lit(1))
     by_leaf = branches.join(scores, KEYS, "left").groupBy("tree_id", "leaf_id").agg(mean.alias("mean"))
     order = Window.partitionBy("tree_id").orderBy(F.desc("mean"), "leaf_id")
@@ -90,18 +89,23 @@ def format_conversations(messages: DataFrame, per_tree: int | None = 1, learn_ro
     ``messages`` has ``tree_id, message_id, parent_id, role, text, score``; other columns are ignored.  A
     parent that is not in the table ends the branch.  ``loss_spans`` are the places of the texts by
     ``learn_role`` in the written text: ``(start, length)`` in UTF-8 bytes from 0.  Null roles and texts
-    count as empty, rows without a tree or message id are left out, and message ids must be unique in
-    their tree.  A written conversation is one value, so it must stay below 2 GB.
+    count as empty, and rows without a tree or message id are left out.  Rows that share a message id are
+    turns that follow each other.  A written conversation is one value, so it must stay below 2 GB.
     """
     chosen = rank_branches(list_branches(messages), messages, per_tree)
-    said = messages.select(*KEYS, F.concat(F.lit(ROLE), escape(F.col("role")), F.lit(TURN)).alias("head"),
-                           escape(F.col("text")).alias("body"), F.coalesce(F.col("role") == learn_role, F.lit(False)).alias("learn"))
-    # Both sides are laid out by tree, which the join, the running sum and the grouping below all keep.
-    turns = said.repartition("tree_id").join(chosen.repartition("tree_id"), KEYS)
-    before = Window.partitionBy("tree_id", "rank").orderBy(F.desc("distance")).rowsBetween(Window.unboundedPreceding, -1)
-    size = F.octet_length("head") + F.octet_length("body") + len(END)
-    start = F.coalesce(F.sum(size).over(before), F.lit(0)) + F.octet_length("head")
-    placed = turns.select("tree_id", "rank", (-F.col("distance")).alias("place"), F.concat("head", "body", F.lit(END)).alias("piece"),
+    places = chosen.groupBy(*KEYS).agg(F.collect_list(F.struct("rank", (-F.col("distance")).alias("place"))).alias("places"))
+    said = messages.dropna(subset=KEYS).select(
+        *KEYS, F.concat(F.lit(ROLE), escape(F.col("role")), F.lit(TURN)).alias("head"), escape(F.col("text")).alias("body"),
+        F.coalesce(F.col("role") == learn_role, F.lit(False)).alias("learn"))
+    # Texts and their places meet in windows, which a layout by tree serves as well as the steps after; a join
+    # would shuffle the texts by message first.
+    together = said.unionByName(places, allowMissingColumns=True).repartition("tree_id")
+    found = F.first("places", ignorenulls=True).over(Window.partitionBy(*KEYS))
+    turns = together.withColumn("places", found).filter("head IS NOT NULL").select(
+        "tree_id", "head", "body", "learn", F.concat("head", "body", F.lit(END)).alias("piece"), F.inline("places"))
+    before = Window.partitionBy("tree_id", "rank").orderBy("place", "piece").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum(F.octet_length("piece")).over(before), F.lit(0)) + F.octet_length("head")
+    placed = turns.select("tree_id", "rank", "place", "piece",
                           F.when(F.col("learn"), F.struct(start.alias("start"), F.octet_length("body").cast("long").alias("length"))).alias("span"))
     whole = placed.groupBy("tree_id", "rank").agg(F.sort_array(F.collect_list(F.struct("place", "piece", "span"))).alias("turns"))
     return whole.select("tree_id", "rank", F.size("turns").cast("long").alias("n_turns"), F.array_join("turns.piece", "").alias("text"),
