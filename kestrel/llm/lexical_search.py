@@ -39,8 +39,8 @@ INDEX_SCHEMA = (
 )
 HIT_SCHEMA = "query long, doc_id long, score long"
 QUERIES_AT_ONCE = 2000
-SLICE_BYTES = 16_000_000
-_SLICES_PER_SHARD = 4
+SLICE_BYTES = 8_000_000
+_SLICES_PER_SHARD = 8
 DOCUMENTS_AT_ONCE = 4096
 
 _FOLD = np.full(256, ord(" "), np.uint8)
@@ -247,21 +247,25 @@ def search(
     hits = index.sparkSession.createDataFrame([], HIT_SCHEMA)
     for number in range(blocks if documents else 0):
         part = wanted.filter(F.pmod(F.xxhash64("query"), F.lit(blocks)) == number)
-        terms = part.select("term").distinct()
-        spread = index.join(terms, "term").groupBy("term").agg(F.sum("documents").alias("df"))
+        asked_terms = part.collect()
+        # The block's terms are on the driver already, so a broadcast of them is as bounded as the block is.
+        terms = sorted({row.term for row in asked_terms})
+        listed = F.broadcast(index.sparkSession.createDataFrame([("",), *((t,) for t in terms)], "term string"))
+        chosen = index.join(listed, "term", "left_semi")
+        spread = chosen.groupBy("term").agg(F.sum("documents").alias("df"))
         weights = {r.term: math.floor(1000 * math.log((2 * documents + 2) / (2 * r.df + 1))) for r in spread.collect()}
         asked = defaultdict(dict)
-        for row in part.collect():
+        for row in asked_terms:
             if row.term in weights:
                 asked[row["query"]][row.term] = weights[row.term]
-        hits = hits.unionByName(_search_shards(index, terms, dict(asked), k, documents_at_once, documents, occurrences))
+        hits = hits.unionByName(_search_shards(chosen, dict(asked), k, documents_at_once, documents, occurrences))
     order = Window.partitionBy("query").orderBy(F.desc("score"), "doc_id")
     ranked = hits.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return ranked.select("query", "rank", "doc_id", "score")
 
 
 def _search_shards(
-    index: DataFrame, terms: DataFrame, asked: dict, k: int, step: int, documents: int, occurrences: int
+    blocks: DataFrame, asked: dict, k: int, step: int, documents: int, occurrences: int
 ) -> DataFrame:
     """The ``k`` best documents of every shard for the queries in ``asked``."""
     def score(table: pa.Table) -> pa.Table:
@@ -274,8 +278,7 @@ def _search_shards(
             "score": pa.array(np.concatenate([scores for _, scores in found.values()] or [[]]), pa.int64()),
         })
 
-    listings = terms.sparkSession.createDataFrame([("",)], "term string")
-    return index.join(terms.unionByName(listings), "term", "left_semi").groupBy("shard").applyInArrow(score, HIT_SCHEMA)
+    return blocks.groupBy("shard").applyInArrow(score, HIT_SCHEMA)
 
 
 def benchmark_neighbours(spark: SparkSession, tables_dir: str, k: int = 50) -> DataFrame:
