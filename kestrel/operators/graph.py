@@ -135,8 +135,8 @@ def _search_edges(edges: DataFrame, salts: int) -> DataFrame:
     return salted.repartition(partitions, "src", "salt").persist()
 
 
-def _frontier(vertices: DataFrame, salts: int) -> DataFrame:
-    return vertices.select(F.col("hero_id").alias("src"), F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
+def _frontier(vertices: DataFrame, salts: int, *columns: str) -> DataFrame:
+    return vertices.select(*columns, F.col("hero_id").alias("src"), F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
 
 
 def _level(edges: DataFrame, frontier: DataFrame, salts: int) -> DataFrame:
@@ -247,3 +247,53 @@ def hop_distance_histogram(
         .agg(F.count(F.lit(1)).alias("n"))
         .orderBy("distance")
     )
+
+
+def pagerank(
+    adjacency: DataFrame, reset: float = 0.15, tolerance: float = 5e-4, steps: int = 5, salts: int = DEFAULT_SALTS
+) -> DataFrame:
+    """``(hero_id, score)`` for every vertex with incoming edges; all others score ``reset``.
+
+    The scores solve ``score(v) = reset + (1 - reset) * S(v)``, where ``S(v)`` sums ``score(u) / out(u)`` over the
+    edges u->v, repeated edges and self-loops included.  If one more step changes no score by more than
+    ``tolerance * reset``, every score is within the share ``tolerance`` of the solution: the error solves the same
+    equations with the change in the place of ``reset``.  The search stops there, whatever came before.
+
+    ``steps`` steps run as one job and are checkpointed.  In a well-connected graph the remaining error then shrinks
+    by nearly the same factor at every vertex, so the next job starts from where that shrinking would end.  Where this
+    does not at least halve the change (the error may swing instead), the search goes on in plain steps, which always settle.
+    """
+    if not 0 < reset <= 1:
+        raise ValueError("reset must be above 0 and at most 1")
+    shared_dir(adjacency.sparkSession)
+    multiset = edge_multiset(adjacency)
+    out = multiset.groupBy("src").agg(F.sum("m").alias("out"))
+    shares = multiset.join(out, "src").select("src", "dst", (F.col("m") / F.col("out")).alias("share"))
+    edges = _search_edges(shares, salts)
+    scores = edges.select(F.col("dst").alias("hero_id")).distinct().withColumn("score", F.lit(1.0))
+    leap, previous = True, float("inf")
+    try:
+        while True:
+            for _ in range(steps):
+                before = scores.select("hero_id", F.col("score").alias("before"))
+                known = _frontier(scores, salts, "score")
+                passed = edges.join(known, ["src", "salt"], "left").groupBy(F.col("dst").alias("hero_id")).agg(
+                    F.sum(F.col("share") * F.coalesce("score", F.lit(reset))).alias("passed"))
+                scores = passed.select("hero_id", (reset + (1 - reset) * F.col("passed")).alias("score"))
+            change = F.col("score") - F.col("before")
+            last = scores.join(before, "hero_id").withColumn("change", change).checkpoint()
+            largest = last.agg(F.max(F.abs("change"))).first()[0] or 0.0
+            if largest <= tolerance * reset:
+                return last.select("hero_id", "score")
+            leap, previous = leap and largest < previous / 2, largest
+            ahead = (1 - reset) / reset if leap else 0.0
+            scores = last.select("hero_id", (F.col("score") + F.col("change") * ahead).alias("score"))
+    finally:
+        edges.unpersist()
+
+
+def hero_pagerank(adjacency: DataFrame, named: DataFrame, reset: float = 0.15, default: str = DEFAULT_NAME) -> DataFrame:
+    """``(hero_id, name, score)``: every vertex with its influence, see :func:`pagerank`."""
+    scores = pagerank(adjacency, reset)
+    return graph_vertices(adjacency, named, default).join(scores, "hero_id", "left").select(
+        "hero_id", "name", F.coalesce("score", F.lit(reset)).alias("score"))

@@ -7,7 +7,7 @@ monotonic, so ``f(min(v)) == min(f(v))`` bit for bit, and the aggregate stays a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.units import tenths_celsius_to_fahrenheit
@@ -66,3 +66,23 @@ def temperature_report_lines(minimums: DataFrame) -> DataFrame:
         F.format_string(REPORT_FORMAT, F.col("station_id"), F.col("temp_f")).alias("line"),
         "station_id",
     )
+
+
+def monthly_anomalies(readings: DataFrame, elements: tuple[str, ...] = ("TMIN", "TMAX")) -> DataFrame:
+    """``(station_id, element, year, month, n_days, mean_f, normal_f, anomaly_f)``: each month's mean temperature
+    against what the calendar month usually has at that station.
+
+    ``readings`` has ``station_id, obs_date, element, value, q_flag``; rows without a value or date, or with a
+    quality flag, are left out.  A day counts once, with the mean of its different values.  The normal is the mean over all
+    years with that calendar month, each year weighing the same, so the anomalies of a calendar month sum to 0.
+    """
+    sound = readings.filter(
+        F.col("element").isin(*elements) & F.col("value").isNotNull() & F.col("obs_date").isNotNull()
+        & (F.coalesce("q_flag", F.lit("")) == ""))
+    day = ["station_id", "element", "obs_date"]
+    daily = sound.select(*day, "value").distinct().groupBy(*day).agg(F.avg("value").alias("value"))
+    month = ["station_id", "element", F.year("obs_date").alias("year"), F.month("obs_date").alias("month")]
+    monthly = daily.groupBy(*month).agg(
+        F.count(F.lit(1)).alias("n_days"), tenths_celsius_to_fahrenheit(F.avg("value")).alias("mean_f"))
+    normal = F.avg("mean_f").over(Window.partitionBy("station_id", "element", "month"))
+    return monthly.withColumn("normal_f", normal).withColumn("anomaly_f", F.col("mean_f") - F.col("normal_f"))

@@ -220,3 +220,8 @@ HOP_DISTANCE_HISTOGRAM_SQL = f"""
 WITH RECURSIVE {_NAMED}, {_EDGES}, {_VERTICES}, {_DIST}
 SELECT dist.distance, count(*) AS n FROM vertices v LEFT JOIN dist USING (hero_id) GROUP BY dist.distance
 """
+
+
+def hero_pagerank(spark: SparkSession, tables_dir: str, reset: float = 0.15) -> DataFrame:
+    """Influence of every hero: links from influential heroes weigh more than a plain connection count."""
+    return ops.hero_pagerank(adjacency_table(spark, tables_dir), named_table(spark, tables_dir), reset)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kestrel.operators import baskets
 from kestrel.operators import spending as ops
 from kestrel.session import output_dir
 from kestrel.sources import loaders
@@ -44,3 +45,21 @@ CUSTOMER_TOTALS_SORTED_SQL = """
 WITH t AS (SELECT customer_id, CAST(sum(amount) AS DECIMAL(22,2)) AS total FROM purchase_records GROUP BY customer_id)
 SELECT row_number() OVER (ORDER BY total ASC NULLS LAST, customer_id) AS position, customer_id, total FROM t
 """
+
+
+def bought_together(spark: SparkSession, tables_dir: str, min_customers: int = 10) -> DataFrame:
+    """Pairs of products that the same customers buy, for cross-selling."""
+    return baskets.bought_together(purchases_table(spark, tables_dir), min_customers)
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH b AS (SELECT DISTINCT customer_id, product_id FROM purchase_records WHERE amount >= 0),
+p AS (SELECT product_id, count(*) AS buyers FROM b GROUP BY product_id),
+n AS (
+  SELECT x.product_id, y.product_id AS other_id, count(*) AS n
+  FROM b x JOIN b y ON x.customer_id = y.customer_id AND x.product_id <> y.product_id GROUP BY ALL
+)
+SELECT n.product_id, n.other_id, n.n, n.n / p.buyers AS confidence,
+       (n.n / p.buyers) / (q.buyers / (SELECT count(DISTINCT customer_id) FROM b)) AS lift
+FROM n JOIN p USING (product_id) JOIN p q ON q.product_id = n.other_id WHERE n.n >= {min_customers}
+"""

@@ -87,3 +87,24 @@ TEMPERATURE_REPORT_LINES_SQL = f"""
 SELECT station_id || ' minimum temperature: ' || printf('%.2f', min({_F})) || ' F' AS line
 FROM station_readings WHERE element = 'TMIN' AND value IS NOT NULL GROUP BY station_id
 """
+
+
+def monthly_temperature_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much warmer or colder each month was at each station than that calendar month usually is."""
+    return ops.monthly_anomalies(read_table(spark, tables_dir, "station_readings"))
+
+
+MONTHLY_TEMPERATURE_ANOMALIES_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT station_id, element, obs_date, value FROM station_readings
+  WHERE element IN ('TMIN', 'TMAX') AND value IS NOT NULL AND coalesce(q_flag, '') = ''
+),
+d AS (SELECT station_id, element, obs_date, avg(value) AS value FROM v GROUP BY ALL),
+t AS (
+  SELECT station_id, element, CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_date) AS INTEGER) AS month,
+         count(*) AS n_days, avg(value) AS value FROM d GROUP BY ALL
+),
+m AS (SELECT * EXCLUDE (value), {_F} AS mean_f FROM t)
+SELECT *, avg(mean_f) OVER (PARTITION BY station_id, element, month) AS normal_f,
+       mean_f - avg(mean_f) OVER (PARTITION BY station_id, element, month) AS anomaly_f FROM m
+"""
