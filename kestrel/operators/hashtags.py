@@ -144,3 +144,19 @@ def trending(counts: DataFrame, k: int = 10) -> DataFrame:
         .filter(F.col("rank") <= k)
         .select("window_start", "window_end", "rank", "hashtag", "n")
     )
+
+
+def rising(counts: DataFrame, k: int = 10) -> DataFrame:
+    """``(hour, rank, hashtag, n, previous, rise)``: the tags that gained most on the hour before, for each hour.
+
+    ``counts`` holds ``(hour, hashtag, n)``, any number of rows for one hour and tag.  Every row also counts as
+    ``previous`` for the next hour, so one sum gives both.  Ties go by tag; tags without a gain are left out.
+    """
+    both = counts.select("hashtag", F.inline(F.array(
+        F.struct("hour", "n", F.lit(0).cast("long").alias("previous")),
+        F.struct((F.col("hour") + 1).alias("hour"), F.lit(0).cast("long").alias("n"), F.col("n").alias("previous")))))
+    summed = both.groupBy("hour", "hashtag").agg(F.sum("n").alias("n"), F.sum("previous").alias("previous"))
+    order = Window.partitionBy("hour").orderBy(F.desc("rise"), "hashtag")
+    gained = summed.withColumn("rise", F.col("n") - F.col("previous")).filter("rise > 0")
+    ranked = gained.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return ranked.select("hour", "rank", "hashtag", "n", "previous", "rise")

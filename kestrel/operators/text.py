@@ -8,11 +8,14 @@ shuffle.  Stop words are a small fixed list checked by size before it is broadca
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import TOKEN_PATTERNS, ascii_lower, java_split
-from kestrel.operators.ranking import global_position
+from kestrel.operators.ranking import global_position, running_count
+
+# A chapter heading, alone on its line.
+HEADING = r"[ \t\r]*CHAPTER [0-9]+[ \t\r]*"
 
 # A broadcast stop list must stay small; larger lists are joined with a shuffle instead.
 MAX_BROADCAST_STOP_WORDS = 100_000
@@ -104,3 +107,30 @@ def word_count_without_stopwords(lines: DataFrame, stop_words: DataFrame) -> Dat
     kept = remove_stop_words(tokenize(lines, "nonword"), stop_words, "substring")
     counts = word_counts(kept.withColumn("word", ascii_lower(F.col("word"))))
     return rank_counts(counts)
+
+
+def chapter_word_counts(lines: DataFrame) -> DataFrame:
+    """``(chapter, word, n)``: normalised words of each chapter, without headings and the empty word.
+
+    Chapters are numbered from 1 by their headings in reading order; text before the first is chapter 0.
+    """
+    heading = F.col("line").rlike(rf"\A{HEADING}\z")
+    numbered = running_count(lines.select("line_no", "line"), [F.asc("line_no")], heading, "chapter").filter(~heading)
+    words = tokenize(numbered.select(F.col("chapter").alias("line_no"), "line"), "nonword", lowercase=True)
+    return words.filter("word != ''").groupBy(F.col("line_no").alias("chapter"), "word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def chapter_keywords(lines: DataFrame, k: int = 10) -> DataFrame:
+    """``(chapter, rank, word, n, score)``: the ``k`` words that set each chapter apart from the others.
+
+    ``score = n * ln((C + 1) / (df + 1))``, rounded to 6 decimals, for a word in ``df`` of the ``C`` chapters with any
+    word; words that score 0 are left out and ties go by word.
+    """
+    counts = chapter_word_counts(lines).checkpoint()
+    chapters = counts.agg(F.countDistinct("chapter")).first()[0]
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    score = F.round(F.col("n") * F.log((F.lit(chapters) + 1) / (F.col("df") + 1)), 6)
+    order = Window.partitionBy("chapter").orderBy(F.desc("score"), "word")
+    scored = counts.join(spread, "word").withColumn("score", score).filter("score > 0")
+    ranked = scored.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return ranked.select("chapter", "rank", "word", "n", "score")

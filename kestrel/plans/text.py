@@ -98,3 +98,25 @@ WITH kept AS ({STOPWORD_FILTERED_WORDS_SQL}),
 counts AS (SELECT lower(word) AS word, count(*) AS n FROM kept GROUP BY lower(word))
 SELECT row_number() OVER (ORDER BY n, word) AS position, word, n FROM counts
 """
+
+
+def chapter_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The words that set each chapter of the corpus apart, as a guide to what it is about."""
+    return ops.chapter_keywords(lines_table(spark, tables_dir), k)
+
+
+CHAPTER_KEYWORDS_SQL = f"""
+WITH l AS (SELECT line_no, regexp_full_match(line, '{ops.HEADING}') AS heading FROM book_lines),
+c AS (SELECT line_no, heading, CAST(sum(CAST(heading AS INTEGER)) OVER (ORDER BY line_no) AS BIGINT) AS chapter FROM l),
+n AS (
+  SELECT chapter, word, count(*) AS n FROM ({TOKENS_NONWORD_LOWER_SQL}) JOIN c USING (line_no)
+  WHERE NOT heading AND word <> '' GROUP BY ALL
+),
+d AS (SELECT word, count(*) AS df FROM n GROUP BY word),
+s AS (
+  SELECT chapter, word, n, round(n * ln(((SELECT count(DISTINCT chapter) FROM n) + 1) / (df + 1)), 6) AS score
+  FROM n JOIN d USING (word)
+),
+r AS (SELECT *, CAST(row_number() OVER (PARTITION BY chapter ORDER BY score DESC, word) AS INTEGER) AS rank FROM s WHERE score > 0)
+SELECT chapter, rank, word, n, score FROM r WHERE rank <= {{k}}
+"""

@@ -1,0 +1,124 @@
+"""Hashtags that gained most on the hour before, reported once for every full hour of a post stream.
+
+Each micro-batch drops redelivered posts, counts its hashtags by hour in Spark and adds the counts to the state
+folder.  An hour is complete once a post has arrived that is later by the allowed delay; it is then ranked against
+the hour before and written.  Counts and reports carry the number of their batch or hour in their folder's name and count only
+when Spark has marked them complete, so a batch that is replayed after a failure adds nothing twice, and neither a
+restart nor the cut into batches changes a row.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kestrel.functions.text import hashtag_tokens
+from kestrel.operators.hashtags import rising
+from kestrel.session import output_dir
+from kestrel.sources.sinks import glob_paths
+from kestrel.sources.tables import table_path
+from kestrel.streaming.hashtags import DEFAULT_DELAY_SECONDS, distinct_post_stream, read_post_stream
+
+HOUR_SECONDS = 3600
+COUNT_SCHEMA = "hour long, hashtag string, n long, newest long"
+REPORT_SCHEMA = "hour_start timestamp, rank int, hashtag string, n bigint, previous bigint, rise bigint"
+
+
+def _committed(spark: SparkSession, pattern: str) -> list[str]:
+    """One committed attempt of every folder that matches ``pattern``."""
+    chosen = {}
+    for marker in glob_paths(spark, f"{pattern}/attempt=*/_SUCCESS"):
+        attempt = marker.rsplit("/", 1)[0]
+        chosen.setdefault(attempt.rsplit("/", 1)[0], attempt)
+    return sorted(chosen.values())
+
+
+def _reported_hour(spark: SparkSession, out_dir: str) -> int | None:
+    """The last hour (since 1970) that is reported, or None."""
+    hours = [int(path.split("/hours-to=")[1].split("/")[0]) for path in _committed(spark, f"{out_dir}/hours-to=*")]
+    return max(hours, default=None)
+
+
+def report_hours(spark: SparkSession, out_dir: str, state_dir: str, k: int, delay_seconds: int | None) -> None:
+    """Rank and write all complete hours that are not written yet; without a delay every hour counts as complete."""
+    parts = _committed(spark, f"{state_dir}/counts/batch=*")
+    if not parts:
+        return
+    counts = spark.read.schema(COUNT_SCHEMA).parquet(*parts)
+    newest = counts.agg(F.max("newest")).first()[0]
+    if newest is None:
+        return
+    complete = newest // HOUR_SECONDS if delay_seconds is None else (newest - delay_seconds) // HOUR_SECONDS - 1
+    reported = _reported_hour(spark, out_dir)
+    if reported is not None and complete <= reported:
+        return
+    needed = counts.filter(F.col("hour") <= complete)
+    if reported is not None:
+        needed = needed.filter(F.col("hour") >= reported)
+    ranked = rising(needed.select("hour", "hashtag", "n"), k).filter(F.col("hour") <= complete)
+    if reported is not None:
+        ranked = ranked.filter(F.col("hour") > reported)
+    report = ranked.select(F.timestamp_seconds(F.col("hour") * HOUR_SECONDS).alias("hour_start"),
+                           "rank", "hashtag", "n", "previous", "rise")
+    report.write.parquet(f"{out_dir}/hours-to={complete}/attempt={uuid.uuid4().hex}")
+
+
+def read_report(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every hour's list written so far."""
+    parts = _committed(spark, f"{out_dir}/hours-to=*")
+    return spark.read.schema(REPORT_SCHEMA).parquet(*parts) if parts else spark.createDataFrame([], REPORT_SCHEMA)
+
+
+def rising_hashtags_stream(
+    spark: SparkSession, source_dir: str, *, out_dir: str, state_dir: str, k: int = 10, glob: str | None = None,
+    delay_seconds: int = DEFAULT_DELAY_SECONDS, max_files_per_trigger: int | None = None, follow: bool = False,
+    ends: bool = True,
+) -> DataFrame:
+    """Read the posts under ``source_dir`` that earlier runs with this ``state_dir`` have not read, and return
+    the report in ``out_dir``.
+
+    With ``follow`` the stream waits for more posts until it is stopped.  ``ends`` says that the feed ends with the
+    posts present: the hours still open are then reported too, and posts that arrive for them later are not.
+    """
+    posts = distinct_post_stream(read_post_stream(spark, source_dir, glob, max_files_per_trigger), delay_seconds)
+    seconds = F.unix_seconds("received_at")
+    tags = posts.select(seconds.alias("second"), F.explode(hashtag_tokens(F.col("text"))).alias("hashtag"))
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        if not _committed(spark, f"{state_dir}/counts/batch={batch_id}"):
+            counts = batch.groupBy(F.floor(F.col("second") / HOUR_SECONDS).alias("hour"), "hashtag").agg(
+                F.count(F.lit(1)).alias("n"), F.max("second").alias("newest"))
+            counts.write.parquet(f"{state_dir}/counts/batch={batch_id}/attempt={uuid.uuid4().hex}")
+        report_hours(spark, out_dir, state_dir, k, delay_seconds)
+
+    query = (
+        tags.writeStream.outputMode("append").option("checkpointLocation", f"{state_dir}/checkpoint").foreachBatch(add_batch)
+        .trigger(**({"processingTime": "10 seconds"} if follow else {"availableNow": True})).start()
+    )
+    query.awaitTermination()
+    if ends and not follow:
+        report_hours(spark, out_dir, state_dir, k, None)
+    return read_report(spark, out_dir)
+
+
+def rising_hashtags(spark: SparkSession, tables_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """Run the stream over the whole table ``social_posts`` and return every hour's list."""
+    root, table = output_dir(spark, "rising_hashtags", out_dir), table_path(tables_dir, "social_posts")
+    is_folder = bool(glob_paths(spark, f"{table}/*"))
+    source, glob = (table, None) if is_folder else (tables_dir, "social_posts.parquet")
+    return rising_hashtags_stream(spark, source, out_dir=f"{root}/report", state_dir=f"{root}/state", k=k, glob=glob)
+
+
+RISING_HASHTAGS_SQL = """
+WITH p AS (SELECT DISTINCT post_id, received_at, text FROM social_posts),
+t AS (SELECT date_trunc('hour', received_at) AS hour_start, unnest(string_split(text, ' ')) AS hashtag FROM p),
+c AS (SELECT hour_start, hashtag, count(*) AS n FROM t WHERE starts_with(hashtag, '#') GROUP BY ALL),
+r AS (
+  SELECT c.*, coalesce(b.n, 0) AS previous, c.n - coalesce(b.n, 0) AS rise
+  FROM c LEFT JOIN c b ON b.hashtag = c.hashtag AND b.hour_start = c.hour_start - INTERVAL 1 HOUR
+),
+k AS (SELECT *, CAST(row_number() OVER (PARTITION BY hour_start ORDER BY rise DESC, hashtag) AS INTEGER) AS rank FROM r WHERE rise > 0)
+SELECT hour_start, rank, hashtag, n, previous, rise FROM k WHERE rank <= {k}
+"""

@@ -1,0 +1,32 @@
+"""Rising hashtags: SQL over the whole table, and the same rows however the stream is cut and stopped."""
+
+import pytest
+from pyspark.sql import functions as F
+
+from kestrel.sources.tables import read_table
+from kestrel.streaming.rising import RISING_HASHTAGS_SQL, read_report, rising_hashtags, rising_hashtags_stream
+from sql_check import assert_same, duckdb_over
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_matches_sql(spark, data_dir, scale):
+    tables = f"{data_dir}/{scale}"
+    assert assert_same(rising_hashtags(spark, tables), duckdb_over(tables), RISING_HASHTAGS_SQL.format(k=10)) > 0
+
+
+def test_stops_and_cuts_change_nothing(spark, data_dir, out_dir):
+    tables = f"{data_dir}/sf0.001"
+    posts = read_table(spark, tables, "social_posts")
+    cuts = posts.select(F.percentile_approx(F.unix_micros("received_at"), [0.2, 0.21, 0.6, 0.9])).first()[0]
+    bounds = [0, *cuts, 2**62]
+    seen = 0
+    for i, (low, high) in enumerate(zip(bounds, bounds[1:])):
+        arrived = F.unix_micros("received_at")
+        posts.filter((arrived > low) & (arrived <= high)).coalesce(1).write.parquet(f"{out_dir}/feed/{i}")
+        found = rising_hashtags_stream(spark, f"{out_dir}/feed/*", out_dir=f"{out_dir}/report", state_dir=f"{out_dir}/state",
+                                       ends=i == 4, max_files_per_trigger=1)
+        assert found.count() >= seen
+        seen = found.count()
+    assert_same(read_report(spark, f"{out_dir}/report"), duckdb_over(tables), RISING_HASHTAGS_SQL.format(k=10))
+    again = rising_hashtags_stream(spark, f"{out_dir}/feed/*", out_dir=f"{out_dir}/report", state_dir=f"{out_dir}/state")
+    assert again.count() == seen
