@@ -2,11 +2,12 @@
 
     python -m kestrel JOB --tables DIR [--out DIR] [--master URL] [--set NAME=VALUE ...]
 
-``--tables`` is the folder holding one ``<table>.parquet`` per raw table.  Jobs with required
+``--tables`` is the folder holding one ``<table>.parquet`` per raw table.  Jobs that read files of their own, the
+imports and the streams, take their folder as ``--input``, which means the same.  Jobs with required
 arguments take them as ``--set``: ``--set item_id=1`` for the item lookups, ``--set user_ids=42,7``
-for recommendations, ``--set source=1 --set target=14`` for graph searches.  A job that writes
-tables writes them under ``--out`` (default: a folder per job under ``spark.checkpoint.dir``);
-other results are written to ``--out`` as Parquet when given, or shown on the console.
+for recommendations, ``--set source=1 --set target=14`` for graph searches, ``--set state_dir=DIR`` for streams.  A job
+that writes tables writes them under ``--out`` (default: a folder per job under ``spark.checkpoint.dir``);
+other results are written to ``--out`` as Parquet when given, or printed in full.
 """
 
 from __future__ import annotations
@@ -19,8 +20,12 @@ from pyspark.sql import SparkSession
 
 from kestrel.plans import graph, hashtags, models, people, ratings, similarity, spending, splits, text, weather
 from kestrel.session import build_session
+from kestrel.sources import imports
+from kestrel.streaming import hashtags as post_stream
+from kestrel.streaming import rising
 
-MODULES = [ratings, similarity, people, weather, spending, text, graph, splits, models, hashtags]
+MODULES = [ratings, similarity, people, weather, spending, text, graph, splits, models, hashtags, imports, post_stream, rising]
+JOB_PARAMETERS = (["spark", "tables_dir"], ["spark", "source_dir"])
 
 
 def _jobs() -> dict:
@@ -29,12 +34,14 @@ def _jobs() -> dict:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             helper = name.endswith("_table") or name == "item_title"
-            if fn.__module__ == module.__name__ and params[:2] == ["spark", "tables_dir"] and not helper:
+            if fn.__module__ == module.__name__ and params[:2] in JOB_PARAMETERS and not helper:
                 jobs[name] = fn
     return jobs
 
 
 def _value(text_value: str):
+    if text_value in ("true", "false"):
+        return text_value == "true"
     for cast in (int, float):
         try:
             return cast(text_value)
@@ -56,7 +63,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="kestrel", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", choices=sorted(jobs))
-    parser.add_argument("--tables", required=True)
+    parser.add_argument("--tables", "--input", required=True)
     parser.add_argument("--out")
     parser.add_argument("--master")
     parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
@@ -64,14 +71,15 @@ def main(argv: list[str] | None = None) -> int:
 
     fn = jobs[args.job]
     kwargs = _arguments(args.set)
+    takes_out = "out_dir" in inspect.signature(fn).parameters
+    if takes_out and args.out:
+        kwargs["out_dir"] = args.out
     required = [p.name for p in inspect.signature(fn).parameters.values()
                 if p.kind is p.KEYWORD_ONLY and p.default is p.empty]
     missing = [name for name in required if name not in kwargs]
     if missing:
-        parser.error(f"{args.job} needs --set {'=... --set '.join(missing)}=...; nothing was computed")
-    takes_out = "out_dir" in inspect.signature(fn).parameters
-    if takes_out and args.out:
-        kwargs["out_dir"] = args.out
+        wanted = ["--out DIR" if name == "out_dir" else f"--set {name}=..." for name in missing]
+        parser.error(f"{args.job} needs {' '.join(wanted)}; nothing was computed")
 
     existing = SparkSession.getActiveSession()
     spark = build_session(f"kestrel-{args.job}", args.master)
@@ -85,13 +93,13 @@ def main(argv: list[str] | None = None) -> int:
     if args.job in ("similar_items", "similar_items_large"):
         title = similarity.item_title(spark, args.tables, kwargs["item_id"])
         print("\n".join(similarity.report_lines(result, title, kwargs["item_id"])))
-        if args.out:
-            result.write.parquet(args.out)
-    elif args.out and not takes_out:
+    if args.out and not takes_out:
         result.write.parquet(args.out)
         print(f"wrote {args.out}")
-    else:
-        result.show(20, truncate=False)
+    elif args.job not in ("similar_items", "similar_items_large"):
+        print(*result.columns, sep="\t")
+        for row in result.toLocalIterator():
+            print(*row, sep="\t")
     if existing is None:
         spark.stop()
     return 0

@@ -218,3 +218,16 @@ def read_trending_sink(spark: SparkSession, sink_dir: str) -> DataFrame:
     if not chosen:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*sorted(chosen.values()))
+
+
+def trending_hashtags_stream(
+    spark: SparkSession, source_dir: str, *, out_dir: str, state_dir: str, k: int = 10, length_seconds: int = 300,
+    slide_seconds: int = 1, delay_seconds: int = DEFAULT_DELAY_SECONDS, follow: bool = False,
+) -> DataFrame:
+    """Rank the hashtags of the posts under ``source_dir`` that earlier runs with this ``state_dir`` have not read;
+    returns every window's ranking in ``out_dir``.  With ``follow`` the stream waits for more posts until it is stopped."""
+    query = run_trending_stream(
+        spark, source_dir, out_dir, state_dir, k=k, length_seconds=length_seconds, slide_seconds=slide_seconds,
+        delay_seconds=delay_seconds, trigger=None if follow else {"availableNow": True})
+    query.awaitTermination()
+    return read_trending_sink(spark, out_dir)
