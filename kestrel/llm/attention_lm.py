@@ -114,11 +114,15 @@ def windows(documents: list[np.ndarray]) -> np.ndarray:
     return np.array(rows, np.int64).reshape(-1, CONTEXT + 1)
 
 
-def log10_probabilities(tables: dict[str, np.ndarray], documents: list[np.ndarray]) -> np.ndarray:
+def log10_probabilities(tables: dict[str, np.ndarray], documents: list[np.ndarray], opens: np.ndarray | None = None) -> np.ndarray:
     """Log10 probability of every id after each document's first, which only gives context.
 
     The values of all documents follow each other.
 
+    ``opens`` marks the ids that open a word.  The values of a word's ids then add up to the probability of the whole
+    word: its first id is drawn from those that open one, and its last also counts the chance that a word opens next, so
+    that "ab" does not get the chance of "abc".  The probabilities of all next words sum to at most 1.
+
     Windows of ``CONTEXT`` ids overlap; each scores its last ``STRIDE`` predictions, which see at
     least ``CONTEXT - STRIDE`` ids before them where the document has as many.
     """
@@ -134,7 +138,8 @@ def log10_probabilities(tables: dict[str, np.ndarray], documents: list[np.ndarra
         padded[at + back:at + back + len(ids)] = ids
     start = base[owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(blocks) - blocks, blocks)) * STRIDE
     future = np.triu(np.full((STRIDE, CONTEXT), -1e9, np.float32), back + 1)
-    scored = [np.empty(0)]
+    scored, opening = [np.empty(0)], [np.empty(0)]
+    opened = None if opens is None else tables["distributions"][opens].sum(axis=0)
     for at in range(0, len(start), _WINDOWS_AT_ONCE):
         rows = padded[start[at:at + _WINDOWS_AT_ONCE, None] + np.arange(CONTEXT + 1)]
         ids, target = np.maximum(rows[:, :-1], 0), rows[:, back + 1:]
@@ -152,4 +157,13 @@ def log10_probabilities(tables: dict[str, np.ndarray], documents: list[np.ndarra
         gate = _softmax(mixed[..., :-1] / mixed[..., -1:] + tables["own"][last] + tables["own_at"][back:])
         chance = np.einsum("ntk,ntk->nt", gate, tables["distributions"][np.maximum(target, 0)])
         scored.append(np.log10(np.maximum(chance[target >= 0], 1e-30)))
-    return np.concatenate(scored)
+        if opens is not None:
+            opening.append(np.log10(np.maximum((gate @ opened)[target >= 0], 1e-30)))
+    values = np.concatenate(scored)
+    if opens is not None and len(values):
+        boundary = np.where(opens[np.concatenate([d[1:] for d in documents])], np.concatenate(opening), 0)
+        values -= boundary
+        # After a document's last id nothing follows, so nothing is added there.
+        boundary[(np.cumsum(lengths) - lengths)[lengths > 0]] = 0
+        values[:-1] += boundary[1:]
+    return values

@@ -280,13 +280,14 @@ def score_documents(docs: DataFrame, training: Column, rank_path: str | None = N
         # A part without words leaves everything to the back-off.
         freed = np.where(part_tokens > 0, DISCOUNT * part_words / tokens, 1)
         prior = np.log10((counts[0] + 0.1) / (overall[0] + 0.1 * MIXTURES))
+        opens = np.append(words.opens_word, True)
         n_tokens, n_known, base, scores = [], [], [], []
         for numbers in slices:
             ends = np.flatnonzero(numbers == 0) + 1
             starts = np.append(0, ends[:-1])
             documents = _spelled(words, flat, lengths, numbers)
             n = lengths[numbers]
-            spelled = 10 ** np.add.reduceat(log10_probabilities(shared.value, documents), np.cumsum(n) - n)
+            spelled = 10 ** np.add.reduceat(log10_probabilities(shared.value, documents, opens), np.cumsum(n) - n)
             share = OVERALL_SHARE if train_tokens else 0
             backoff = share * overall[numbers] / max(train_tokens, 1) + (1 - share) * spelled
             logs = np.add.reduceat(np.log10(np.maximum(own[numbers] + freed * backoff[:, None], 1e-300)), starts) + prior

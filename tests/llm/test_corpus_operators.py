@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import itertools
 import random
 import re
 from collections import Counter
@@ -232,6 +233,19 @@ def test_windows_score_each_id_once():
     assert abs(total - 1) < 1e-3
 
 
+def test_chances_of_all_next_words_sum_to_one():
+    # Ids 0, 1 and the end mark 4 open a word, 2 and 3 go on with it.
+    draw, opens = np.random.default_rng(6), np.array([True, True, False, False, True])
+    weights = attention_lm.train([draw.integers(0, 5, (4, attention_lm.CONTEXT + 1))] * 20, np.array([9, 5, 1, 1, 3]))
+    tables, context, total = weights.tables(), [4, 0, 2, 1], 0
+    words = [[4]] + [[first, *rest] for n in range(7) for first in (0, 1) for rest in itertools.product((2, 3), repeat=n)]
+    documents = [np.array([*context, *word, *([] if word == [4] else [4])]) for word in words]
+    scores = np.split(attention_lm.log10_probabilities(tables, documents, opens), np.cumsum([len(d) - 1 for d in documents])[:-1])
+    for word, values in zip(words, scores):
+        total += 10 ** values[len(context) - 1:len(context) - 1 + len(word)].sum()
+    assert 0.95 < total <= 1 + 1e-4
+
+
 def test_every_id_is_scored_with_sixteen_before_it():
     draw = np.random.default_rng(4)
     tables = attention_lm.train([draw.integers(0, 40, (4, attention_lm.CONTEXT + 1))], np.ones(40)).tables()
