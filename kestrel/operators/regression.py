@@ -4,11 +4,14 @@
   only needs the moments ``a = E[x²]`` and ``b = E[xy]``, so one distributed aggregate replaces
   a pass over the data per iteration, and the descent itself runs on two numbers.
 * Elastic net with intercept and standardisation: ``pyspark.ml.regression.LinearRegression``.
+* Cross-validation of both: the sums of each fold give every training set's line and every test set's squared error, so
+  one pass over the points serves all models and folds.
 """
 
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -88,3 +91,58 @@ def elastic_net_predictions(points: DataFrame, model: LinearRegressionModel) ->
         "point_id", "label",
         (F.lit(weight) * F.col("feature") + F.lit(float(model.intercept))).alias("prediction"),
     )
+
+
+class Sums(NamedTuple):
+    """Sums over points ``(x, y)``, enough for the fit and the squared error of a line."""
+
+    n: int = 0
+    x: float = 0.0
+    y: float = 0.0
+    xx: float = 0.0
+    xy: float = 0.0
+    yy: float = 0.0
+
+    def without(self, other: Sums) -> Sums:
+        return Sums(*(a - b for a, b in zip(self, other)))
+
+    def squared_error(self, weight: float, intercept: float) -> float:
+        """Sum of ``(y - weight x - intercept)^2``."""
+        return (self.yy - 2 * weight * self.xy - 2 * intercept * self.y + weight * weight * self.xx
+                + 2 * weight * intercept * self.x + self.n * intercept * intercept)
+
+
+def elastic_net_line(points: Sums, reg: float = 0.3, l1_ratio: float = 0.8) -> tuple[float, float]:
+    """``(weight, intercept)`` that :func:`fit_elastic_net` tends to; a constant feature or label gives weight 0."""
+    mean_x, mean_y = points.x / points.n, points.y / points.n
+    spread_x, spread_y = (math.sqrt(max(square / points.n - mean * mean, 0)) for square, mean in ((points.xx, mean_x), (points.yy, mean_y)))
+    if spread_x < 1e-9 or spread_y < 1e-9:
+        return 0.0, mean_y
+    slope = (points.xy / points.n - mean_x * mean_y) / spread_x
+    kept = math.copysign(max(abs(slope) - reg * l1_ratio, 0), slope)
+    weight = kept / (spread_x * (1 + reg * (1 - l1_ratio) / spread_y))
+    return weight, mean_y - weight * mean_x
+
+
+def compare_regressions(points: DataFrame, k: int = 5) -> DataFrame:
+    """``(model, n, rmse)`` of 'mean', 'ridge_gd' and 'elastic_net' on points they were not trained on.
+
+    Point ids deal the complete points into ``k`` folds, copies of a point into the same one.  Each fold is predicted
+    by models trained on all others; without any it is left out.  Without predictions ``rmse`` is null.
+    """
+    x, y = F.col("feature"), F.col("label")
+    sums = [F.count(F.lit(1)), *(F.sum(e) for e in (x, y, x * x, x * y, y * y))]
+    rows = complete_points(points).groupBy(F.pmod("point_id", F.lit(k)).alias("fold")).agg(*sums).collect()
+    folds = [Sums(*row[1:]) for row in rows]
+    total = Sums(*map(sum, zip(*folds))) if folds else Sums()
+    errors, n = {"mean": 0.0, "ridge_gd": 0.0, "elastic_net": 0.0}, 0
+    for fold in folds:
+        training = total.without(fold)
+        if not training.n:
+            continue
+        n += fold.n
+        errors["mean"] += fold.squared_error(0.0, training.y / training.n)
+        errors["ridge_gd"] += fold.squared_error(ridge_descent(training.xx / training.n, training.xy / training.n), 0.0)
+        errors["elastic_net"] += fold.squared_error(*elastic_net_line(training))
+    compared = [(model, n, math.sqrt(max(error, 0) / n) if n else None) for model, error in errors.items()]
+    return points.sparkSession.createDataFrame(compared, "model string, n bigint, rmse double")

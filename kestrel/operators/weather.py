@@ -86,3 +86,30 @@ def monthly_anomalies(readings: DataFrame, elements: tuple[str, ...] = ("TMIN",
         F.count(F.lit(1)).alias("n_days"), tenths_celsius_to_fahrenheit(F.avg("value")).alias("mean_f"))
     normal = F.avg("mean_f").over(Window.partitionBy("station_id", "element", "month"))
     return monthly.withColumn("normal_f", normal).withColumn("anomaly_f", F.col("mean_f") - F.col("normal_f"))
+
+
+def suspect_readings(
+    readings: DataFrame, factor: float = 8, min_off: float = 100, elements: tuple[str, ...] = ("TMIN", "TMAX")
+) -> DataFrame:
+    """``(station_id, obs_date, element, value, usual, spread, flagged)``: readings far from their station's season.
+
+    ``usual`` is the median of all different readings of a station, element and calendar month, ``spread`` the median
+    distance from it.  A reading is suspect when it is more than ``min_off`` and more than ``factor * spread`` off.
+    ``flagged`` tells whether any of its rows has a quality flag.
+
+    Both medians are taken from counts per value, so a station with a large share of all rows is combined before
+    the shuffle and its group holds at most one row per value.
+    """
+    reading, group = ["station_id", "obs_date", "element", "value"], ["station_id", "element", "month"]
+    flagged = F.max(F.coalesce("q_flag", F.lit("")) != "").alias("flagged")
+    different = (
+        readings.filter(F.col("element").isin(*elements) & F.col("value").isNotNull() & F.col("obs_date").isNotNull())
+        .groupBy(*reading).agg(flagged).withColumn("month", F.month("obs_date"))
+    )
+    counts = different.groupBy(*group, "value").agg(F.count(F.lit(1)).alias("n"))
+    usual = counts.groupBy(*group).agg(F.percentile("value", F.lit(0.5), F.col("n")).alias("usual"))
+    off = F.abs(F.col("value") - F.col("usual"))
+    limits = counts.join(usual, group).withColumn("off", off).groupBy(*group, "usual").agg(
+        F.percentile("off", F.lit(0.5), F.col("n")).alias("spread"))
+    far = different.join(limits, group).filter((off > F.lit(factor) * F.col("spread")) & (off > min_off))
+    return far.select(*reading, "usual", "spread", "flagged")

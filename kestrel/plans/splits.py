@@ -52,9 +52,9 @@ def kfold_split(spark: SparkSession, tables_dir: str, k: int = 5, out_dir: str |
     ``k`` test/base pairs, each sorted by user then item, under ``set=test_<i>`` and
     ``set=base_<i>``.
 
-    All ``2k`` sets are written by one job: each row is copied into the ``k`` sets it belongs
-    to (its own test set and the other folds' base sets), then range-sorted by
-    (set, user, item) and written partitioned by set.
+    All ``2k`` sets are written by one job: rows are range-partitioned by user and item once, then copied inside each
+    task into the ``k`` sets they belong to (their own test set and the other folds' base sets) and sorted there, so
+    every set's part files list its rows in order.
     """
     path = output_dir(spark, "kfold_split", out_dir)
     shared_dir(spark)
@@ -63,8 +63,10 @@ def kfold_split(spark: SparkSession, tables_dir: str, k: int = 5, out_dir: str |
     member_of = F.array(*[
         F.when(F.col("fold") == i, F.lit(f"test_{i}")).otherwise(F.lit(f"base_{i}")) for i in range(1, k + 1)
     ])
-    sets = folds.select(*ops.RATING_COLUMNS, F.explode(member_of).alias("set"))
-    sets.orderBy("set", *SORT).write.partitionBy("set").parquet(path)
+    # The range also takes the time, so that a user who rated one item very often is split.
+    ranged = folds.repartitionByRange(*SORT, "rated_at")
+    sets = ranged.select(*ops.RATING_COLUMNS, F.explode(member_of).alias("set"))
+    sets.sortWithinPartitions("set", *SORT).write.partitionBy("set").parquet(path)
     mark_complete(spark, path)
     return folds
 

@@ -108,3 +108,30 @@ m AS (SELECT * EXCLUDE (value), {_F} AS mean_f FROM t)
 SELECT *, avg(mean_f) OVER (PARTITION BY station_id, element, month) AS normal_f,
        mean_f - avg(mean_f) OVER (PARTITION BY station_id, element, month) AS anomaly_f FROM m
 """
+
+
+def suspect_readings(
+    spark: SparkSession, tables_dir: str, factor: float = 8, min_off: float = 100, out_dir: str | None = None
+) -> DataFrame:
+    """Write temperature readings far from what is usual to ``suspect``, and all other rows of the table, unchanged,
+    to ``cleaned``, in a new run folder.  Returns the suspect readings."""
+    path = output_dir(spark, "suspect_readings", out_dir)
+    readings = read_table(spark, tables_dir, "station_readings")
+    ops.suspect_readings(readings, factor, min_off).write.parquet(f"{path}/suspect")
+    suspect = spark.read.parquet(f"{path}/suspect")
+    readings.join(suspect, ["station_id", "obs_date", "element", "value"], "left_anti").select(readings.columns).write.parquet(
+        f"{path}/cleaned")
+    mark_complete(spark, path)
+    return suspect
+
+
+SUSPECT_READINGS_SQL = """
+WITH r AS (
+  SELECT station_id, obs_date, element, value, bool_or(coalesce(q_flag, '') <> '') AS flagged FROM station_readings
+  WHERE element IN ('TMIN', 'TMAX') AND value IS NOT NULL GROUP BY ALL
+),
+u AS (SELECT *, median(value) OVER (PARTITION BY station_id, element, month(obs_date)) AS usual FROM r),
+s AS (SELECT *, median(abs(value - usual)) OVER (PARTITION BY station_id, element, month(obs_date)) AS spread FROM u)
+SELECT station_id, obs_date, element, value, usual, spread, flagged FROM s
+WHERE abs(value - usual) > {factor} * spread AND abs(value - usual) > {min_off}
+"""
