@@ -22,9 +22,9 @@ from kestrel.plans import graph, hashtags, models, people, ratings, similarity,
 from kestrel.session import build_session
 from kestrel.sources import imports
 from kestrel.streaming import hashtags as post_stream
-from kestrel.streaming import rising
+from kestrel.streaming import hourly
 
-MODULES = [ratings, similarity, people, weather, spending, text, graph, splits, models, hashtags, imports, post_stream, rising]
+MODULES = [ratings, similarity, people, weather, spending, text, graph, splits, models, hashtags, imports, post_stream, hourly]
 JOB_PARAMETERS = (["spark", "tables_dir"], ["spark", "source_dir"])
 
 

@@ -160,3 +160,15 @@ def rising(counts: DataFrame, k: int = 10) -> DataFrame:
     gained = summed.withColumn("rise", F.col("n") - F.col("previous")).filter("rise > 0")
     ranked = gained.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return ranked.select("hour", "rank", "hashtag", "n", "previous", "rise")
+
+
+def flooded(counts: DataFrame, min_posts: int = 5, min_share: float = 0.25) -> DataFrame:
+    """``(hour, hashtag, user_id, user_posts, n, share)``: accounts with at least ``min_posts`` posts and the share
+    ``min_share`` of a hashtag's posts in an hour.
+
+    ``counts`` holds ``(hour, hashtag, user_id, n)``, posts by one user, any number of rows for the same three.
+    """
+    by_user = counts.groupBy("hour", "hashtag", "user_id").agg(F.sum("n").alias("user_posts")).filter(F.col("user_posts") >= min_posts)
+    totals = counts.groupBy("hour", "hashtag").agg(F.sum("n").alias("n"))
+    shared = by_user.join(totals, ["hour", "hashtag"]).withColumn("share", F.col("user_posts") / F.col("n"))
+    return shared.filter(F.col("share") >= min_share).select("hour", "hashtag", "user_id", "user_posts", "n", "share")
