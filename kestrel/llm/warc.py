@@ -206,7 +206,8 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(rows, schema)
 
     manifest = spark.read.schema(_MANIFEST).parquet(f"{path}/manifest").select("file")
-    return manifest.repartition("file").mapInArrow(read, _RECORD)
+    # Archives are large and their names small, so the number of tasks follows the archives, not the names' size.
+    return manifest.repartition(max(1, manifest.count()), "file").mapInArrow(read, _RECORD)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
