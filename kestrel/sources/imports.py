@@ -61,3 +61,24 @@ def import_rating_files(spark: SparkSession, source_dir: str, *, out_dir: str, s
     lines = spark.read.text(source_dir, lineSep="\n").select(F.col("value").alias("line"))
     path = output_dir(spark, "import_rating_files", out_dir)
     return _write(parse_ratings(lines, sep), ["user_id", "item_id", "rating", "rated_at"], path)
+
+
+def import_catalog_files(spark: SparkSession, source_dir: str, *, out_dir: str, sep: str = "|") -> DataFrame:
+    """Import title listings, ``id sep title sep ...`` lines, into a new run folder of ``out_dir``; returns
+    ``(item_id, title)``.
+
+    Of an item's lines with a title the last one wins, by file name and place in the file.  Every damaged byte in a title
+    becomes one replacement character.  Lines without a numeric id or without a title are rejected.
+    """
+    lines = spark.read.text(source_dir, lineSep="\n").select(
+        F.col("value").alias("line"), F.make_valid_utf8("value").alias("text"),
+        F.struct(F.col("_metadata.file_path"), F.monotonically_increasing_id()).alias("place"))
+    parsed = lines.withColumn("f", _fields(F.col("text"), sep)).select(
+        "line", "place", F.when(F.col("f")[0].rlike(r"\A[+-]?[0-9]+\z"), F.col("f")[0].try_cast("long")).alias("item_id"),
+        F.get("f", F.lit(1)).alias("title"))
+    reason = F.when(F.col("item_id").isNull(), "item_id_not_a_number").when(F.col("title").isNull(), "no_title")
+    tagged, path = parsed.withColumn("reason", reason), output_dir(spark, "import_catalog_files", out_dir)
+    tagged.filter("reason IS NULL").groupBy("item_id").agg(F.max_by("title", "place").alias("title")).write.parquet(f"{path}/accepted")
+    tagged.filter("reason IS NOT NULL").select("line", "reason").write.parquet(f"{path}/rejects")
+    mark_complete(spark, path)
+    return spark.read.parquet(f"{path}/accepted")

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from kestrel.sources.imports import import_rating_files
+from kestrel.sources.imports import import_catalog_files, import_rating_files
 from kestrel.sources.sinks import latest_output
 
 GOOD = ["1|2|3.0|100", "1|2|3.0|100", "-7|9|4.5|-5", "1|2|5|253402300799", "1|2|1.0E0|0"]
@@ -37,3 +37,17 @@ def test_every_line_is_accepted_or_rejected(spark, out_dir, sep):
 def test_no_files(spark, out_dir):
     pathlib.Path(out_dir, "files").mkdir()
     assert import_rating_files(spark, f"{out_dir}/files", out_dir=f"{out_dir}/imported").collect() == []
+
+
+@pytest.mark.parametrize("sep", ["|", "::"])
+def test_listings_with_damaged_characters(spark, out_dir, sep):
+    first = [b"1|old (1999)|u", b"2|caf\xe9 \xe9\xe8|", b"3", b"4||u", b"", b"x|title|u"]
+    second = ["1|n\u00e9w|u|more".encode(), b"5|a:b", b"1"]
+    folder = pathlib.Path(out_dir, "files")
+    folder.mkdir()
+    for name, lines in (("a.txt", first), ("b.txt", second)):
+        (folder / name).write_bytes(b"".join(line.replace(b"|", sep.encode()) + b"\n" for line in lines))
+    found = import_catalog_files(spark, str(folder), out_dir=f"{out_dir}/imported", sep=sep)
+    assert {tuple(r) for r in found.collect()} == {(1, "n\u00e9w"), (2, "caf\ufffd \ufffd\ufffd"), (4, ""), (5, "a:b")}
+    rejects = spark.read.parquet(latest_output(spark, f"{out_dir}/imported") + "/rejects").collect()
+    assert Counter(r.reason for r in rejects) == {"no_title": 2, "item_id_not_a_number": 2}
