@@ -23,26 +23,25 @@ from kestrel.session import shared_dir
 _OFFSET_BITS = 33
 
 
-def _in_order(df: DataFrame, order: list[Column]) -> DataFrame:
-    """``df`` sorted over all partitions and checkpointed, with ``_part`` and ``_offset``: where each row lies."""
-    shared_dir(df.sparkSession)
-    tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
-    part = F.shiftright(F.col("_mid"), _OFFSET_BITS)
-    return tagged.withColumn("_part", part).withColumn("_offset", F.col("_mid") - F.shiftleft(part, _OFFSET_BITS)).drop("_mid")
-
-
-def _with_start(ordered: DataFrame, amount: Column) -> DataFrame:
-    """``ordered`` plus ``_start``: the sum of ``amount`` over all partitions before the row's own."""
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    amounts = ordered.groupBy("_part").agg(F.sum(amount).alias("_n"))
-    starts = amounts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
-    return ordered.join(F.broadcast(starts), "_part")
-
-
 def global_position(df: DataFrame, order: list[Column], name: str = "pos") -> DataFrame:
     """``df`` plus column ``name`` = 1-based position in ``order`` (ties in any order)."""
-    placed = _with_start(_in_order(df, order), F.lit(1))
-    return placed.withColumn(name, F.col("_start") + F.col("_offset") + 1).drop("_part", "_offset", "_start")
+    shared_dir(df.sparkSession)
+    tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    tagged = tagged.checkpoint(eager=True)
+    part = F.shiftright(F.col("_mid"), _OFFSET_BITS)
+    offset_in_part = F.col("_mid") - F.shiftleft(part, _OFFSET_BITS)
+    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    starts = counts.select(
+        "_part",
+        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
+        .alias("_start"),
+    ).fillna(0, subset=["_start"])
+    return (
+        tagged.withColumn("_part", part)
+        .join(F.broadcast(starts), "_part")
+        .withColumn(name, F.col("_start") + offset_in_part + 1)
+        .drop("_part", "_start", "_mid")
+    )
 
 
 def running_count(df: DataFrame, order: list[Column], flag: Column, name: str) -> DataFrame:
@@ -50,10 +49,16 @@ def running_count(df: DataFrame, order: list[Column], flag: Column, name: str) -
 
     ``order`` must tell all rows apart.  Each partition counts its own rows and adds what the ones before hold.
     """
-    counted = _in_order(df.withColumn("_flag", F.coalesce(flag, F.lit(False)).cast("long")), order)
-    so_far = Window.partitionBy("_part").orderBy("_offset").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    placed = _with_start(counted, F.col("_flag"))
-    return placed.withColumn(name, F.col("_start") + F.sum("_flag").over(so_far)).drop("_part", "_offset", "_start", "_flag")
+    shared_dir(df.sparkSession)
+    flagged = df.withColumn("_flag", F.coalesce(flag, F.lit(False)).cast("long"))
+    tagged = flagged.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    tagged = tagged.withColumn("_part", F.shiftright("_mid", _OFFSET_BITS))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = tagged.groupBy("_part").agg(F.sum("_flag").alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    so_far = Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    counted = tagged.join(F.broadcast(starts), "_part").withColumn(name, F.col("_start") + F.sum("_flag").over(so_far))
+    return counted.drop("_part", "_start", "_mid", "_flag")
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank_name: str = "rank") -> DataFrame:
