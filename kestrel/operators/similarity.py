@@ -137,6 +137,60 @@ def item_similarities(ratings: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS)
     )
 
 
+SUMS = ["sxy", "sxx", "syy", "strength"]
+
+
+def similarity_sums(ratings: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """:func:`item_similarities` plus the sums behind each score, which later ratings can be added to."""
+    pairs = weighted_pairs(ratings, block_rows)
+    sums = pairs.groupBy("item_a", "item_b").agg(*_score_sums(pairs, "rating_a", "rating_b"))
+    return sums.withColumn("score", _cosine(F.col("sxy"), F.col("sxx"), F.col("syy")))
+
+
+def added_pairs(old: DataFrame, new: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """The rows of :func:`weighted_pairs` over ``old`` and ``new`` ratings together that use a new one.
+
+    Only users with new ratings are looked at, and two old ratings never meet.
+    """
+    rated, columns = new.filter(F.col("rating").isNotNull()), ["user_id", "item_id", "rating"]
+    earlier = old.select(columns).join(rated.select("user_id").distinct(), "user_id", "left_semi")
+    ratings = earlier.withColumn("fresh", F.lit(False)).unionByName(rated.select(columns).withColumn("fresh", F.lit(True)))
+    counted = ratings.filter(F.col("rating").isNotNull()).groupBy(*columns, "fresh").agg(F.count(F.lit(1)).alias("m"))
+    rows = _with_blocks(ratings, counted, block_rows)
+    left = rows.filter("fresh").select(
+        "user_id", F.col("block").alias("cell_x"), _all_blocks().alias("cell_y"),
+        F.struct(F.col("item_id").alias("item"), "rating").alias("x"), F.col("m").alias("m_x"))
+    right = rows.select(
+        "user_id", _all_blocks().alias("cell_x"), F.col("block").alias("cell_y"),
+        F.struct(F.col("item_id").alias("item"), "rating").alias("y"), F.col("m").alias("m_y"), "fresh")
+    # Two new ratings meet twice, once from either side; one of the two is kept.
+    once = (F.col("x.item") < F.col("y.item")) | ((F.col("x.item") > F.col("y.item")) & ~F.col("fresh"))
+    a, b = F.least("x", "y"), F.greatest("x", "y")
+    return left.join(right, ["user_id", "cell_x", "cell_y"]).where(once).select(
+        "user_id", a["item"].alias("item_a"), b["item"].alias("item_b"), a["rating"].alias("rating_a"),
+        b["rating"].alias("rating_b"), (F.col("m_x") * F.col("m_y")).alias("m"))
+
+
+def updated_similarities(saved: DataFrame, old: DataFrame, new: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+    """:func:`similarity_sums` of ``old`` and ``new`` ratings together, from ``saved``, those of the old ones.
+
+    ``old_score`` and ``old_strength`` are what an item pair had before: null and 0 for a new one, and
+    both null where no new rating touches the pair.  The sums of whole and half stars are exact, so
+    ratings added in several runs give the same scores as all at once.
+    """
+    pairs = added_pairs(old, new, block_rows)
+    added = pairs.groupBy("item_a", "item_b").agg(*_score_sums(pairs, "rating_a", "rating_b"))
+    added = added.select("item_a", "item_b", *[F.col(c).alias(f"added_{c}") for c in SUMS])
+    before = saved.select("item_a", "item_b", *SUMS, F.col("score").alias("before"))
+    joined = before.join(added, ["item_a", "item_b"], "full")
+    touched = F.col("added_strength").isNotNull()
+    return joined.select(
+        "item_a", "item_b", *[(F.coalesce(c, F.lit(0)) + F.coalesce(f"added_{c}", F.lit(0))).alias(c) for c in SUMS],
+        F.when(touched, F.col("before")).alias("old_score"),
+        F.when(touched, F.coalesce("strength", F.lit(0))).cast("long").alias("old_strength"),
+    ).withColumn("score", _cosine(F.col("sxy"), F.col("sxx"), F.col("syy")))
+
+
 def item_neighbours(ratings: DataFrame, item_id: int) -> DataFrame:
     """``(item_id, score, strength)`` for every item co-rated with ``item_id``.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kestrel.operators import popularity
+from kestrel.operators import item_scores, popularity
 from kestrel.session import output_dir
 from kestrel.sources import loaders
 from kestrel.sources.sinks import mark_complete
@@ -27,7 +27,7 @@ def titles_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_ratings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate rating events (rating present and within 1..5) and write the clean table and a
-    quarantine with a reason, in one pass, into a new run folder.  Returns the clean rows."""
+    quarantine with a reason into a new run folder.  Returns the clean rows."""
     path = output_dir(spark, "load_ratings", out_dir)
     tagged = loaders.check_ratings(ratings_table(spark, tables_dir))
     loaders.write_checked(tagged, loaders.RATING_COLUMNS, path)
@@ -117,6 +117,12 @@ def rating_stats_by_item(spark: SparkSession, tables_dir: str, min_count: int =
     return popularity.rating_stats_by_item(ratings_table(spark, tables_dir), titles_table(spark, tables_dir), min_count)
 
 
+def fair_item_ranking(spark: SparkSession, tables_dir: str, reg: float = 10.0) -> DataFrame:
+    """Items by how well they are liked, whatever habits their raters have; few ratings move a score less."""
+    valid = loaders.valid_rows(loaders.check_ratings(ratings_table(spark, tables_dir)), loaders.RATING_COLUMNS)
+    return item_scores.fair_item_ranking(valid, titles_table(spark, tables_dir), reg)
+
+
 RATING_STATS_BY_ITEM_SQL = f"""
 WITH {_TITLES_CTE},
 stats AS (

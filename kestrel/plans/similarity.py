@@ -175,6 +175,56 @@ def write_item_similarities(spark: SparkSession, tables_dir: str, out_dir: str |
     return spark.read.parquet(path)
 
 
+def saved_similarities(spark: SparkSession, path: str) -> DataFrame:
+    """The similarity matrix that :func:`update_item_similarities` saved in ``path``."""
+    return spark.read.parquet(path).select("item_a", "item_b", "score", "strength")
+
+
+def update_item_similarities(
+    spark: SparkSession, tables_dir: str, since: str = "2025-12-01 00:00:00+00:00", until: str | None = None,
+    saved: str | None = None, out_dir: str | None = None,
+) -> DataFrame:
+    """Add the ratings from ``since`` on, and before ``until``, to a saved similarity matrix, and return the item
+    pairs they change, with score and strength before and after.
+
+    ``saved`` is the folder ``matrix`` of an earlier run that covers all ratings before ``since``.  Without one,
+    that matrix is computed and saved first.  The updated matrix is in the folder ``matrix`` of this run.
+    """
+    path = output_dir(spark, "update_item_similarities", out_dir)
+    ratings, start = ratings_table(spark, tables_dir), F.lit(since).cast("timestamp")
+    old, new = ratings.filter(F.col("rated_at") < start), ratings.filter(F.col("rated_at") >= start)
+    if until:
+        new = new.filter(F.col("rated_at") < F.lit(until).cast("timestamp"))
+    if saved is None:
+        saved = f"{path}/before"
+        write_table(similarity.similarity_sums(old), saved)
+    updated = similarity.updated_similarities(spark.read.parquet(saved), old, new)
+    write_table(updated, f"{path}/matrix", sort_by=["item_a", "item_b"])
+    mark_complete(spark, path)
+    return spark.read.parquet(f"{path}/matrix").filter(F.col("old_strength").isNotNull()).select(
+        "item_a", "item_b", "score", "strength", "old_score", "old_strength")
+
+
+UPDATE_ITEM_SIMILARITIES_SQL = """
+WITH rated AS (
+  SELECT user_id, item_id, rating, rated_at >= TIMESTAMPTZ '{since}' AS fresh FROM movie_ratings WHERE rating IS NOT NULL
+),
+pairs AS (
+  SELECT a.item_id AS item_a, b.item_id AS item_b, a.rating AS x, b.rating AS y, a.fresh OR b.fresh AS fresh
+  FROM rated a JOIN rated b ON a.user_id = b.user_id AND a.item_id < b.item_id
+),
+sums AS (
+  SELECT item_a, item_b, sqrt(sum(x * x)) * sqrt(sum(y * y)) AS norm, sum(x * y) AS sxy, count(*) AS strength,
+         sqrt(sum(x * x) FILTER (NOT fresh)) * sqrt(sum(y * y) FILTER (NOT fresh)) AS old_norm,
+         sum(x * y) FILTER (NOT fresh) AS old_sxy, count(*) FILTER (NOT fresh) AS old_strength
+  FROM pairs GROUP BY item_a, item_b
+)
+SELECT item_a, item_b, CASE WHEN norm = 0 THEN 0 ELSE sxy / norm END AS score, strength,
+       CASE WHEN old_norm = 0 THEN 0 ELSE old_sxy / old_norm END AS old_score, old_strength
+FROM sums WHERE strength > old_strength
+"""
+
+
 def report_lines(ranked: DataFrame, item_title: str | None, item_id: int) -> list[str]:
     """A titled text report of a :func:`similar_items` result (at most ``k`` rows)."""
     header = f"Top similar items for {item_title if item_title is not None else item_id}:"
