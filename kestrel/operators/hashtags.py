@@ -10,9 +10,10 @@ of a bot is combined map-side – a running sum over each tag's sorted change po
 count of every window, constant between consecutive change points.  Each constant segment is
 then expanded into its window rows inside the task that owns it.
 
-The shuffle carries at most two rows per occurrence before combining, and the per-tag running
-sum sorts at most two rows per distinct second of the feed, a number bounded by the time span,
-not by the volume of posts.  Output rows are generated without any further shuffle.
+The axis is cut into blocks of windows.  An occurrence whose windows lie in two blocks is counted
+in both, so every block starts from zero and no task sums a tag's whole history.  The shuffle
+carries about two rows per occurrence before combining, and a running sum sorts at most two rows
+per window of its block, however many posts there are.
 """
 
 from __future__ import annotations
@@ -51,32 +52,42 @@ def _micros(seconds: int) -> int:
     return int(seconds) * MICROS
 
 
-def window_segments(
-    tags: DataFrame, length_seconds: int = 300, slide_seconds: int = 1, ts: str = "received_at"
-) -> DataFrame:
-    """``(hashtag, k_from, k_to, n)``: runs of consecutive window indexes ``k_from..k_to - 1``
-    in which a tag has the same count ``n > 0`` (window ``k`` starts at ``k × slide``)."""
-    length, slide = _micros(length_seconds), _micros(slide_seconds)
+def _change_points(tags: DataFrame, length_seconds: int, slide_seconds: int, ts: str, block_windows: int) -> DataFrame:
+    """``(hashtag, block, k, d)``: by how much a tag's count changes at window ``k``, counted from zero in each block."""
+    length, slide, size = _micros(length_seconds), _micros(slide_seconds), F.lit(block_windows)
     t = F.unix_micros(F.col(ts))
-    first = F.floor((t - F.lit(length)) / F.lit(slide)).cast("long") + 1
-    last = F.floor(t / F.lit(slide)).cast("long")
-    changes = tags.select(
-        "hashtag",
-        F.explode(F.array(
-            F.struct(first.alias("k"), F.lit(1).cast("long").alias("d")),
-            F.struct((last + 1).alias("k"), F.lit(-1).cast("long").alias("d")),
-        )).alias("c"),
-    ).select("hashtag", "c.k", "c.d")
-    points = changes.groupBy("hashtag", "k").agg(F.sum("d").alias("d"))
-    by_tag = Window.partitionBy("hashtag").orderBy("k")
+    spans = tags.select(
+        "hashtag", (F.floor((t - F.lit(length)) / F.lit(slide)) + 1).cast("long").alias("first"),
+        F.floor(t / F.lit(slide)).cast("long").alias("last"))
+    blocks = F.sequence(F.floor(F.col("first") / size).cast("long"), F.floor(F.col("last") / size).cast("long"))
+    one = F.lit(1).cast("long")
+    changes = spans.select("*", F.explode(blocks).alias("block")).select("hashtag", "block", F.inline(F.array(
+        F.struct(F.greatest("first", F.col("block") * size).alias("k"), one.alias("d")),
+        F.struct((F.col("last") + 1).alias("k"), (-one).alias("d")))))
+    # The end of a block ends every count in it.
+    inside = changes.filter(F.col("k") < (F.col("block") + 1) * size)
+    return inside.groupBy("hashtag", "block", "k").agg(F.sum("d").alias("d"))
+
+
+def _segments(points: DataFrame, block_windows: int, *keys: str) -> DataFrame:
+    by_tag = Window.partitionBy(*keys, "hashtag").orderBy("k")
     return points.select(
-        "hashtag",
-        F.col("k").alias("k_from"),
-        F.lead("k").over(by_tag).alias("k_to"),
+        *keys, "hashtag", F.col("k").alias("k_from"),
+        F.coalesce(F.lead("k").over(by_tag), (F.col("block") + 1) * F.lit(block_windows)).alias("k_to"),
         F.sum("d").over(by_tag.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("n"),
     ).filter(F.col("n") > 0)
 
 
+def window_segments(
+    tags: DataFrame, length_seconds: int = 300, slide_seconds: int = 1, ts: str = "received_at", block_windows: int = 86_400
+) -> DataFrame:
+    """``(block, hashtag, k_from, k_to, n)``: runs of consecutive window indexes ``k_from..k_to - 1``
+    in which a tag has the same count ``n > 0`` (window ``k`` starts at ``k × slide``).
+
+    Each block of ``block_windows`` windows is counted on its own, so a tag's history spreads over many tasks."""
+    return _segments(_change_points(tags, length_seconds, slide_seconds, ts, block_windows), block_windows, "block")
+
+
 def _with_times(rows: DataFrame, length_seconds: int, slide_seconds: int) -> DataFrame:
     length, slide = _micros(length_seconds), _micros(slide_seconds)
     return rows.withColumn("window_start", F.timestamp_micros(F.col("k") * F.lit(slide))).withColumn(
@@ -100,32 +111,18 @@ def trending_from_tags(
 ) -> DataFrame:
     """:func:`trending` computed from hashtag occurrences without shuffling window rows.
 
-    The constant-count segments of :func:`window_segments` are cut at fixed blocks of
-    ``block_windows`` consecutive windows and shuffled by block – a few rows per segment –
-    (into an explicit number of partitions, so that adaptive execution does not merge the
-    small segment shuffle into a few tasks), then expanded into window rows and ranked inside
-    the block's task: ranking by
-    ``(block, window)`` is satisfied by the block partitioning, so the (window, tag) rows,
-    by far the largest intermediate, never cross the network.  A block holds the rows of a
-    fixed span of time, one per tag active in each of its windows.
+    Change points are dealt by block of ``block_windows`` consecutive windows (into an explicit number
+    of partitions, so that adaptive execution does not merge the small shuffle into a few tasks).  There
+    they become counts, are expanded into window rows and ranked, so these rows, by far the most, never
+    cross the network.  A task holds the tags active in a block, however many posts name them; smaller
+    blocks make smaller tasks and copy more change points.
     """
-    b = F.lit(block_windows)
-    segments = window_segments(tags, length_seconds, slide_seconds, ts).withColumn("k_last", F.col("k_to") - 1)
-    per_block = segments.select(
-        "hashtag", "n", "k_from", "k_last",
-        F.explode(F.sequence(F.floor(F.col("k_from") / b).cast("long"), F.floor(F.col("k_last") / b).cast("long")))
-        .alias("block"),
-    ).repartition(2 * tags.sparkSession.sparkContext.defaultParallelism, "block")
-    rows = per_block.select(
-        "hashtag", "n", "block",
-        F.explode(F.sequence(F.greatest("k_from", F.col("block") * b), F.least("k_last", F.col("block") * b + b - 1)))
-        .alias("k"),
-    )
+    partitions = max(int(tags.sparkSession.conf.get("spark.sql.shuffle.partitions")), 16)
+    points = _change_points(tags, length_seconds, slide_seconds, ts, block_windows).repartition(partitions, "block")
+    rows = _segments(points, block_windows, "block").select("hashtag", "n", "block", F.explode(F.sequence("k_from", F.col("k_to") - 1)).alias("k"))
     order = Window.partitionBy("block", "k").orderBy(F.desc("n"), F.asc("hashtag"))
     ranked = rows.withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= k)
-    return _with_times(ranked, length_seconds, slide_seconds).select(
-        "window_start", "window_end", "rank", "hashtag", "n"
-    )
+    return _with_times(ranked, length_seconds, slide_seconds).select("window_start", "window_end", "rank", "hashtag", "n")
 
 
 def trending(counts: DataFrame, k: int = 10) -> DataFrame:

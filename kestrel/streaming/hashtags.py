@@ -30,6 +30,8 @@ from kestrel.sources.sinks import glob_paths
 from kestrel.sources.tables import POST_SCHEMA, table_path
 
 DEFAULT_DELAY_SECONDS = 10
+# Separate counts that the posts of one hashtag are spread over.
+TAG_PARTS = 4
 
 
 def read_post_stream(
@@ -91,7 +93,7 @@ _STATE_SCHEMA = "k_next long, acc long, ks array<long>, ds array<long>"
 
 
 def _window_counter(length: int, slide: int):
-    """The per-hashtag state function of :func:`window_counts_stream` (times in microseconds).
+    """The state function, per hashtag and part of its posts, of :func:`window_counts_stream` (times in microseconds).
 
     State: ``k_next``, the first window index not yet emitted; ``acc``, the tag's count in
     window ``k_next`` before the change points still held; and the change points ``(ks, ds)``
@@ -104,7 +106,7 @@ def _window_counter(length: int, slide: int):
     """
 
     def update(key, batches, state):
-        (tag,) = key
+        tag = key[0]
         if state.exists:
             k_next, acc, ks, ds = state.get
             points = dict(zip(ks, ds))
@@ -159,6 +161,9 @@ def window_counts_stream(
     """Streaming ``(window_start, window_end, hashtag, n)`` of closed windows, each emitted
     once, when the watermark on arrival time has passed its end.
 
+    The posts of a hashtag are counted in ``TAG_PARTS`` parts, so a hot tag keeps several tasks
+    busy; a window has up to as many rows for it, all in one micro-batch, whose ``n`` add up.
+
     Copies are dropped on ``(post_id, received_at)``, state that expires with the lateness
     delay.  Counting keeps, per hashtag, only the change points of its open windows – at most
     two per slide step of the window length plus the delay, however busy the tag – instead of
@@ -166,11 +171,12 @@ def window_counts_stream(
     """
     tags = distinct_post_stream(posts, delay_seconds).select(
         F.explode(hashtag_tokens(F.col("text"))).alias("hashtag"),
+        F.pmod(F.xxhash64("post_id"), F.lit(TAG_PARTS)).alias("part"),
         F.unix_micros("received_at").alias("t"),
         "received_at",
     )
     length, slide = length_seconds * MICROS, slide_seconds * MICROS
-    segments = tags.groupBy("hashtag").applyInPandasWithState(
+    segments = tags.groupBy("hashtag", "part").applyInPandasWithState(
         _window_counter(length, slide), _SEGMENT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout,
     )
     windows = segments.select("hashtag", "n", F.explode(F.sequence("k_from", "k_to")).alias("k"))
@@ -197,7 +203,8 @@ def run_trending_stream(
         # ignored by the reader.
         if glob_paths(spark, f"{sink_dir}/batch={batch_id}/attempt=*/_SUCCESS"):
             return
-        trending(batch, k).write.parquet(f"{sink_dir}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+        summed = batch.groupBy("window_start", "window_end", "hashtag").agg(F.sum("n").alias("n"))
+        trending(summed, k).write.parquet(f"{sink_dir}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
     return (
         counts.writeStream.outputMode("append")

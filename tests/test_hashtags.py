@@ -47,6 +47,19 @@ def test_window_counts_match_brute_force(spark):
         assert got == dict(_brute(events, length, slide))
 
 
+def test_blocks_of_any_size_give_the_same_counts(spark):
+    rng = random.Random(2)
+    rows = [(i, EPOCH + dt.timedelta(seconds=rng.randint(-500, 500)), rng.choice(["#x", "#y"])) for i in range(60)]
+    tags = ops.extract_hashtags(_posts(spark, rows))
+    expected = _brute([((t - EPOCH) // dt.timedelta(microseconds=1), tag) for _, t, tag in rows], 60, 7)
+    for block in (1, 5, 1000):
+        found = Counter()
+        for r in ops.window_segments(tags, 60, 7, block_windows=block).collect():
+            assert r.k_from // block == (r.k_to - 1) // block == r.block
+            found.update({(k, r.hashtag): r.n for k in range(r.k_from, r.k_to)})
+        assert found == expected
+
+
 def test_trending_ranks_by_count_then_tag(spark):
     counts = spark.createDataFrame(
         [(EPOCH, EPOCH, "#b", 2), (EPOCH, EPOCH, "#a", 2), (EPOCH, EPOCH, "#c", 5), (EPOCH, EPOCH, "#d", 1)],
