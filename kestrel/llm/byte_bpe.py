@@ -3,7 +3,9 @@
 Texts are split by the tokenizer's pattern, and the distinct pieces of a batch are merged by one
 recursive query: each round joins token pairs with the merge table and contracts every piece's
 leftmost pair of lowest rank, until no pair merges.  Pieces repeat across documents, so a bounded
-cache in each Python worker keeps their ids.  Token ids travel as binary columns of little-endian
+cache in each Python worker keeps their ids.  A round copies its piece, so a piece of more than
+``LONG_PIECE`` bytes, such as a page of letters without a break, is contracted in the same order
+with a heap instead, in near-linear time.  Token ids travel as binary columns of little-endian
 unsigned 32-bit integers.
 """
 
@@ -13,6 +15,7 @@ import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import islice, pairwise
 
 import duckdb
@@ -28,6 +31,7 @@ from kestrel.llm.tables import read_table
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CACHED_PIECES = 300_000
+LONG_PIECE = 1000
 _SLICE_BYTES = 1_000_000
 _NO_MERGE = 2**31 - 1
 
@@ -71,6 +75,31 @@ def _slices(column: pa.Array) -> Iterator[pa.Array]:
     return (column[a:b] for a, b in pairwise([0, *cuts.tolist(), len(column)]) if a < b)
 
 
+def merge_long(raw: bytes, ranks: dict[bytes, int]) -> bytes:
+    """Ids of one piece: the leftmost pair of lowest rank is contracted until no pair merges."""
+    size = len(raw)
+    # A token starts at i and ends where the next one starts; contracted starts have no end.
+    end, before = list(range(1, size + 1)), list(range(-1, size - 1))
+
+    def rank(i: int) -> int | None:
+        return ranks.get(raw[i:end[end[i]]]) if i >= 0 and end[i] and end[i] < size else None
+
+    pairs = [(r, i) for i in range(size) if (r := rank(i)) is not None]
+    heapify(pairs)
+    while pairs:
+        best, i = heappop(pairs)
+        if rank(i) != best:
+            continue
+        gone = end[i]
+        end[i], end[gone] = end[gone], 0
+        if end[i] < size:
+            before[end[i]] = i
+        for start in (before[i], i):
+            if (r := rank(start)) is not None:
+                heappush(pairs, (r, start))
+    return np.array([ranks[raw[i:e]] for i, e in enumerate(end) if e], "<u4").tobytes()
+
+
 class _Codec:
     """Merge table, vocabulary and piece cache of one rank file, for one Python worker."""
 
@@ -101,6 +130,8 @@ class _Codec:
             raw = piece.encode()
             if raw in self.ranks:
                 self.pieces[piece] = self.ranks[raw].to_bytes(4, "little")
+            elif len(raw) > LONG_PIECE:
+                self.pieces[piece] = merge_long(raw, self.ranks)
             else:
                 todo.append((piece, raw))
         if not todo:
