@@ -11,12 +11,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.tables import read_table
+from kestrel.session import shared_dir
 
 # 1: the token counts, 0: it is skipped.  Any 13 aligned tokens of which 2 differ share a seed.
 MASKS = ("110111", "101101011")
 OVERLAP_WORDS = 13
 SIMILARITY = 0.8
 MAX_BROADCAST_SEEDS = 1_000_000
+MAX_BROADCAST_HITS = 1_000_000
 
 
 def tokens(text: Column) -> Column:
@@ -29,13 +31,13 @@ def _seeds(df: DataFrame, words: str, masks: tuple[str, ...]) -> DataFrame:
     """One row per mask and token position: the other columns of ``df``, ``seed`` and ``start``."""
     rest = [c for c in df.columns if c != words]
     hashed = df.withColumn(words, F.transform(words, lambda word: F.xxhash64(word)))
-    span = max(map(len, masks))
+    span = min(map(len, masks))
     picks = ", ".join(
         f"xxhash64({m}, {', '.join(f'get({words}, i + {k})' for k, bit in enumerate(mask) if bit == '1')})"
         for m, mask in enumerate(masks)
     )
     # A window at the end may be shorter than a mask; nulls then stand for the missing tokens.
-    starts = f"filter(sequence(0, greatest(size({words}) - {min(map(len, masks))}, 0)), i -> size({words}) >= {span})"
+    starts = f"filter(sequence(0, greatest(size({words}) - {span}, 0)), i -> size({words}) >= {span})"
     seeds = F.expr(f"flatten(transform({starts}, i -> array({picks})))")
     placed = hashed.select(*rest, F.posexplode(seeds).alias("_at", "seed"))
     return placed.select(*rest, "seed", F.expr(f"_at div {len(masks)}").cast("int").alias("start"))
@@ -43,15 +45,15 @@ def _seeds(df: DataFrame, words: str, masks: tuple[str, ...]) -> DataFrame:
 
 def _aligned_words(overlap: int, similarity: float) -> tuple[Column, Column]:
     """Running count (to be kept as ``_sums``) of the tokens that ``item_words`` and ``doc_words``
-    share when shifted by ``shift``, and their number: 0 unless some ``overlap`` aligned tokens
-    reach the similarity."""
+    share when shifted by ``shift``, and their number: 0 unless some ``overlap`` aligned tokens, or
+    all of a shorter item, reach the similarity."""
     same = F.expr("transform(item_words, (word, i) -> if(i + shift >= 0 and get(doc_words, i + shift) = word, 1, 0))")
     running = F.aggregate(
         same, F.array(F.lit(0)), lambda sums, hit: F.concat(sums, F.array(F.element_at(sums, -1) + F.coalesce(hit, F.lit(0)))))
-    least = f"ceil({similarity} * {overlap})"
+    length = F.least(F.lit(overlap), F.size("item_words"))
     reached = F.exists(
-        F.expr(f"sequence({overlap}, greatest(size(item_words), {overlap}))"),
-        lambda end: F.get(F.col("_sums"), end) - F.get(F.col("_sums"), end - overlap) >= F.expr(least))
+        F.sequence(length, F.size("item_words")),
+        lambda end: F.get(F.col("_sums"), end) - F.get(F.col("_sums"), end - length) >= F.ceil(F.lit(similarity) * length))
     return running, F.when(reached, F.element_at("_sums", -1)).otherwise(0)
 
 
@@ -63,22 +65,29 @@ def benchmark_overlaps(
 
     They overlap if some ``overlap`` consecutive tokens of the item stand in the document with at
     least ``similarity`` of them equal, without insertions.  The best alignment is reported.
-    Items with fewer tokens than ``overlap`` and null or empty texts overlap with nothing.  Rows
-    of the same id and text are reported once; ``benchmark`` has columns ``item_id`` and ``text``.
+    A shorter item has to stand there as a whole.  Items with fewer tokens than the shortest mask, and
+    null or empty texts, overlap with nothing.  Rows of the same id and text are reported once;
+    ``benchmark`` has columns ``item_id`` and ``text``.
     """
     key = F.xxhash64(F.col(id_col), F.col(text_col)).alias("_doc")
-    doc_words = docs.select(F.col(id_col).alias("_id"), key, tokens(F.col(text_col)).alias("doc_words"))
-    items = benchmark.select("item_id", tokens(F.col("text")).alias("item_words")).filter(F.size("item_words") >= overlap)
+    shared_dir(docs.sparkSession)
+    keyed = docs.select(F.col(id_col).alias("_id"), key, F.col(text_col).alias("_text"))
+    doc_words = tokens(F.col("_text")).alias("doc_words")
+    items = benchmark.select("item_id", tokens(F.col("text")).alias("item_words")).filter(
+        F.size("item_words") >= min(overlap, *map(len, masks)))
     item_seeds = _seeds(items, "item_words", masks).withColumnRenamed("start", "item_start").distinct()
     if item_seeds.count() <= MAX_BROADCAST_SEEDS:
         item_seeds = F.broadcast(item_seeds)
     hits = (
-        _seeds(doc_words.drop("_id"), "doc_words", masks).join(item_seeds, "seed")
-        .select("_doc", "item_id", (F.col("start") - F.col("item_start")).alias("shift")).distinct()
+        _seeds(keyed.select("_doc", doc_words), "doc_words", masks).join(item_seeds, "seed")
+        .select("_doc", "item_id", (F.col("start") - F.col("item_start")).alias("shift")).distinct().checkpoint()
     )
+    # Few documents share a seed with the benchmark, as a rule: then only their texts are read again, and none is moved.
+    if hits.count() <= MAX_BROADCAST_HITS:
+        hits = F.broadcast(hits)
     running, matched = _aligned_words(overlap, similarity)
     compared = (
-        hits.join(doc_words, "_doc").join(items, "item_id")
+        keyed.join(hits, "_doc").select("_id", "_doc", "item_id", "shift", doc_words).join(items, "item_id")
         .withColumn("_sums", running).withColumn("matched_words", matched).filter("matched_words > 0")
     )
     best = F.max(F.struct("matched_words", F.size("item_words").alias("item_words"),

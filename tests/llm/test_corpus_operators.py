@@ -55,6 +55,20 @@ def test_encoding_matches_the_tokenizer_library_and_decodes(docs, empty):
     assert byte_bpe.with_token_ids(empty).count() == 0
 
 
+def test_long_pieces_have_the_ids_of_the_tokenizer_library():
+    ranks = {base64.b64decode(t): int(r) for t, r in map(bytes.split, byte_bpe.read_ranks().splitlines())}
+    library = tiktoken.Encoding("ranks", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    draw = random.Random(4)
+    codec = byte_bpe._Codec(byte_bpe.read_ranks())
+    for letters, n in (("abcdehinorst", 20_000), ("a", 5_000), ("ab", 5_000), ("éüñ漢字のがк", 3_000), ("theration", 900)):
+        piece = "".join(draw.choice(letters) for _ in range(n))
+        expected = library.encode_ordinary(piece)
+        assert np.frombuffer(byte_bpe.merge_long(piece.encode(), ranks), "<u4").tolist() == expected
+        assert np.frombuffer(codec.encode([piece])[0], "<u4").tolist() == expected
+    long = "".join(draw.choice("abcdehinorst") for _ in range(200_000))
+    assert codec.decode(codec.encode([long])) == [long.encode()]
+
+
 def test_packing_loses_no_token(docs, empty):
     ranks, parts, length = byte_bpe.read_ranks(), {}, 256
     for row in packing.pack_documents(docs.filter("doc_id != 7"), length=length).collect():
@@ -161,6 +175,27 @@ def test_benchmark_passages_survive_substitutions(spark, docs, empty):
     assert decontamination.drop_contaminated(empty, benchmark).count() == 0
 
 
+def test_short_benchmark_items_are_found_whole(spark):
+    # Made-up items of 5 to 12 words, copied into longer texts, cut short by one third, or alone.
+    items = {n: _words(n, n) for n in range(5, 13)}
+    rows = [(n, f"{_words(50 + n, 30)} {text} {_words(70 + n, 30)}") for n, text in items.items()]
+    rows += [(100 + n, text) for n, text in items.items()]
+    rows += [(200 + n, " ".join(text.split()[: 2 * n // 3]) + " " + _words(90 + n, 20)) for n, text in items.items()]
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = decontamination.benchmark_overlaps(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(n + more, n) for n in range(6, 13) for more in (0, 100)}
+
+
+def test_hits_too_many_to_broadcast_give_the_same_overlaps(spark, monkeypatch):
+    item = _words(1, 20)
+    docs = spark.createDataFrame([(i, f"{_words(i, 10)} {item}" if i % 2 else _words(i, 40)) for i in range(20)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    broadcast = decontamination.benchmark_overlaps(docs, benchmark).collect()
+    monkeypatch.setattr(decontamination, "MAX_BROADCAST_HITS", 0)
+    assert sorted(decontamination.benchmark_overlaps(docs, benchmark).collect()) == sorted(broadcast)
+    assert {r.doc_id for r in broadcast} == set(range(1, 20, 2))
+
+
 def test_archives_give_back_every_page(spark, out_dir):
     page = "<p>" + "x" * 200
     rows = [(3, "http://a/3", page), (1, "http://a/1\n", page), (2, None, None), (4, "u", "short"), (5, "u", "short"), (None, "u", page), (6, "u", "é" * 99)]
