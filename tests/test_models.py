@@ -46,6 +46,15 @@ def test_als_invariants(spark):
     assert train["n_dropped"] == 0 and train["rmse"] < baseline
 
 
+def test_als_blocks_follow_the_ratings_not_the_shuffle_partitions(spark):
+    rows = [(u, i, 3.0) for u in range(20) for i in range(10)]
+    model = recommend.fit_als(spark.createDataFrame(rows, "user_id long, item_id long, rating double"), rank=2, max_iter=2)
+    assert model.userFactors.rdd.getNumPartitions() == 2
+    cores = spark.sparkContext.defaultParallelism
+    assert recommend.factor_blocks(spark, 5_000_000) == cores
+    assert recommend.factor_blocks(spark, 16_000_000 * cores + 1) == cores + 1
+
+
 def test_evaluate_counts_unknown_ids_as_dropped(spark):
     rows = [(u, i, 3.0, None) for u in range(1, 6) for i in range(1, 6)]
     ratings = spark.createDataFrame(rows, "user_id long, item_id long, rating double, rated_at timestamp")
