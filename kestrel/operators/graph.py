@@ -6,7 +6,7 @@ several lines.  Edges are directed, one per listed neighbour, repeats and self-l
 Breadth-first search runs as a short driver loop over DataFrames: the pre-aggregated edges are
 laid out once, hash-partitioned by source and a destination salt and persisted, and each level
 semi-joins the frontier to them on those keys, so only the frontier moves while the edges stay
-put (a hub's edges are spread over several partitions by the salt).  Each level's newly reached vertices are checkpointed to the shared folder, so every
+put (a hub's edges are spread over several partitions by the salt; other vertices have one salt).  Each level's newly reached vertices are checkpointed to the shared folder, so every
 vertex is written once, the visited set is a union of flat checkpoints, and a lost executor
 costs one level, not the whole search.
 Only one small number per level (a hit count, or whether the frontier is empty) reaches the
@@ -16,15 +16,16 @@ partial aggregate, so they are combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kestrel.operators.hubs import every_salt, salt_count, salt_of
 from kestrel.operators.ranking import top_k
 from kestrel.session import shared_dir
 
 DEFAULT_NAME = "Nobody"
-# Partitions a vertex's out-edges are spread over during a search (see _search_edges).
+# Partitions a hub's out-edges are spread over during a search (see _search_edges).
 DEFAULT_SALTS = 8
 
 _VISITED_SCHEMA = T.StructType([
@@ -125,21 +126,20 @@ def edge_multiset(adjacency: DataFrame) -> DataFrame:
     return graph_edges(adjacency).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
 
 
-def _search_edges(edges: DataFrame, salts: int) -> DataFrame:
+def _search_edges(edges: DataFrame, salts: Column) -> DataFrame:
     """Edges laid out once for a search: hash-partitioned by ``(src, salt)`` and persisted,
-    where ``salt`` comes from the destination, so a hub's edges spread over ``salts``
+    where ``salt`` comes from the destination, so a hub's edges spread over several
     partitions.  A level then joins on ``(src, salt)``: the edges keep their partitioning and
     only the frontier (one row per vertex and salt) moves."""
     partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = edges.withColumn("salt", F.pmod(F.xxhash64("dst"), F.lit(salts)).cast("int"))
-    return salted.repartition(partitions, "src", "salt").persist()
+    return edges.select("*", salt_of("dst", salts)).repartition(partitions, "src", "salt").persist()
 
 
-def _frontier(vertices: DataFrame, salts: int, *columns: str) -> DataFrame:
-    return vertices.select(*columns, F.col("hero_id").alias("src"), F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"))
+def _frontier(vertices: DataFrame, salts: Column, *columns: str) -> DataFrame:
+    return vertices.select(*columns, F.col("hero_id").alias("src")).select("*", every_salt(salts))
 
 
-def _level(edges: DataFrame, frontier: DataFrame, salts: int) -> DataFrame:
+def _level(edges: DataFrame, frontier: DataFrame, salts: Column) -> DataFrame:
     """Edges leaving the frontier, aggregated per destination and checkpointed."""
     step = edges.join(_frontier(frontier, salts), ["src", "salt"], "left_semi")
     return step.groupBy("dst").agg(F.sum("m").alias("m")).checkpoint(eager=True)
@@ -167,12 +167,13 @@ def degrees_of_separation(
     ``max_depth`` does.  With ``source == target`` this is the shortest cycle."""
     spark = adjacency.sparkSession
     shared_dir(spark)
-    edges = _search_edges(edge_multiset(adjacency), salts)
+    spread = salt_count(graph_edges(adjacency), "src", salts)
+    edges = _search_edges(edge_multiset(adjacency), spread)
     levels = [spark.createDataFrame([(source, 0)], _VISITED_SCHEMA)]
     result = None
     try:
         for depth in range(1, max_depth + 1):
-            reached = _level(edges, levels[-1].select("hero_id"), salts)
+            reached = _level(edges, levels[-1].select("hero_id"), spread)
             hits = reached.filter(F.col("dst") == F.lit(target)).agg(F.sum("m")).first()[0]
             if hits:
                 result = (depth, int(hits))
@@ -197,14 +198,16 @@ def hop_levels(
     the level that reaches it."""
     spark = adjacency.sparkSession
     shared_dir(spark)
-    edges = edge_multiset(adjacency).select("src", "dst")
+    listed, edges = graph_edges(adjacency), edge_multiset(adjacency).select("src", "dst")
     if not directed:
-        edges = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    edges = _search_edges(edges, salts)
+        listed, edges = (e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) for e in (listed, edges))
+        edges = edges.distinct()
+    spread = salt_count(listed, "src", salts)
+    edges = _search_edges(edges, spread)
     levels = [spark.createDataFrame([(source, 0)], _VISITED_SCHEMA)]
     try:
         for depth in range(1, max_depth + 1):
-            step = edges.join(_frontier(levels[-1], salts), ["src", "salt"], "left_semi")
+            step = edges.join(_frontier(levels[-1], spread), ["src", "salt"], "left_semi")
             step = step.select(F.col("dst").alias("hero_id")).distinct()
             fresh = _new_level(step, levels, depth)
             if fresh.isEmpty():
@@ -269,14 +272,15 @@ def pagerank(
     multiset = edge_multiset(adjacency)
     out = multiset.groupBy("src").agg(F.sum("m").alias("out"))
     shares = multiset.join(out, "src").select("src", "dst", (F.col("m") / F.col("out")).alias("share"))
-    edges = _search_edges(shares, salts)
+    spread = salt_count(graph_edges(adjacency), "src", salts)
+    edges = _search_edges(shares, spread)
     scores = edges.select(F.col("dst").alias("hero_id")).distinct().withColumn("score", F.lit(1.0))
     leap, previous = True, float("inf")
     try:
         while True:
             for _ in range(steps):
                 before = scores.select("hero_id", F.col("score").alias("before"))
-                known = _frontier(scores, salts, "score")
+                known = _frontier(scores, spread, "score")
                 passed = edges.join(known, ["src", "salt"], "left").groupBy(F.col("dst").alias("hero_id")).agg(
                     F.sum(F.col("share") * F.coalesce("score", F.lit(reset))).alias("passed"))
                 scores = passed.select("hero_id", (reset + (1 - reset) * F.col("passed")).alias("score"))

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from kestrel.operators.graph import hero_pagerank
+from kestrel.operators.hubs import every_salt, salt_count, salt_of
 from kestrel.plans import graph
 
 ADJACENCY = "line_no long, hero_id long, neighbor_ids array<long>"
@@ -46,3 +47,15 @@ def test_table(spark, data_dir):
     assert found.keys() == expected.keys()
     assert max(abs(found[v] - s) / s for v, s in expected.items()) <= 1e-3
     assert min(found.values()) >= 0.15 and sum(found.values()) <= len(found) * 1.0005
+
+
+def test_only_hubs_are_spread(spark):
+    """A vertex with few edges needs its score in one place only; a hub's edges lie in several."""
+    edges = spark.createDataFrame([(1, i) for i in range(50)] + [(i, 1) for i in range(2, 9)], "src long, dst long")
+    count = salt_count(edges, "src", 8, most=1)
+    salts = {}
+    for src, salt in edges.select("src", salt_of("dst", count)).collect():
+        salts.setdefault(src, set()).add(salt)
+    assert len(salts[1]) > 1 and all(salts[i] == {0} for i in range(2, 9))
+    copies = spark.createDataFrame([(1,), (2,), (3,)], "src long").select("src", every_salt(count)).collect()
+    assert sorted(map(tuple, copies)) == [*((1, salt) for salt in range(8)), (2, 0), (3, 0)]
