@@ -14,6 +14,8 @@ Scale design
   is cut into ``ceil(n / block_rows)`` hash blocks of its collapsed rows, and each
   (block, block) cell becomes its own join key.  A user holding a third of all rows therefore
   spreads over many tasks instead of one, while ordinary users (one block) pay nothing extra.
+* A large join runs in tasks of at most some ``PAIRS_PER_TASK`` pairs.  Spark sizes tasks by the bytes they
+  read, but a few megabytes of ratings make very many pairs, which all ask for memory at once.
 * The pair aggregate is four ``sum``s, so Spark combines map-side before the shuffle.
 * Pair rows with a large multiplicity are re-expanded in chunks spread over the cluster.
 * Looking up one item narrows one join side to that item first; the filter reaches the
@@ -30,6 +32,8 @@ from kestrel.operators.copies import DEFAULT_CHUNK_ROWS, expand_copies
 
 DEFAULT_BLOCK_ROWS = 2048
 MAX_BROADCAST_USERS = 100_000
+PAIRS_PER_TASK = 8_000_000
+LEAST_TASK_RATINGS = 20_000
 
 
 def rated_rows(ratings: DataFrame) -> DataFrame:
@@ -62,6 +66,25 @@ def _with_blocks(ratings: DataFrame, rows: DataFrame, block_rows: int) -> DataFr
     )
 
 
+def pair_tasks(ratings: DataFrame) -> int:
+    """In how many tasks to pair the ``ratings`` of each user with each other, by the number of pairs.
+
+    Copies of a rating row count as if they made pairs, so a task also has ``LEAST_TASK_RATINGS`` rows at least.
+    """
+    sizes = ratings.filter(F.col("rating").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).cast("double").alias("n"))
+    n, pairs = sizes.agg(F.sum("n"), F.sum(F.col("n") * F.col("n") / 2)).first()
+    return int(min((n or 0) // LEAST_TASK_RATINGS, (pairs or 0) // PAIRS_PER_TASK)) + 1
+
+
+def _join_cells(ratings: DataFrame, left: DataFrame, right: DataFrame, cell: list[str]) -> DataFrame:
+    """``left`` and ``right`` joined on ``cell``, in tasks of Spark's choice unless a core would get too many pairs at once."""
+    spark, tasks = ratings.sparkSession, pair_tasks(ratings)
+    if tasks > spark.sparkContext.defaultParallelism:
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        left, right = left.repartition(tasks, *cell), right.repartition(tasks, *cell)
+    return left.join(right, cell)
+
+
 def _all_blocks() -> Column:
     return F.explode(F.sequence(F.lit(0), F.col("nblocks") - 1))
 
@@ -87,7 +110,7 @@ def weighted_pairs(ratings: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) ->
         F.col("rating").alias("rating_b"),
         F.col("m").alias("m_b"),
     )
-    joined = left.join(right, ["user_id", "cell_a", "cell_b"]).where(F.col("item_a") < F.col("item_b"))
+    joined = _join_cells(ratings, left, right, ["user_id", "cell_a", "cell_b"]).where(F.col("item_a") < F.col("item_b"))
     return joined.select(
         "user_id", "item_a", "item_b", "rating_a", "rating_b",
         (F.col("m_a") * F.col("m_b")).alias("m"),

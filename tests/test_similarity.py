@@ -101,3 +101,14 @@ def test_pair_copies_in_chunks(spark):
     plain = ops.co_rating_pairs(_ratings(spark, rows)).count()
     chunked = ops.co_rating_pairs(_ratings(spark, rows), chunk_rows=4).count()
     assert plain == chunked == 30
+
+
+def test_many_pairs_get_tasks_of_their_own(spark, monkeypatch):
+    """Few bytes of ratings make many pairs, so the pairs decide how many tasks there are."""
+    ratings = _ratings(spark, [(u, i, float(1 + (u + i) % 5)) for u in range(30) for i in range(20)])
+    expected = sorted(map(tuple, ops.item_similarities(ratings).collect()))
+    monkeypatch.setattr(ops, "PAIRS_PER_TASK", 500)
+    monkeypatch.setattr(ops, "LEAST_TASK_RATINGS", 10)
+    assert ops.pair_tasks(ratings) == 13
+    assert ops.weighted_pairs(ratings).rdd.getNumPartitions() == 13
+    assert sorted(map(tuple, ops.item_similarities(ratings).collect())) == expected
