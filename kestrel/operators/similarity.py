@@ -189,7 +189,7 @@ def added_pairs(old: DataFrame, new: DataFrame, block_rows: int = DEFAULT_BLOCK_
     # Two new ratings meet twice, once from either side; one of the two is kept.
     once = (F.col("x.item") < F.col("y.item")) | ((F.col("x.item") > F.col("y.item")) & ~F.col("fresh"))
     a, b = F.least("x", "y"), F.greatest("x", "y")
-    return left.join(right, ["user_id", "cell_x", "cell_y"]).where(once).select(
+    return _join_cells(ratings, left, right, ["user_id", "cell_x", "cell_y"]).where(once).select(
         "user_id", a["item"].alias("item_a"), b["item"].alias("item_b"), a["rating"].alias("rating_a"),
         b["rating"].alias("rating_b"), (F.col("m_x") * F.col("m_y")).alias("m"))
 
