@@ -327,7 +327,8 @@ def similar_items_for_user(
     """
     mine = ratings.filter(F.col("user_id") == F.lit(user_id))
     seeds = mine.filter(F.col("rating") >= F.lit(min_rating)).select(F.col("item_id").alias("seed")).distinct()
-    seed_rows = rated_rows(ratings.join(seeds, ratings["item_id"] == seeds["seed"], "left_semi")).select(
+    # One user's items are few; without the broadcast all ratings would be shuffled by item, a blockbuster's to one task.
+    seed_rows = rated_rows(ratings.join(F.broadcast(seeds), ratings["item_id"] == seeds["seed"], "left_semi")).select(
         "user_id", F.col("item_id").alias("seed"), F.col("rating").alias("x"), F.col("m").alias("m_x")
     )
     others = ratings.filter(F.col("rating").isNotNull()).select(
@@ -344,7 +345,7 @@ def similar_items_for_user(
         _cosine(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"),
         F.col("strength").cast("long").alias("strength"),
     ).filter(_qualifies(min_score, min_strength))
-    unrated = neighbours.join(mine.select("item_id"), "item_id", "left_anti")
+    unrated = neighbours.join(F.broadcast(mine.select("item_id").distinct()), "item_id", "left_anti")
     candidates = unrated.groupBy("item_id").agg(
         F.max("score").alias("score"), F.count(F.lit(1)).alias("seeds")
     )

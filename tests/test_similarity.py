@@ -112,3 +112,10 @@ def test_many_pairs_get_tasks_of_their_own(spark, monkeypatch):
     assert ops.pair_tasks(ratings) == 13
     assert ops.weighted_pairs(ratings).rdd.getNumPartitions() == 13
     assert sorted(map(tuple, ops.item_similarities(ratings).collect())) == expected
+
+
+def test_user_lookup_does_not_shuffle_all_ratings_by_item(spark):
+    """A blockbuster's ratings would all land in one task."""
+    ratings = _ratings(spark, RATINGS)
+    plan = ops.similar_items_for_user(ratings, _titles(spark), 1)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join LeftSemi" in plan and "rightHint=(strategy=broadcast)" in plan
