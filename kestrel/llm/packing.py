@@ -22,6 +22,7 @@ from kestrel.session import output_dir
 
 SEQUENCE_LENGTH = 2048
 BLOCK_TOKENS = 1 << 22
+SEQUENCES_PER_BATCH = 128
 _PACKED = ("n_tokens int, token_ids binary, positions binary, segment_ends array<int>, doc_ids array<long>, parts array<int>")
 
 
@@ -77,24 +78,13 @@ def _encoding(rank_file: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def pack_documents(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = SEQUENCE_LENGTH,
-    rank_path: str | None = None,
-) -> DataFrame:
-    """Training sequences of at most ``length`` tokens, one row each.
-
-    Every document is its token ids and an end token (the first id after the vocabulary); a null
-    or empty text is the end token alone.  Longer documents are cut into parts of ``length``
-    tokens, and no token is lost.  ``token_ids`` is a row of the id matrix (little-endian unsigned
-    32-bit integers, padded with end tokens to ``length``) and ``positions`` counts from zero again at
-    each segment.  ``segment_ends`` has the cumulative segment lengths; ``doc_ids`` and ``parts`` say
-    which part of which document a segment is.
-    """
-    ranks = read_ranks(rank_path)
-
-    def pack(pieces: list[tuple[int | None, int, np.ndarray]], end: int) -> pa.RecordBatch:
+def packed_batches(pieces: list[tuple[int | None, int, np.ndarray]], length: int, end: int) -> Iterator[pa.RecordBatch]:
+    """The sequences of a block of ``(document, part, ids)``, a few at a time: a whole block of rows takes many times
+    the memory of its ids, in Python and again in Spark."""
+    packed = best_fit_decreasing([len(ids) for _, _, ids in pieces], length)
+    for at in range(0, len(packed), SEQUENCES_PER_BATCH):
         rows = []
-        for members in best_fit_decreasing([len(ids) for _, _, ids in pieces], length):
+        for members in packed[at:at + SEQUENCES_PER_BATCH]:
             chosen = [pieces[i] for i in members]
             lengths = np.array([len(ids) for _, _, ids in chosen])
             ends = np.cumsum(lengths)
@@ -106,10 +96,26 @@ def pack_documents(
                 "n_tokens": int(ends[-1]), "token_ids": matrix_row.tobytes(), "positions": positions.tobytes(),
                 "segment_ends": ends.tolist(), "doc_ids": [d for d, _, _ in chosen], "parts": [p for _, p, _ in chosen],
             })
-        return pa.RecordBatch.from_pylist(rows, pa.schema([
+        yield pa.RecordBatch.from_pylist(rows, pa.schema([
             ("n_tokens", pa.int32()), ("token_ids", pa.binary()), ("positions", pa.binary()),
             ("segment_ends", pa.list_(pa.int32())), ("doc_ids", pa.list_(pa.int64())), ("parts", pa.list_(pa.int32()))]))
 
+
+def pack_documents(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = SEQUENCE_LENGTH,
+    rank_path: str | None = None,
+) -> DataFrame:
+    """Training sequences of at most ``length`` tokens, one row each.
+
+    Every document is its token ids and an end token (the first id after the vocabulary); a null
+    or empty text is the end token alone.  Longer documents are cut into parts of ``length``
+    tokens, and no token is lost.  ``token_ids`` is a row of the id matrix (little-endian unsigned
+    32-bit integers, padded with end tokens to ``length``) and ``positions`` counts from zero again at
+    each segment.  ``segment_ends`` has the cumulative segment lengths; ``doc_ids`` and ``parts`` say
+    which part of which document a segment is.
+    """
+    ranks = read_ranks(rank_path)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = _encoding(ranks)
         end, pieces, held = encoding.n_vocab, [], 0
@@ -119,10 +125,10 @@ def pack_documents(
                 pieces += [(doc_id, part, ids[at:at + length]) for part, at in enumerate(range(0, len(ids), length))]
                 held += len(ids)
                 if held >= BLOCK_TOKENS:
-                    yield pack(pieces, end)
+                    yield from packed_batches(pieces, length, end)
                     pieces, held = [], 0
         if pieces:
-            yield pack(pieces, end)
+            yield from packed_batches(pieces, length, end)
 
     return docs.select(id_col, text_col).mapInArrow(run, _PACKED)
 
