@@ -52,18 +52,24 @@ def _micros(seconds: int) -> int:
     return int(seconds) * MICROS
 
 
-def _change_points(tags: DataFrame, length_seconds: int, slide_seconds: int, ts: str, block_windows: int) -> DataFrame:
-    """``(hashtag, block, k, d)``: by how much a tag's count changes at window ``k``, counted from zero in each block."""
-    length, slide, size = _micros(length_seconds), _micros(slide_seconds), F.lit(block_windows)
+def _spans(tags: DataFrame, length_seconds: int, slide_seconds: int, ts: str) -> DataFrame:
+    """``(hashtag, first, last, n)``: the first and last window that count an occurrence."""
+    length, slide = _micros(length_seconds), _micros(slide_seconds)
     t = F.unix_micros(F.col(ts))
-    spans = tags.select(
+    return tags.select(
         "hashtag", (F.floor((t - F.lit(length)) / F.lit(slide)) + 1).cast("long").alias("first"),
-        F.floor(t / F.lit(slide)).cast("long").alias("last"))
+        F.floor(t / F.lit(slide)).cast("long").alias("last"), F.lit(1).cast("long").alias("n"))
+
+
+def _change_points(spans: DataFrame, block_windows: int) -> DataFrame:
+    """``(hashtag, block, k, d)``: by how much a tag's count changes at window ``k``, counted from zero in each block.
+
+    ``spans`` holds ``(hashtag, first, last, n)``: ``n`` occurrences in each of the windows ``first..last``."""
+    size = F.lit(block_windows)
     blocks = F.sequence(F.floor(F.col("first") / size).cast("long"), F.floor(F.col("last") / size).cast("long"))
-    one = F.lit(1).cast("long")
     changes = spans.select("*", F.explode(blocks).alias("block")).select("hashtag", "block", F.inline(F.array(
-        F.struct(F.greatest("first", F.col("block") * size).alias("k"), one.alias("d")),
-        F.struct((F.col("last") + 1).alias("k"), (-one).alias("d")))))
+        F.struct(F.greatest("first", F.col("block") * size).alias("k"), F.col("n").alias("d")),
+        F.struct((F.col("last") + 1).alias("k"), (-F.col("n")).alias("d")))))
     # The end of a block ends every count in it.
     inside = changes.filter(F.col("k") < (F.col("block") + 1) * size)
     return inside.groupBy("hashtag", "block", "k").agg(F.sum("d").alias("d"))
@@ -85,7 +91,7 @@ def window_segments(
     in which a tag has the same count ``n > 0`` (window ``k`` starts at ``k × slide``).
 
     Each block of ``block_windows`` windows is counted on its own, so a tag's history spreads over many tasks."""
-    return _segments(_change_points(tags, length_seconds, slide_seconds, ts, block_windows), block_windows, "block")
+    return _segments(_change_points(_spans(tags, length_seconds, slide_seconds, ts), block_windows), block_windows, "block")
 
 
 def _with_times(rows: DataFrame, length_seconds: int, slide_seconds: int) -> DataFrame:
@@ -105,11 +111,26 @@ def window_counts(
     return _with_times(rows, length_seconds, slide_seconds).select("window_start", "window_end", "hashtag", "n")
 
 
-def trending_from_tags(
-    tags: DataFrame, k: int = 10, length_seconds: int = 300, slide_seconds: int = 1,
-    block_windows: int = 600, ts: str = "received_at",
+def _within_reach(segments: DataFrame, k: int, block_windows: int) -> DataFrame:
+    """``segments`` without those that cannot be among the top ``k`` of any window.
+
+    A tag's floor is its lowest count in a block, 0 if some window lacks it.  Every window of the block has ``k`` tags
+    with at least the ``k``-th highest floor, so lower counts are never listed there.
+    """
+    by_tag, by_floor = Window.partitionBy("block", "hashtag"), Window.partitionBy("block").orderBy(F.desc_nulls_last("floor"))
+    covered = F.sum(F.col("k_to") - F.col("k_from")).over(by_tag) == block_windows
+    floor = F.when(covered, F.min("n").over(by_tag)).otherwise(0)
+    # Each tag counts once, by its first segment.
+    once = segments.withColumn("floor", F.when(F.row_number().over(by_tag.orderBy("k_from")) == 1, floor))
+    bar = F.nth_value("floor", k).over(by_floor.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    return once.withColumn("bar", bar).filter(F.col("n") >= F.coalesce("bar", F.lit(0))).drop("floor", "bar")
+
+
+def trending_from_spans(
+    spans: DataFrame, k: int = 10, length_seconds: int = 300, slide_seconds: int = 1, block_windows: int = 600
 ) -> DataFrame:
-    """:func:`trending` computed from hashtag occurrences without shuffling window rows.
+    """:func:`trending` computed from ``(hashtag, first, last, n)``, ``n`` occurrences in each of the windows
+    ``first..last``, without shuffling window rows.  Spans of one tag may overlap; their counts add up.
 
     Change points are dealt by block of ``block_windows`` consecutive windows (into an explicit number
     of partitions, so that adaptive execution does not merge the small shuffle into a few tasks).  There
@@ -117,14 +138,23 @@ def trending_from_tags(
     cross the network.  A task holds the tags active in a block, however many posts name them; smaller
     blocks make smaller tasks and copy more change points.
     """
-    partitions = max(int(tags.sparkSession.conf.get("spark.sql.shuffle.partitions")), 16)
-    points = _change_points(tags, length_seconds, slide_seconds, ts, block_windows).repartition(partitions, "block")
-    rows = _segments(points, block_windows, "block").select("hashtag", "n", "block", F.explode(F.sequence("k_from", F.col("k_to") - 1)).alias("k"))
+    partitions = max(int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions")), 16)
+    points = _change_points(spans, block_windows).repartition(partitions, "block")
+    segments = _within_reach(_segments(points, block_windows, "block"), k, block_windows)
+    rows = segments.select("hashtag", "n", "block", F.explode(F.sequence("k_from", F.col("k_to") - 1)).alias("k"))
     order = Window.partitionBy("block", "k").orderBy(F.desc("n"), F.asc("hashtag"))
     ranked = rows.withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= k)
     return _with_times(ranked, length_seconds, slide_seconds).select("window_start", "window_end", "rank", "hashtag", "n")
 
 
+def trending_from_tags(
+    tags: DataFrame, k: int = 10, length_seconds: int = 300, slide_seconds: int = 1,
+    block_windows: int = 600, ts: str = "received_at",
+) -> DataFrame:
+    """:func:`trending` computed from hashtag occurrences, see :func:`trending_from_spans`."""
+    return trending_from_spans(_spans(tags, length_seconds, slide_seconds, ts), k, length_seconds, slide_seconds, block_windows)
+
+
 def trending(counts: DataFrame, k: int = 10) -> DataFrame:
     """``(window_start, window_end, rank, hashtag, n)``: the top ``k`` tags of every window by
     count, ties by tag (code point order).

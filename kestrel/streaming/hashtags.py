@@ -7,7 +7,7 @@
 * :func:`run_trending_stream` counts hashtags over sliding windows of arrival time with a
   per-hashtag stateful operator under a watermark, so a window is emitted once, when it has
   closed.  Each micro-batch ranks its closed windows (a closed window arrives whole in one
-  batch) and writes them under ``batch=<id>``; a batch replayed after a failure is skipped
+  batch) from spans of windows with one count, and writes them under ``batch=<id>``; a batch replayed after a failure is skipped
   when its ranking was already committed, so nothing is written twice or deleted.  Window and de-duplication state
   live in the checkpoint, and a restart resumes from it.
 """
@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from kestrel.functions.text import hashtag_tokens
-from kestrel.operators.hashtags import MICROS, trending
+from kestrel.operators.hashtags import MICROS, trending_from_spans
 from kestrel.session import output_dir
 from kestrel.sources.sinks import glob_paths
 from kestrel.sources.tables import POST_SCHEMA, table_path
@@ -88,81 +88,66 @@ def read_posts_once(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return spark.read.schema("post_id bigint, received_at timestamp, text string").parquet(f"{root}/posts")
 
 
-_SEGMENT_SCHEMA = "hashtag string, k_from long, k_to long, n long"
+_SPAN_SCHEMA = "hashtag string, first long, last long, n long"
 _STATE_SCHEMA = "k_next long, acc long, ks array<long>, ds array<long>"
 
 
 def _window_counter(length: int, slide: int):
-    """The state function, per hashtag and part of its posts, of :func:`window_counts_stream` (times in microseconds).
+    """The state function, per hashtag and part of its posts, of :func:`window_spans_stream` (times in microseconds).
 
     State: ``k_next``, the first window index not yet emitted; ``acc``, the tag's count in
     window ``k_next`` before the change points still held; and the change points ``(ks, ds)``
     at or after ``k_next``.  An occurrence at time ``t`` adds ``+1`` at the first window that
     covers it and ``-1`` after the last, so a window's count is the running sum of the points up
     to it.  Each call folds in the new occurrences, emits every window the watermark has closed
-    (count > 0 only) as segments ``(k_from, k_to, n)`` of consecutive windows with one count,
+    (count > 0 only) as spans ``(first, last, n)`` of consecutive windows with one count,
     keeps the rest, and sets an event-time timeout at the end of the earliest window still to
     emit, so closed windows are emitted in the same micro-batch for every tag.
     """
 
     def update(key, batches, state):
-        tag = key[0]
-        if state.exists:
-            k_next, acc, ks, ds = state.get
-            points = dict(zip(ks, ds))
-        else:
-            k_next, acc, points = None, 0, {}
+        k_next, acc, ks, ds = state.get if state.exists else (None, 0, [], [])
+        ks, ds = [np.array(ks, np.int64)], [np.array(ds, np.int64)]
         for pdf in batches:
             t = pdf["t"].to_numpy(dtype=np.int64)
-            for ks_new, delta in ((np.floor_divide(t - length, slide) + 1, 1), (np.floor_divide(t, slide) + 1, -1)):
-                values, counts = np.unique(ks_new, return_counts=True)
-                for k, c in zip(values.tolist(), counts.tolist()):
-                    points[k] = points.get(k, 0) + delta * c
+            ks += [np.floor_divide(t - length, slide) + 1, np.floor_divide(t, slide) + 1]
+            ds += [np.ones_like(t), -np.ones_like(t)]
+        points, where = np.unique(np.concatenate(ks), return_inverse=True)
+        changes = np.bincount(where, np.concatenate(ds), len(points)).astype(np.int64)
+        points, changes = points[changes != 0], changes[changes != 0]
         if k_next is None:
-            k_next = min(points) if points else 0
+            k_next = int(points[0]) if len(points) else 0
         watermark = state.getCurrentWatermarkMs() * 1000
         # Strictly below the watermark, as for the timeouts: a tag with new posts and an idle one
         # then emit a window in the same micro-batch, and it is ranked once.
         k_close = (watermark - length - 1) // slide
-        starts, ends, ns = [], [], []
-        k, n = k_next, acc
-        for kp in sorted(points):
-            if kp > k_close:
-                break
-            if kp > k:
-                if n > 0:
-                    starts.append(k), ends.append(kp - 1), ns.append(n)
-                k = kp
-            n += points.pop(kp)
-        if n > 0 and k <= k_close:
-            starts.append(k), ends.append(k_close), ns.append(n)
-        k_next, acc = max(k_next, k_close + 1), n
-        if acc > 0 or points:
-            first_open = k_next if acc > 0 else min(points)
+        closed = int(np.searchsorted(points, k_close, side="right"))
+        starts = np.maximum(np.append(k_next, points[:closed]), k_next)
+        ends = np.append(starts[1:] - 1, k_close)
+        ns = np.append(acc, acc + np.cumsum(changes[:closed]))
+        k_next, acc, points, changes = max(k_next, k_close + 1), int(ns[-1]), points[closed:], changes[closed:]
+        if acc > 0 or len(points):
+            first_open = k_next if acc > 0 else int(points[0])
             timeout_ms = -(-(first_open * slide + length) // 1000)
-            state.update((k_next, acc, sorted(points), [points[p] for p in sorted(points)]))
+            state.update((k_next, acc, points.tolist(), changes.tolist()))
             state.setTimeoutTimestamp(max(timeout_ms, state.getCurrentWatermarkMs(), 1))
         else:
             state.remove()
-        if starts:
-            yield pd.DataFrame({
-                "hashtag": tag,
-                "k_from": np.array(starts, dtype=np.int64),
-                "k_to": np.array(ends, dtype=np.int64),
-                "n": np.array(ns, dtype=np.int64),
-            })
+        found = (ns > 0) & (starts <= ends)
+        if found.any():
+            yield pd.DataFrame({"hashtag": key[0], "first": starts[found], "last": ends[found], "n": ns[found]})
 
     return update
 
 
-def window_counts_stream(
+def window_spans_stream(
     posts: DataFrame, length_seconds: int = 300, slide_seconds: int = 1, delay_seconds: int = DEFAULT_DELAY_SECONDS
 ) -> DataFrame:
-    """Streaming ``(window_start, window_end, hashtag, n)`` of closed windows, each emitted
-    once, when the watermark on arrival time has passed its end.
+    """Streaming ``(hashtag, first, last, n)``: the count of a hashtag in the closed windows ``first..last``
+    (window ``k`` starts at ``k × slide``), each emitted once, when the watermark on arrival time has passed its end.
 
     The posts of a hashtag are counted in ``TAG_PARTS`` parts, so a hot tag keeps several tasks
-    busy; a window has up to as many rows for it, all in one micro-batch, whose ``n`` add up.
+    busy; a window is in up to as many spans of it, all in one micro-batch, whose ``n`` add up.
 
     Copies are dropped on ``(post_id, received_at)``, state that expires with the lateness
     delay.  Counting keeps, per hashtag, only the change points of its open windows – at most
@@ -176,14 +161,8 @@ def window_counts_stream(
         "received_at",
     )
     length, slide = length_seconds * MICROS, slide_seconds * MICROS
-    segments = tags.groupBy("hashtag", "part").applyInPandasWithState(
-        _window_counter(length, slide), _SEGMENT_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout,
-    )
-    windows = segments.select("hashtag", "n", F.explode(F.sequence("k_from", "k_to")).alias("k"))
-    return windows.select(
-        F.timestamp_micros(F.col("k") * F.lit(slide)).alias("window_start"),
-        F.timestamp_micros(F.col("k") * F.lit(slide) + F.lit(length)).alias("window_end"),
-        "hashtag", "n",
+    return tags.groupBy("hashtag", "part").applyInPandasWithState(
+        _window_counter(length, slide), _SPAN_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout,
     )
 
 
@@ -195,7 +174,7 @@ def run_trending_stream(
     """Start the trending-hashtag stream: the top ``k`` tags of every closed window, written
     once per window under ``sink_dir``.  ``trigger`` defaults to one-second micro-batches."""
     posts = read_post_stream(spark, source_dir, glob, max_files_per_trigger)
-    counts = window_counts_stream(posts, length_seconds, slide_seconds, delay_seconds)
+    spans = window_spans_stream(posts, length_seconds, slide_seconds, delay_seconds)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         # A replayed batch whose ranking was already committed is skipped, so every window
@@ -203,11 +182,10 @@ def run_trending_stream(
         # ignored by the reader.
         if glob_paths(spark, f"{sink_dir}/batch={batch_id}/attempt=*/_SUCCESS"):
             return
-        summed = batch.groupBy("window_start", "window_end", "hashtag").agg(F.sum("n").alias("n"))
-        trending(summed, k).write.parquet(f"{sink_dir}/batch={batch_id}/attempt={uuid.uuid4().hex}")
+        trending_from_spans(batch, k, length_seconds, slide_seconds).write.parquet(f"{sink_dir}/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
     return (
-        counts.writeStream.outputMode("append")
+        spans.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint_dir)
         .foreachBatch(write_batch)
         .trigger(**(trigger or {"processingTime": "1 second"}))

@@ -82,3 +82,16 @@ def test_blockwise_trending_equals_plain_ranking(spark):
     for block in (1, 7, 1000):
         blockwise = sorted(tuple(r) for r in ops.trending_from_tags(tags, 2, 60, 5, block_windows=block).collect())
         assert blockwise == plain
+
+
+def test_counts_of_overlapping_spans_add_up_across_blocks(spark):
+    # Tags #a and #b are in every window, #c only in some and never often enough; #d is in one window, but often.
+    spans = [("#a", 0, 19, 2), ("#a", 5, 12, 3), ("#b", 0, 19, 4), ("#c", 3, 18, 1), ("#d", 9, 9, 9)]
+    rows = spark.createDataFrame(spans, "hashtag string, first long, last long, n long")
+    for block in (1, 4, 600):
+        top = {}
+        for r in ops.trending_from_spans(rows, 2, 60, 1, block_windows=block).collect():
+            top.setdefault(int((r.window_start - EPOCH).total_seconds()), {})[r["rank"]] = (r.hashtag, r.n)
+        expected = {k: {1: ("#b", 4), 2: ("#a", 2)} for k in range(20)}
+        expected |= {k: {1: ("#a", 5), 2: ("#b", 4)} for k in range(5, 13)} | {9: {1: ("#d", 9), 2: ("#a", 5)}}
+        assert top == expected
