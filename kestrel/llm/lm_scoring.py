@@ -137,12 +137,18 @@ def _mean_weights(table: pa.Table) -> pa.Table:
     return pa.table({"name": table["name"][:1], "part": table["part"][:1], "values": pa.array([(total / learned).astype(np.float32).tobytes()], pa.binary())})
 
 
+def spread(texts: DataFrame, tasks: int) -> DataFrame:
+    """``texts`` in at most ``tasks`` partitions.  They move between machines only if they come in too few to keep all cores busy."""
+    if texts.rdd.getNumPartitions() < texts.sparkSession.sparkContext.defaultParallelism:
+        return texts.repartition(tasks)
+    return texts.coalesce(tasks)
+
+
 def fit_attention(training: DataFrame, ranks: bytes) -> AttentionModel:
     """Fit the subword model's weights to all rows of ``training(text)``.
 
     About ``SAMPLE_DOCUMENTS`` different texts, chosen by their hash, give the weights a common
-    start.  From there the texts are dealt evenly over tasks; each learns from all of its own, and the
-    weights are averaged.
+    start.  From there each task learns from all of its own texts, and the weights are averaged.
     """
     rows = training.count()
     chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(min(1.0, SAMPLE_DOCUMENTS / max(1, rows)) * 1_000_000)
@@ -179,7 +185,7 @@ def fit_attention(training: DataFrame, ranks: bytes) -> AttentionModel:
                     "evidence": pa.array([evidence.tobytes()], pa.binary())})
 
     tasks = max(context.defaultParallelism, rows // CHUNK_DOCUMENTS)
-    learned = training.repartition(tasks).mapInArrow(learn, "name string, part long, values binary, evidence binary")
+    learned = spread(training, tasks).mapInArrow(learn, "name string, part long, values binary, evidence binary")
     means = learned.groupBy("name", "part").applyInArrow(_mean_weights, "name string, part long, values binary")
     found = {}
     for row in sorted(means.collect(), key=lambda row: row["part"]):

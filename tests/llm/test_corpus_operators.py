@@ -329,3 +329,12 @@ def test_stored_token_ids_decode_on_their_own(docs):
     ranks = byte_bpe.read_ranks()
     for row in byte_bpe.with_token_ids(docs).withColumn("again", byte_bpe.decode(F.col("token_ids"), ranks)).collect():
         assert row.again == row.decoded
+
+
+def test_training_texts_stay_where_they_are_read_if_that_keeps_all_cores_busy(spark):
+    texts = spark.range(0, 80, 1, 16).select(F.col("id").cast("string").alias("text"))
+    held = lm_scoring.spread(texts, 8).rdd.map(lambda row: int(row.text)).glom().collect()
+    assert len(held) == 8 and sorted(sum(held, [])) == list(range(80))
+    # Each partition of the input held five neighbours.
+    assert all(part[i:i + 5] == list(range(part[i], part[i] + 5)) for part in held for i in range(0, len(part), 5))
+    assert lm_scoring.spread(texts.coalesce(1), 8).rdd.getNumPartitions() == 8
