@@ -179,6 +179,17 @@ def read_ranks(path: str | None = None) -> bytes:
         return file.read()
 
 
+def coded_slices(batches: Iterator[pa.Array], rank_file: bytes) -> Iterator[pa.Array]:
+    """Token ids and decoded bytes of all texts in order, handed on slice by slice: a whole batch of
+    results would take several times the memory of its texts, here and where Spark receives it."""
+    codec = _codec(rank_file)
+    for texts in batches:
+        for part in _slices(texts):
+            ids = codec.encode(part.to_pylist())
+            columns = [pa.array(values, pa.binary()) for values in (ids, codec.decode(ids))]
+            yield pa.StructArray.from_arrays(columns, ["token_ids", "decoded"])
+
+
 def code(text: Column, rank_file: bytes) -> Column:
     """Token ids of a text as binary ``token_ids``, four little-endian bytes each, and the bytes they
     decode to as ``decoded``; special tokens are ordinary text.
@@ -187,13 +198,8 @@ def code(text: Column, rank_file: bytes) -> Column:
     """
 
     @F.arrow_udf("token_ids binary, decoded binary")
-    def coded(texts: pa.Array) -> pa.Array:
-        codec, columns = _codec(rank_file), ([pa.array([], pa.binary())], [pa.array([], pa.binary())])
-        for part in _slices(texts):
-            ids = codec.encode(part.to_pylist())
-            for column, values in zip(columns, (ids, codec.decode(ids))):
-                column.append(pa.array(values, pa.binary()))
-        return pa.StructArray.from_arrays([pa.concat_arrays(column) for column in columns], ["token_ids", "decoded"])
+    def coded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return coded_slices(batches, rank_file)
 
     # Spark copies a deterministic function into every expression that uses its result.
     return coded.asNondeterministic()(text)
@@ -203,9 +209,10 @@ def decode(ids: Column, rank_file: bytes) -> Column:
     """Bytes of the text that token ids stand for; empty for null ids."""
 
     @F.arrow_udf("binary")
-    def decoded(encoded: pa.Array) -> pa.Array:
-        parts = [pa.array(_codec(rank_file).decode([x or b"" for x in part.to_pylist()]), pa.binary()) for part in _slices(encoded)]
-        return pa.concat_arrays([pa.array([], pa.binary()), *parts])
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for encoded in batches:
+            for part in _slices(encoded):
+                yield pa.array(_codec(rank_file).decode([x or b"" for x in part.to_pylist()]), pa.binary())
 
     return decoded(ids)
 

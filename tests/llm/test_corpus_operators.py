@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -69,6 +70,14 @@ def test_long_pieces_have_the_ids_of_the_tokenizer_library():
     assert codec.decode(codec.encode([long])) == [long.encode()]
 
 
+def test_results_leave_a_batch_in_small_parts():
+    texts = pa.array([_words(i, 20_000) for i in range(40)] + [None, ""])
+    parts = list(byte_bpe.coded_slices(iter([texts, texts[:0], texts[:3]]), byte_bpe.read_ranks()))
+    assert max(len(b"".join(part.field("decoded").to_pylist())) for part in parts) < 2_000_000
+    decoded = [bytes(text).decode() for part in parts for text in part.field("decoded").to_pylist()]
+    assert decoded == [text or "" for text in texts.to_pylist() + texts[:3].to_pylist()]
+
+
 def test_packing_loses_no_token(docs, empty):
     ranks, parts, length = byte_bpe.read_ranks(), {}, 256
     for row in packing.pack_documents(docs.filter("doc_id != 7"), length=length).collect():
