update_item_similarities: scan the ratings five times, not thirteen

Symptom: An update read the whole ratings table thirteen times and worked out the joined matrix twice, once to find the sort ranges and once to save it.
Evidence: On 4.5 million ratings it read 71.7 million rows, wrote 716 MB and read 902 MB of shuffles, and took 1,695 task seconds per GB.
Fix: The ratings of users with new ones are collected once and serve the sizes and both sides of the join. Sizes come from one pass. Saved and added sums are dealt by range of item pairs, so summing and sorting share one shuffle.
Effect: at 1 GB of input CPU 2108 -> 1255 s, shuffle 9.18 -> 7.86 GB, spill 0.00 -> 0.00 GB, read 6.71 -> 4.19 GB, longest task 10 -> 17 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 10640 -> 6181 s, shuffle 56.98 -> 48.80 GB, spill 1.80 -> 0.87 GB, read 41.57 -> 27.88 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 1074 -> 1074 MB.

@@ -45,40 +45,55 @@ def rated_rows(ratings: DataFrame) -> DataFrame:
     )
 
 
-def _with_blocks(ratings: DataFrame, rows: DataFrame, block_rows: int) -> DataFrame:
+def user_sizes(ratings: DataFrame) -> DataFrame:
+    """``(user_id, n)``: how many non-null ratings a user has, copies included."""
+    return ratings.filter(F.col("rating").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+
+
+def _with_blocks(rows: DataFrame, sizes: DataFrame, block_rows: int) -> DataFrame:
     """Attach ``nblocks`` (per user) and ``block`` (per row) to collapsed rating rows.
 
-    A user's raw row count bounds its number of collapsed rows, so it sizes the blocks with
-    one partial count straight off the scan.  Only users with more than one block are looked
-    up; up to ``MAX_BROADCAST_USERS`` of them are broadcast, so the rows are not shuffled for it.
+    A user's raw row count in ``sizes`` bounds its number of collapsed rows, so it sizes the blocks.
+    Only users with more than one block are looked up; up to ``MAX_BROADCAST_USERS`` of them are
+    broadcast, so the rows are not shuffled for it.
     """
-    sizes = ratings.filter(F.col("rating").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"))
-    heavy = sizes.filter(F.col("_n") > block_rows)
+    heavy = sizes.filter(F.col("n") > block_rows)
     found = heavy.limit(MAX_BROADCAST_USERS + 1).collect()
     if len(found) <= MAX_BROADCAST_USERS:
-        heavy = F.broadcast(ratings.sparkSession.createDataFrame(found, heavy.schema))
-    nblocks = F.coalesce(F.ceil(F.col("_n") / F.lit(block_rows)), F.lit(1)).cast("int")
+        heavy = F.broadcast(rows.sparkSession.createDataFrame(found, heavy.schema))
+    nblocks = F.coalesce(F.ceil(F.col("n") / F.lit(block_rows)), F.lit(1)).cast("int")
     return (
         rows.join(heavy, "user_id", "left")
         .withColumn("nblocks", nblocks)
         .withColumn("block", F.pmod(F.xxhash64("item_id", "rating"), F.col("nblocks")).cast("int"))
-        .drop("_n")
+        .drop("n")
     )
 
 
-def pair_tasks(ratings: DataFrame) -> int:
+def pair_tasks(ratings: DataFrame, sizes: DataFrame | None = None) -> int:
     """In how many tasks to pair the ``ratings`` of each user with each other, by the number of pairs.
 
     Copies of a rating row count as if they made pairs, so a task also has ``LEAST_TASK_RATINGS`` rows at least.
+    ``sizes`` are the :func:`user_sizes` of the ratings, if they are known.
     """
-    sizes = ratings.filter(F.col("rating").isNotNull()).groupBy("user_id").agg(F.count(F.lit(1)).cast("double").alias("n"))
-    n, pairs = sizes.agg(F.sum("n"), F.sum(F.col("n") * F.col("n") / 2)).first()
+    n = F.col("n").cast("double")
+    n, pairs = (user_sizes(ratings) if sizes is None else sizes).agg(F.sum(n), F.sum(n * n / 2)).first()
     return int(min((n or 0) // LEAST_TASK_RATINGS, (pairs or 0) // PAIRS_PER_TASK)) + 1
 
 
-def _join_cells(ratings: DataFrame, left: DataFrame, right: DataFrame, cell: list[str]) -> DataFrame:
+def _blocks_and_tasks(ratings: DataFrame, rows: DataFrame, sizes: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
+    """``rows`` with their blocks and the :func:`pair_tasks` of the ``ratings``, for one pass over what ``sizes`` reads."""
+    sizes = sizes.persist()
+    try:
+        tasks = pair_tasks(ratings, sizes)
+        return _with_blocks(rows, sizes, block_rows), tasks
+    finally:
+        sizes.unpersist()
+
+
+def _join_cells(left: DataFrame, right: DataFrame, cell: list[str], tasks: int) -> DataFrame:
     """``left`` and ``right`` joined on ``cell``, in tasks of Spark's choice unless a core would get too many pairs at once."""
-    spark, tasks = ratings.sparkSession, pair_tasks(ratings)
+    spark = left.sparkSession
     if tasks > spark.sparkContext.defaultParallelism:
         tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
         left, right = left.repartition(tasks, *cell), right.repartition(tasks, *cell)
@@ -93,7 +108,7 @@ def weighted_pairs(ratings: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) ->
     """Co-rating pairs with multiplicity:
     ``(user_id, item_a, item_b, rating_a, rating_b, m)``, ``m = m_a · m_b``, item_a < item_b.
     """
-    rows = _with_blocks(ratings, rated_rows(ratings), block_rows)
+    rows, tasks = _blocks_and_tasks(ratings, rated_rows(ratings), user_sizes(ratings), block_rows)
     left = rows.select(
         "user_id",
         F.col("block").alias("cell_a"),
@@ -110,7 +125,7 @@ def weighted_pairs(ratings: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) ->
         F.col("rating").alias("rating_b"),
         F.col("m").alias("m_b"),
     )
-    joined = _join_cells(ratings, left, right, ["user_id", "cell_a", "cell_b"]).where(F.col("item_a") < F.col("item_b"))
+    joined = _join_cells(left, right, ["user_id", "cell_a", "cell_b"], tasks).where(F.col("item_a") < F.col("item_b"))
     return joined.select(
         "user_id", "item_a", "item_b", "rating_a", "rating_b",
         (F.col("m_a") * F.col("m_b")).alias("m"),
@@ -178,8 +193,10 @@ def added_pairs(old: DataFrame, new: DataFrame, block_rows: int = DEFAULT_BLOCK_
     rated, columns = new.filter(F.col("rating").isNotNull()), ["user_id", "item_id", "rating"]
     earlier = old.select(columns).join(rated.select("user_id").distinct(), "user_id", "left_semi")
     ratings = earlier.withColumn("fresh", F.lit(False)).unionByName(rated.select(columns).withColumn("fresh", F.lit(True)))
-    counted = ratings.filter(F.col("rating").isNotNull()).groupBy(*columns, "fresh").agg(F.count(F.lit(1)).alias("m"))
-    rows = _with_blocks(ratings, counted, block_rows)
+    # The sizes and both sides of the join read these rows; without the checkpoint each would scan and join all old ratings.
+    counted = ratings.filter(F.col("rating").isNotNull()).groupBy(*columns, "fresh").agg(F.count(F.lit(1)).alias("m")).checkpoint()
+    sizes = counted.groupBy("user_id").agg(F.sum("m").alias("n"))
+    rows, tasks = _blocks_and_tasks(ratings, counted, sizes, block_rows)
     left = rows.filter("fresh").select(
         "user_id", F.col("block").alias("cell_x"), _all_blocks().alias("cell_y"),
         F.struct(F.col("item_id").alias("item"), "rating").alias("x"), F.col("m").alias("m_x"))
@@ -189,7 +206,7 @@ def added_pairs(old: DataFrame, new: DataFrame, block_rows: int = DEFAULT_BLOCK_
     # Two new ratings meet twice, once from either side; one of the two is kept.
     once = (F.col("x.item") < F.col("y.item")) | ((F.col("x.item") > F.col("y.item")) & ~F.col("fresh"))
     a, b = F.least("x", "y"), F.greatest("x", "y")
-    return _join_cells(ratings, left, right, ["user_id", "cell_x", "cell_y"]).where(once).select(
+    return _join_cells(left, right, ["user_id", "cell_x", "cell_y"], tasks).where(once).select(
         "user_id", a["item"].alias("item_a"), b["item"].alias("item_b"), a["rating"].alias("rating_a"),
         b["rating"].alias("rating_b"), (F.col("m_x") * F.col("m_y")).alias("m"))
 
@@ -203,15 +220,18 @@ def updated_similarities(saved: DataFrame, old: DataFrame, new: DataFrame, block
     """
     pairs = added_pairs(old, new, block_rows)
     added = pairs.groupBy("item_a", "item_b").agg(*_score_sums(pairs, "rating_a", "rating_b"))
-    added = added.select("item_a", "item_b", *[F.col(c).alias(f"added_{c}") for c in SUMS])
-    before = saved.select("item_a", "item_b", *SUMS, F.col("score").alias("before"))
-    joined = before.join(added, ["item_a", "item_b"], "full")
-    touched = F.col("added_strength").isNotNull()
-    return joined.select(
-        "item_a", "item_b", *[(F.coalesce(c, F.lit(0)) + F.coalesce(f"added_{c}", F.lit(0))).alias(c) for c in SUMS],
-        F.when(touched, F.col("before")).alias("old_score"),
-        F.when(touched, F.coalesce("strength", F.lit(0))).cast("long").alias("old_strength"),
-    ).withColumn("score", _cosine(F.col("sxy"), F.col("sxx"), F.col("syy")))
+    earlier = saved.select("item_a", "item_b", *SUMS, F.struct("score", "strength").alias("before"), F.lit(False).alias("fresh"))
+    both = earlier.unionByName(added.withColumn("fresh", F.lit(True)), allowMissingColumns=True)
+    # Ranges of item pairs serve the sums here and a sort by item pair later, so the matrix is shuffled once.  Sums
+    # beside a struct go over sorted rows, which takes less memory than a hash table of all pairs.
+    touched = F.max("fresh")
+    return both.repartitionByRange("item_a", "item_b").groupBy("item_a", "item_b").agg(
+        *[F.sum(c).alias(c) for c in SUMS], F.when(touched, F.max("before")).alias("before"), touched.alias("touched"),
+    ).select(
+        "item_a", "item_b", *SUMS, F.col("before.score").alias("old_score"),
+        F.when(F.col("touched"), F.coalesce("before.strength", F.lit(0))).cast("long").alias("old_strength"),
+        _cosine(F.col("sxy"), F.col("sxx"), F.col("syy")).alias("score"),
+    )
 
 
 def item_neighbours(ratings: DataFrame, item_id: int) -> DataFrame:

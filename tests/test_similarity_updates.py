@@ -39,3 +39,24 @@ def test_null_ratings_change_nothing(spark):
     new = spark.createDataFrame([(1, 3, None)], old.schema)
     [pair] = ops.updated_similarities(ops.similarity_sums(old), old, new).collect()
     assert pair.strength == 1 and pair.old_strength is None
+
+
+def test_old_ratings_are_scanned_once(spark, out_dir):
+    """Sizes and both sides of the join of new pairs start from the same rows."""
+    spark.range(400).selectExpr("id % 40 AS user_id", "id % 7 AS item_id", "CAST(id % 5 + 1 AS double) AS rating").write.parquet(f"{out_dir}/old")
+    old = spark.read.parquet(f"{out_dir}/old")
+    new = spark.createDataFrame([(1, 100, 4.0), (2, 100, 5.0)], old.schema)
+    plan = ops.added_pairs(old, new)._jdf.queryExecution().optimizedPlan().toString()
+    assert "parquet" not in plan and "LogicalRDD" in plan
+
+
+def test_updated_matrix_is_shuffled_once(spark):
+    """Its ranges of item pairs serve the sums and the order in which it is saved."""
+    old = spark.createDataFrame([(1, 1, 4.0), (1, 2, 5.0), (2, 1, 3.0)], "user_id long, item_id long, rating double")
+    new = spark.createDataFrame([(2, 2, 1.0), (2, 3, 2.0)], old.schema)
+    saved = ops.similarity_sums(old).checkpoint()
+    ordered = ops.updated_similarities(saved, old, new).orderBy("item_a", "item_b")
+    plan = ordered._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange rangepartitioning(item_a") == 1 and "FullOuter" not in plan
+    rows = [(r.item_a, r.item_b, r.strength, r.old_score, r.old_strength) for r in ordered.collect()]
+    assert rows == [(1, 2, 2, 1.0, 1), (1, 3, 1, None, 0), (2, 3, 1, None, 0)]
