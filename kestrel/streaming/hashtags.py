trending_hashtags_stream: count hashtags in groups, not one call for each

Symptom: The stream spent most of its time calling Python once for every hashtag and part of its posts in every batch, though most hashtags are rare.
Evidence: Replaying 454,444 posts on 6 cores took 382 s of task time, of which Spark's own JVM threads used 73 s of CPU; about 80 s went into each call-heavy stage.
Fix: Hashtags are dealt into 1,024 groups; one call counts a whole group, and its state holds the change points of all its hashtags. The layout of the saved state changes, so a running stream needs a new checkpoint.
Effect: at 1 GB of input CPU 2432 -> 1267 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 6564 -> 2175 s, shuffle 3.99 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 5.18 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 512 -> 512 MB; with hot keys, at 1 GB of input CPU 2332 -> 1325 s, shuffle 0.78 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.87 -> 0.87 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 203 -> 203 MB.

@@ -5,7 +5,7 @@
   ``(post_id, received_at)`` under a watermark on ``received_at`` keeps the state bounded:
   a key is forgotten once the watermark passes its arrival time.
 * :func:`run_trending_stream` counts hashtags over sliding windows of arrival time with a
-  per-hashtag stateful operator under a watermark, so a window is emitted once, when it has
+  stateful operator under a watermark, so a window is emitted once, when it has
   closed.  Each micro-batch ranks its closed windows (a closed window arrives whole in one
   batch) from spans of windows with one count, and writes them under ``batch=<id>``; a batch replayed after a failure is skipped
   when its ranking was already committed, so nothing is written twice or deleted.  Window and de-duplication state
@@ -30,8 +30,12 @@ from kestrel.sources.sinks import glob_paths
 from kestrel.sources.tables import POST_SCHEMA, table_path
 
 DEFAULT_DELAY_SECONDS = 10
-# Separate counts that the posts of one hashtag are spread over.
+# Separate counts that the posts of one hashtag are spread over, and groups of hashtags that are counted together.
+# A checkpoint holds the groups, so a stream that changes them needs a new one.
 TAG_PARTS = 4
+TAG_GROUPS = 1024
+# Tables of change points that a count holds before it adds them up.
+MOST_HELD = 64
 
 
 def read_post_stream(
@@ -89,53 +93,64 @@ def read_posts_once(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 _SPAN_SCHEMA = "hashtag string, first long, last long, n long"
-_STATE_SCHEMA = "k_next long, acc long, ks array<long>, ds array<long>"
+_STATE_SCHEMA = "hashtags array<string>, ks array<long>, ds array<long>"
+
+
+def _summed(points: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Change points ``(hashtag, k, d)``, each three columns, put together in order, one for each hashtag and ``k``."""
+    hashtags, ks, ds = (np.concatenate(columns) for columns in zip(*points))
+    codes, names = pd.factorize(hashtags)
+    order = np.lexsort((ks, codes))
+    codes, ks, ds = codes[order], ks[order], ds[order]
+    firsts = np.flatnonzero((np.diff(codes, prepend=-1) != 0) | (np.diff(ks, prepend=0) != 0))
+    return names[codes[firsts]], ks[firsts], np.add.reduceat(ds, firsts)
 
 
 def _window_counter(length: int, slide: int):
-    """The state function, per hashtag and part of its posts, of :func:`window_spans_stream` (times in microseconds).
-
-    State: ``k_next``, the first window index not yet emitted; ``acc``, the tag's count in
-    window ``k_next`` before the change points still held; and the change points ``(ks, ds)``
-    at or after ``k_next``.  An occurrence at time ``t`` adds ``+1`` at the first window that
-    covers it and ``-1`` after the last, so a window's count is the running sum of the points up
-    to it.  Each call folds in the new occurrences, emits every window the watermark has closed
-    (count > 0 only) as spans ``(first, last, n)`` of consecutive windows with one count,
-    keeps the rest, and sets an event-time timeout at the end of the earliest window still to
-    emit, so closed windows are emitted in the same micro-batch for every tag.
+    """The state function, per group of hashtags, of :func:`window_spans_stream` (times in microseconds).
+
+    State: the change points ``(hashtag, k, d)`` of windows not yet emitted.  An occurrence at time
+    ``t`` adds ``+1`` at the first window that covers it and ``-1`` after the last, so a window's
+    count is the running sum of its hashtag's points up to it.  Each call folds in the new
+    occurrences, emits every window the watermark has closed (count > 0 only) as spans
+    ``(first, last, n)`` of consecutive windows with one count, keeps the rest, and sets an
+    event-time timeout at the end of the earliest window still to emit, so closed windows are
+    emitted in the same micro-batch for every tag.
     """
 
-    def update(key, batches, state):
-        k_next, acc, ks, ds = state.get if state.exists else (None, 0, [], [])
-        ks, ds = [np.array(ks, np.int64)], [np.array(ds, np.int64)]
+    def update(_, batches, state):
+        points = []
+        if state.exists:
+            hashtags, ks, ds = state.get
+            points.append((np.array(hashtags, object), np.array(ks, np.int64), np.array(ds, np.int64)))
         for pdf in batches:
-            t = pdf["t"].to_numpy(dtype=np.int64)
-            ks += [np.floor_divide(t - length, slide) + 1, np.floor_divide(t, slide) + 1]
-            ds += [np.ones_like(t), -np.ones_like(t)]
-        points, where = np.unique(np.concatenate(ks), return_inverse=True)
-        changes = np.bincount(where, np.concatenate(ds), len(points)).astype(np.int64)
-        points, changes = points[changes != 0], changes[changes != 0]
-        if k_next is None:
-            k_next = int(points[0]) if len(points) else 0
+            hashtags, t = pdf["hashtag"].to_numpy(dtype=object), pdf["t"].to_numpy(dtype=np.int64)
+            points.append((hashtags, (t - length) // slide + 1, np.ones_like(t)))
+            points.append((hashtags, t // slide + 1, -np.ones_like(t)))
+            # Posts of a hot hashtag come in many batches, which are never all held at once.
+            if len(points) > MOST_HELD:
+                points = [_summed(points)]
+        hashtag, k, d = _summed(points)
+        # The points of a hashtag add up to 0, so one running sum serves them all.
+        n, until = d.cumsum(), np.append(k[1:], 0)
         watermark = state.getCurrentWatermarkMs() * 1000
-        # Strictly below the watermark, as for the timeouts: a tag with new posts and an idle one
+        # Strictly below the watermark, as for the timeouts: a group with new posts and an idle one
         # then emit a window in the same micro-batch, and it is ranked once.
         k_close = (watermark - length - 1) // slide
-        closed = int(np.searchsorted(points, k_close, side="right"))
-        starts = np.maximum(np.append(k_next, points[:closed]), k_next)
-        ends = np.append(starts[1:] - 1, k_close)
-        ns = np.append(acc, acc + np.cumsum(changes[:closed]))
-        k_next, acc, points, changes = max(k_next, k_close + 1), int(ns[-1]), points[closed:], changes[closed:]
-        if acc > 0 or len(points):
-            first_open = k_next if acc > 0 else int(points[0])
-            timeout_ms = -(-(first_open * slide + length) // 1000)
-            state.update((k_next, acc, points.tolist(), changes.tolist()))
+        closed = (k <= k_close) & (n > 0)
+        # A count that goes on after the last closed window starts the windows still open.
+        going, later = closed & (until > k_close), (k > k_close) & (d != 0)
+        tags = [*hashtag[going], *hashtag[later]]
+        if tags:
+            ks = [k_close + 1] * int(going.sum()) + k[later].tolist()
+            state.update((tags, ks, n[going].tolist() + d[later].tolist()))
+            timeout_ms = -(-(min(ks) * slide + length) // 1000)
             state.setTimeoutTimestamp(max(timeout_ms, state.getCurrentWatermarkMs(), 1))
         else:
             state.remove()
-        found = (ns > 0) & (starts <= ends)
-        if found.any():
-            yield pd.DataFrame({"hashtag": key[0], "first": starts[found], "last": ends[found], "n": ns[found]})
+        if closed.any():
+            last = (until[closed] - 1).clip(max=k_close)
+            yield pd.DataFrame({"hashtag": hashtag[closed], "first": k[closed], "last": last, "n": n[closed]})
 
     return update
 
@@ -148,6 +163,8 @@ def window_spans_stream(
 
     The posts of a hashtag are counted in ``TAG_PARTS`` parts, so a hot tag keeps several tasks
     busy; a window is in up to as many spans of it, all in one micro-batch, whose ``n`` add up.
+    The parts are counted in ``TAG_GROUPS`` groups, one call of the state function for each: most
+    hashtags are rare, and a call for each of them would cost far more than its counting.
 
     Copies are dropped on ``(post_id, received_at)``, state that expires with the lateness
     delay.  Counting keeps, per hashtag, only the change points of its open windows – at most
@@ -159,9 +176,9 @@ def window_spans_stream(
         F.pmod(F.xxhash64("post_id"), F.lit(TAG_PARTS)).alias("part"),
         F.unix_micros("received_at").alias("t"),
         "received_at",
-    )
+    ).withColumn("group", F.pmod(F.xxhash64("hashtag", "part"), F.lit(TAG_GROUPS)))
     length, slide = length_seconds * MICROS, slide_seconds * MICROS
-    return tags.groupBy("hashtag", "part").applyInPandasWithState(
+    return tags.groupBy("group").applyInPandasWithState(
         _window_counter(length, slide), _SPAN_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout,
     )
 

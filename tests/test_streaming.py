@@ -1,5 +1,8 @@
 import datetime as dt
 
+import pandas as pd
+import pytest
+
 from kestrel.operators import hashtags as batch
 from kestrel.sources.tables import POST_SCHEMA
 from kestrel.streaming import hashtags as stream
@@ -68,3 +71,38 @@ def test_post_table_stored_as_a_folder(spark, out_dir):
     spark.createDataFrame(FIRST + SECOND, POST_SCHEMA).repartition(3).write.parquet(f"{out_dir}/tables/social_posts.parquet")
     ids = sorted(r.post_id for r in stream.read_posts_once(spark, f"{out_dir}/tables", out_dir=f"{out_dir}/out").collect())
     assert ids == [1, 2, 3, 4, 5]
+
+
+class _State:
+    """What the count of a group of hashtags asks of its state."""
+
+    exists, watermark_ms = False, 0
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark_ms
+
+    def update(self, value):
+        self.exists, self.get = True, value
+
+    def setTimeoutTimestamp(self, ms):
+        self.timeout_ms = ms
+
+    def remove(self):
+        self.exists = False
+
+
+@pytest.mark.parametrize("most_held", [1, 64])
+def test_one_call_counts_many_hashtags(monkeypatch, most_held):
+    monkeypatch.setattr(stream, "MOST_HELD", most_held)
+    update, state, second = stream._window_counter(3_000_000, 1_000_000), _State(), 1_000_000
+    posts = [pd.DataFrame({"hashtag": ["#a", "#b", "#a"], "t": [10 * second, 10 * second, 11 * second]}),
+             pd.DataFrame({"hashtag": ["#a"], "t": [10 * second]})]
+    assert list(update(None, iter(posts), state)) == [] and state.timeout_ms == 11_000
+    # Windows 8 to 10 have closed, and 11 is still open.
+    state.watermark_ms = 13_500
+    [first] = update(None, iter([]), state)
+    assert sorted(first.itertuples(index=False, name=None)) == [("#a", 8, 8, 2), ("#a", 9, 10, 3), ("#b", 8, 10, 1)]
+    assert state.timeout_ms == 14_000
+    state.watermark_ms = 20_000
+    [last] = update(None, iter([]), state)
+    assert list(last.itertuples(index=False, name=None)) == [("#a", 11, 11, 1)] and not state.exists
